@@ -17,7 +17,7 @@ def iso_date(text: Column | str) -> Column:
     """Parse text written exactly as yyyy-MM-dd into a date; anything else,
     including impossible days such as 2021-02-32, becomes null."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def number_as(text: Column | str, dtype) -> Column:

@@ -77,66 +77,82 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name", "line_no").agg(F.min("line").alias("line"))
 
 
-def _field(fields: Column, i: int) -> Column:
-    """Field i trimmed, unquoted and with doubled quotes undone; empty is
-    null."""
-    raw = F.trim(F.get(fields, i))
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    unq = F.when(quoted, F.regexp_replace(F.substring(raw, 2, F.length(raw) - 2).cast("string"), '""', '"')).otherwise(raw)
-    return F.when(F.length(unq) > 0, unq)
+def _split_fields(text: Column) -> Column:
+    """The line's fields, each trimmed and unquoted once."""
+    return F.transform(F.split(text, CSV_SPLIT, -1), _unquote)
 
 
-def _split(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, "\r$", ""), CSV_SPLIT, -1)
+def _unquote(field: Column) -> Column:
+    """Trim a field and undo its double-quote quoting (surrounding quotes
+    dropped, doubled quotes made single); an empty field is null."""
+    raw = F.trim(field)
+    n = F.length(raw)
+    quoted = raw.startswith('"') & raw.endswith('"') & (n >= 2)
+    body = F.when(quoted, F.regexp_replace(F.substr(raw, F.lit(2), n - 2), '""', '"')).otherwise(raw)
+    return F.when(F.length(body) > 0, body)
+
+
+def _per_feed(values: dict[str, Column | None]) -> Column:
+    """A CASE over the feed: the value of the row's feed, else null."""
+    expr = None
+    for prefix, v in values.items():
+        if v is None:
+            continue
+        cond = F.col("feed") == prefix
+        expr = F.when(cond, v) if expr is None else expr.when(cond, v)
+    return expr if expr is not None else F.lit(None)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Classify every data line.  Columns: file_name, line_no, line, feed,
     reason (null when valid) and the case columns (meaningful when valid)."""
-    body = distinct_lines(lines).withColumn("_text", F.regexp_replace(F.col("line"), "\r$", ""))
-    body = body.filter((F.col("line_no") != 1) & (F.length(F.trim(F.col("_text"))) > 0))
-    body = body.withColumn("feed", feed_of(F.col("file_name"))).filter(
-        F.col("feed").isin([lay.prefix for lay in LAYOUTS])
+    text = F.regexp_replace(F.col("line"), "\r$", "")
+    body = (
+        distinct_lines(lines)
+        .withColumn("feed", feed_of(F.col("file_name")))
+        .filter(F.col("feed").isin([lay.prefix for lay in LAYOUTS]))
+        .filter((F.col("line_no") != 1) & (F.length(F.trim(text)) > 0))
+        .withColumn("_f", _split_fields(text))
+    )
+    n_fields = F.size("_f")
+
+    def field(lay: FeedLayout, target: str) -> Column:
+        return F.get(F.col("_f"), lay.targets.index(target))
+
+    expected = _per_feed({lay.prefix: F.lit(len(lay.header)) for lay in LAYOUTS})
+    date_txt = F.get(F.col("_f"), 0)
+    counts_ok = _per_feed(
+        {
+            lay.prefix: F.forall(
+                F.array(*[field(lay, t) for t in lay.count_targets]),
+                lambda v: v.isNull() | (v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()),
+            )
+            for lay in LAYOUTS
+        }
+    )
+    reason = (
+        F.when(n_fields != expected, F.lit("field_count"))
+        .when(iso_date(date_txt).isNull(), F.lit("bad_date"))
+        .when(~counts_ok, F.lit("bad_number"))
     )
-    body = body.withColumn("_f", _split(F.col("_text")))
-    n = F.size("_f")
 
-    def per_feed(build) -> Column:
-        expr = None
-        for lay in LAYOUTS:
-            v = build(lay)
-            expr = F.when(F.col("feed") == lay.prefix, v) if expr is None else expr.when(F.col("feed") == lay.prefix, v)
-        return expr
-
-    def reason(lay: FeedLayout) -> Column:
-        date_txt = _field(F.col("_f"), 0)
-        counts_ok = F.lit(True)
-        for i, t in enumerate(lay.targets):
-            if t in schemas.CASE_COUNT_COLUMNS:
-                v = _field(F.col("_f"), i)
-                counts_ok = counts_ok & (v.isNull() | (v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()))
-        return (
-            F.when(n != len(lay.header), F.lit("field_count"))
-            .when(iso_date(date_txt).isNull(), F.lit("bad_date"))
-            .when(~counts_ok, F.lit("bad_number"))
-        )
-
-    def value(lay: FeedLayout, target: str, dtype) -> Column:
-        if target in lay.targets:
-            v = _field(F.col("_f"), lay.targets.index(target))
-            if target == "date":
-                return iso_date(v)
-            return v.try_cast(dtype) if dtype.typeName() != "string" else v
-        for name, const in lay.constants:
-            if name == target:
-                return F.lit(const)
+    def value(target: str, dtype) -> Column:
+        if target == "date":
+            return iso_date(date_txt)
         if target == "data_source":
-            return F.lit(lay.source)
-        return F.lit(None).cast(dtype)
-
-    out = [F.col("file_name"), F.col("line_no"), F.col("line"), F.col("feed"), per_feed(reason).alias("reason")]
-    for f in schemas.FEED_CASE_SCHEMA.fields:
-        out.append(per_feed(lambda lay, f=f: value(lay, f.name, f.dataType)).cast(f.dataType).alias(f.name))
+            return _per_feed({lay.prefix: F.lit(lay.source) for lay in LAYOUTS})
+        per = {}
+        for lay in LAYOUTS:
+            const = dict(lay.constants).get(target)
+            if target in lay.targets:
+                v = field(lay, target)
+                per[lay.prefix] = v if dtype.typeName() == "string" else v.try_cast(dtype)
+            elif const is not None:
+                per[lay.prefix] = F.lit(const)
+        return _per_feed(per).cast(dtype)
+
+    out = [F.col("file_name"), F.col("line_no"), F.col("line"), F.col("feed"), reason.alias("reason")]
+    out += [value(f.name, f.dataType).alias(f.name) for f in schemas.FEED_CASE_SCHEMA.fields]
     return body.select(out)
 
 
