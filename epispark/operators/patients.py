@@ -12,7 +12,7 @@ normalised vocabularies, and the cohort analyses run on its output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epispark import schemas
@@ -210,15 +210,13 @@ CATEGORY_COLUMNS = (
 
 def category_shares(conformed: DataFrame, column: str = "covid19_severity") -> DataFrame:
     """Count and unrounded share of each value of one category.  The total
-    is a scalar subquery, so neither side is collected or cross joined."""
+    is a window over the grouped result, one row per category value, so the
+    registry is read once and nothing is cross joined."""
     if column not in CATEGORY_COLUMNS:
         raise ValueError(f"column must be one of {CATEGORY_COLUMNS}, got {column!r}")
-    total = conformed.select(F.count(F.lit(1))).scalar()
-    return (
-        conformed.groupBy(F.col(column).alias("value"))
-        .agg(F.count(F.lit(1)).alias("patients"))
-        .withColumn("percent", percent(F.col("patients"), total))
-    )
+    grouped = conformed.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("patients"))
+    total = F.sum("patients").over(Window.partitionBy())
+    return grouped.withColumn("percent", percent(F.col("patients"), total))
 
 
 VACCINATION_LEVEL = {"unvaccinated": 0, "partially": 1, "fully": 2, "boosted": 3}
