@@ -257,3 +257,85 @@ def check_case_constraints(cases: DataFrame) -> DataFrame:
             ]
         ).alias("violations"),
     )
+
+
+# Abbreviations that name another country, after trimming and lower-casing.
+COUNTRY_ALIASES = {"us": "united states", "usa": "united states"}
+
+
+def fold_country(country: F.Column) -> F.Column:
+    """Trimmed, lower-cased country with known abbreviations expanded."""
+    folded = F.lower(F.trim(country))
+    expr = None
+    for alias, target in COUNTRY_ALIASES.items():
+        cond = folded == F.lit(alias)
+        expr = F.when(cond, F.lit(target)) if expr is None else expr.when(cond, F.lit(target))
+    return expr.otherwise(folded) if expr is not None else folded
+
+
+def canonical_spellings(cases: DataFrame) -> DataFrame:
+    """Per folded country name, its most common trimmed spelling (ties to
+    the greater text): one row per country, built with two partial
+    aggregations."""
+    return (
+        cases.select(fold_country(F.col("country")).alias("folded"), F.trim(F.col("country")).alias("spelling"))
+        .filter(F.col("folded").isNotNull())
+        .groupBy("folded", "spelling")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("folded")
+        .agg(F.max_by("spelling", F.struct("n", "spelling")).alias("canonical"))
+    )
+
+
+def with_canonical_places(cases: DataFrame) -> DataFrame:
+    """Case rows with `country` replaced by its canonical spelling and
+    `state_province` trimmed (empty as null).  The spelling table has one
+    row per country; adaptive execution broadcasts it when it is small."""
+    spellings = canonical_spellings(cases)
+    keyed = cases.withColumn("_folded", fold_country(F.col("country")))
+    joined = keyed.join(spellings, keyed["_folded"] == spellings["folded"], "left")
+    state = F.trim(F.col("state_province"))
+    return joined.select(
+        *[
+            F.col("canonical").alias("country") if c == "country"
+            else F.when(F.length(state) > 0, state).alias("state_province") if c == "state_province"
+            else F.col(c)
+            for c in schemas.CASE_COLUMNS
+        ]
+    )
+
+
+def canonical_country_totals(cases: DataFrame) -> DataFrame:
+    """Per source and canonical country: the number of reporting series and
+    the summed current confirmed cases and deaths, where each series
+    (source, canonical country, trimmed state) contributes its newest row
+    with a case count.  Misspelled rows join their proper series instead of
+    forming stale series of their own."""
+    current = current_totals(with_canonical_places(cases))
+    return current.groupBy("data_source", "country").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.sum("confirmed_cases").alias("confirmed_cases"),
+        F.sum("deaths").alias("deaths"),
+    )
+
+
+def weekly_new_cases(cases: DataFrame) -> DataFrame:
+    """Per canonical series and week (starting Monday): days reported and
+    summed new cases and new deaths, after keeping one row per observation
+    (the latest inserted, then the greater id) so rows inserted twice count
+    once."""
+    placed = with_canonical_places(cases).filter(F.col("date").isNotNull())
+    observations = (
+        placed.groupBy(*schemas.OBSERVATION_KEYS)
+        .agg(F.max_by(F.struct("new_cases", "new_deaths"), F.struct("created_at", "id")).alias("v"))
+        .select(*schemas.OBSERVATION_KEYS, "v.*")
+    )
+    return (
+        observations.withColumn("week_start", F.date_trunc("week", F.col("date")).cast("date"))
+        .groupBy("data_source", "country", "state_province", "week_start")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.sum("new_cases").alias("new_cases"),
+            F.sum("new_deaths").alias("new_deaths"),
+        )
+    )

@@ -347,3 +347,61 @@ def export_cases_json(spark: SparkSession, tables_dir: str, out_dir: str | None
     path = out_dir or new_run_dir(spark, "case_json")
     sinks.export_json(read_case_records(spark, tables_dir), path)
     return spark.read.text(path).select(F.col("value").alias("json"))
+
+
+def canonical_country_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.canonical_country_totals(read_case_records(spark, tables_dir))
+
+
+CANONICAL_PLACES_CTE = """
+folded AS (
+  SELECT *, CASE WHEN lower(trim(country)) IN ('us', 'usa') THEN 'united states'
+                 ELSE lower(trim(country)) END AS folded_country
+  FROM case_records),
+spellings AS (
+  SELECT folded_country, trim(country) AS spelling, COUNT(*) AS n
+  FROM folded WHERE folded_country IS NOT NULL GROUP BY 1, 2),
+canon AS (
+  SELECT folded_country, spelling AS canonical FROM (
+    SELECT *, row_number() OVER (PARTITION BY folded_country ORDER BY n DESC, spelling DESC) AS rn
+    FROM spellings) WHERE rn = 1),
+placed AS (
+  SELECT f.* REPLACE (c.canonical AS country,
+                      CASE WHEN length(trim(f.state_province)) > 0 THEN trim(f.state_province) END
+                        AS state_province)
+  FROM folded f LEFT JOIN canon c ON f.folded_country = c.folded_country)
+"""
+
+CANONICAL_COUNTRY_TOTALS_SQL = f"""
+WITH {CANONICAL_PLACES_CTE},
+current AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY data_source, country, state_province
+      ORDER BY date DESC, updated_at DESC NULLS LAST, id DESC) AS rn
+    FROM placed WHERE confirmed_cases IS NOT NULL)
+  WHERE rn = 1)
+SELECT data_source, country, CAST(COUNT(*) AS BIGINT) AS series,
+       CAST(SUM(confirmed_cases) AS BIGINT) AS confirmed_cases, CAST(SUM(deaths) AS BIGINT) AS deaths
+FROM current GROUP BY data_source, country
+"""
+
+
+def weekly_new_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.weekly_new_cases(read_case_records(spark, tables_dir))
+
+
+WEEKLY_NEW_CASES_SQL = f"""
+WITH {CANONICAL_PLACES_CTE},
+obs AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY date, country, state_province, data_source
+      ORDER BY created_at DESC NULLS LAST, id DESC) AS rn
+    FROM placed WHERE date IS NOT NULL)
+  WHERE rn = 1)
+SELECT data_source, country, state_province, CAST(date_trunc('week', date) AS DATE) AS week_start,
+       CAST(COUNT(*) AS BIGINT) AS days, CAST(SUM(new_cases) AS BIGINT) AS new_cases,
+       CAST(SUM(new_deaths) AS BIGINT) AS new_deaths
+FROM obs GROUP BY 1, 2, 3, 4
+"""
