@@ -30,25 +30,37 @@ def is_country_code(c) -> F.Column:
     return (F.length(c) == 3) & c.rlike(COUNTRY_CODE_PATTERN)
 
 
-def explode_countries(snapshots: DataFrame) -> DataFrame:
+def body_schema(metrics: list[str] | None = None):
+    """The map schema of a snapshot body, parsing only the raw fields of
+    the requested output metrics (all when None) plus the date."""
+    from pyspark.sql import types as T
+
+    wanted = None if metrics is None else set(metrics)
+    fields = [T.StructField("date", T.StringType())] + [
+        T.StructField(raw, T.StringType()) for raw, out, _ in schemas.METRIC_SPEC if wanted is None or out in wanted
+    ]
+    point = T.StructType(fields)
+    return T.MapType(T.StringType(), T.StructType([T.StructField("data", T.ArrayType(point))]))
+
+
+def explode_countries(snapshots: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """One row per top-level key of each body: file_name, source,
     snapshot_date, country, entry (null for a null value)."""
-    parsed = snapshots.select(
+    return snapshots.select(
         "file_name",
         "source",
         "snapshot_date",
-        F.explode(F.from_json("body", schemas.SNAPSHOT_BODY_SCHEMA)).alias("country", "entry"),
+        F.explode(F.from_json("body", body_schema(metrics))).alias("country", "entry"),
     )
-    return parsed
 
 
 def discover_countries(snapshots: DataFrame) -> DataFrame:
     """Distinct (snapshot_date, country) for every key of three capital
-    letters, whether or not the country carries data."""
+    letters, whether or not the country carries data.  Only the keys are
+    extracted; the values are never materialised."""
     return (
-        explode_countries(snapshots)
+        snapshots.select("snapshot_date", F.explode(F.json_object_keys("body")).alias("country"))
         .filter(is_country_code(F.col("country")))
-        .select("snapshot_date", "country")
         .distinct()
     )
 
@@ -60,11 +72,11 @@ def select_countries(countries: DataFrame, codes: list[str] | None = None) -> Da
     return countries.filter(F.col("country").isin(list(codes)))
 
 
-def explode_points(snapshots: DataFrame, codes: list[str] | None = None) -> DataFrame:
+def explode_points(snapshots: DataFrame, codes: list[str] | None = None, metrics: list[str] | None = None) -> DataFrame:
     """One row per data point of every kept country, with its position in
     the array: file_name, snapshot_date, country, pos, p (raw point)."""
     countries = select_countries(
-        explode_countries(snapshots).filter(is_country_code(F.col("country"))), codes
+        explode_countries(snapshots, metrics).filter(is_country_code(F.col("country"))), codes
     )
     return countries.select(
         "file_name",
@@ -74,48 +86,66 @@ def explode_points(snapshots: DataFrame, codes: list[str] | None = None) -> Data
     ).filter(F.col("p").isNotNull())
 
 
-def project_metrics(points: DataFrame, keep_version: bool = False) -> DataFrame:
+def metric_columns(metrics: list[str] | None = None) -> list[str]:
+    """Output columns in table order: all, or the requested metrics with
+    date, country and data_source."""
+    names = schemas.DAILY_METRICS_SCHEMA.fieldNames()
+    if metrics is None:
+        return names
+    return [c for c in names if c in ("date", "country", "data_source") or c in set(metrics)]
+
+
+def project_metrics(points: DataFrame, keep_version: bool = False, metrics: list[str] | None = None) -> DataFrame:
     """Typed metric columns in table order.  Dates that are not valid
     yyyy-MM-dd become null; bigint metrics truncate toward zero."""
+    wanted = None if metrics is None else set(metrics)
     cols = [iso_date(F.col("p.date")).alias("date"), F.col("country")]
-    cols += [number_as(F.col(f"p.{raw}"), typ).alias(out) for raw, out, typ in schemas.METRIC_SPEC]
+    cols += [
+        number_as(F.col(f"p.{raw}"), typ).alias(out)
+        for raw, out, typ in schemas.METRIC_SPEC
+        if wanted is None or out in wanted
+    ]
     cols.append(F.lit(schemas.OWID_SOURCE).alias("data_source"))
     if keep_version:
         cols += [F.col("snapshot_date"), F.col("file_name"), F.col("pos")]
     return points.select(cols)
 
 
-def flatten_snapshots(snapshots: DataFrame, codes: list[str] | None = None) -> DataFrame:
+def flatten_snapshots(
+    snapshots: DataFrame, codes: list[str] | None = None, metrics: list[str] | None = None
+) -> DataFrame:
     """Every point of every download, typed, with its version columns
     (snapshot_date, file_name, pos) kept for later resolution."""
-    return project_metrics(explode_points(snapshots, codes), keep_version=True)
+    return project_metrics(explode_points(snapshots, codes, metrics), keep_version=True, metrics=metrics)
+
+
+VERSION_COLUMNS = ("snapshot_date", "file_name", "pos")
 
 
 def dedupe_snapshots(versions: DataFrame) -> DataFrame:
     """Keep, per (country, date), the point of the latest snapshot_date, and
     within one download the later array position.  Points with a null date
     cannot be matched to a day, so all of them pass through."""
-    metric_cols = [c for c in schemas.DAILY_METRICS_SCHEMA.fieldNames() if c not in ("date", "country")]
+    out_cols = [c for c in versions.columns if c not in VERSION_COLUMNS]
+    value_cols = [c for c in out_cols if c not in ("date", "country")]
     dated = (
         versions.filter(F.col("date").isNotNull())
         .groupBy("country", "date")
-        .agg(
-            F.max_by(
-                F.struct(*metric_cols),
-                F.struct("snapshot_date", "file_name", "pos"),
-            ).alias("m")
-        )
-        .select("date", "country", "m.*")
+        .agg(F.max_by(F.struct(*value_cols), F.struct(*VERSION_COLUMNS)).alias("m"))
+        .select("date", "country", *[F.col(f"m.{c}").alias(c) for c in value_cols])
     )
-    undated = versions.filter(F.col("date").isNull()).select(schemas.DAILY_METRICS_SCHEMA.fieldNames())
-    return dated.unionByName(undated)
+    undated = versions.filter(F.col("date").isNull()).select(out_cols)
+    return dated.unionByName(undated).select(out_cols)
 
 
-def daily_metrics(snapshots: DataFrame, codes: list[str] | None = None, dedupe: bool = True) -> DataFrame:
-    """The 51-column daily metrics table from landed snapshots."""
-    versions = flatten_snapshots(snapshots, codes)
+def daily_metrics(
+    snapshots: DataFrame, codes: list[str] | None = None, dedupe: bool = True, metrics: list[str] | None = None
+) -> DataFrame:
+    """The daily metrics table from landed snapshots: all 51 columns, or
+    only the requested metrics (fewer fields parsed and shuffled)."""
+    versions = flatten_snapshots(snapshots, codes, metrics)
     if not dedupe:
-        return versions.select(schemas.DAILY_METRICS_SCHEMA.fieldNames())
+        return versions.select(metric_columns(metrics))
     return dedupe_snapshots(versions)
 
 

@@ -10,7 +10,8 @@ rows with fresh ids and stamps.  A rerun with the same input and time
 changes nothing.
 
 Everything is a DataFrame plan: an aggregation picks the incoming winner
-per key, a left join updates stored rows and an anti join finds new keys.
+per key and one full outer join both updates stored rows and finds new
+keys.
 New ids are the store's greatest id plus a per-partition unique offset, so
 no step funnels rows through one task.
 """
@@ -23,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epispark import schemas
-from epispark.functions.columns import null_safe_join_condition
 from epispark.operators.feeds import LAYOUTS
 
 
@@ -40,7 +40,11 @@ def resolve_incoming(versioned: DataFrame) -> DataFrame:
 
 def upsert_case_records(store: DataFrame, versioned_incoming: DataFrame, now: dt.datetime) -> DataFrame:
     """The merged store: every stored row (updated where an incoming key
-    matches) plus one new row per incoming key absent from the store."""
+    matches) plus one new row per incoming key absent from the store.
+
+    One full outer join on the null-safe observation key does both parts,
+    so the store is shuffled once; rows with no stored side are the new
+    observations."""
     incoming = resolve_incoming(versioned_incoming)
     inc = incoming.select(
         *[F.col(k).alias(f"_in_{k}") for k in schemas.OBSERVATION_KEYS],
@@ -48,11 +52,14 @@ def upsert_case_records(store: DataFrame, versioned_incoming: DataFrame, now: dt
         F.col("feed").alias("_in_feed"),
         F.lit(True).alias("_matched"),
     )
+    stored = store.withColumn("_stored", F.lit(True))
     cond = None
     for k in schemas.OBSERVATION_KEYS:
-        c = store[k].eqNullSafe(inc[f"_in_{k}"])
+        c = stored[k].eqNullSafe(inc[f"_in_{k}"])
         cond = c if cond is None else cond & c
-    joined = store.join(inc, cond, "left")
+    joined = stored.join(inc, cond, "full_outer")
+    is_stored = F.coalesce(F.col("_stored"), F.lit(False))
+    matched = F.coalesce(F.col("_matched"), F.lit(False))
 
     now_lit = F.lit(now).cast("timestamp_ntz")
     new_values = {}
@@ -61,28 +68,38 @@ def upsert_case_records(store: DataFrame, versioned_incoming: DataFrame, now: dt
         carried = None
         for lay in LAYOUTS:
             if c in lay.count_targets:
-                carried = F.col("_in_feed") == lay.prefix if carried is None else carried | (F.col("_in_feed") == lay.prefix)
+                hit = F.col("_in_feed") == lay.prefix
+                carried = hit if carried is None else carried | hit
         if carried is None:
             new_values[c] = F.col(c)
             continue
-        take = F.coalesce(F.col("_matched"), F.lit(False)) & carried
+        take = matched & carried
         new_values[c] = F.when(take, F.col(f"_in_{c}")).otherwise(F.col(c))
         changed = changed | (take & ~F.col(c).eqNullSafe(F.col(f"_in_{c}")))
-    updated = joined.select(
-        *[
-            new_values[c] if c in new_values else (
-                F.when(changed, now_lit).otherwise(F.col("updated_at")) if c == "updated_at" else F.col(c)
-            )
-            for c in schemas.CASE_COLUMNS
-        ]
-    ).toDF(*schemas.CASE_COLUMNS)
 
-    fresh = incoming.join(store, null_safe_join_condition(incoming, store, schemas.OBSERVATION_KEYS), "left_anti")
+    def stored_value(c: str) -> F.Column:
+        if c in new_values:
+            return new_values[c]
+        if c == "updated_at":
+            return F.when(changed, now_lit).otherwise(F.col("updated_at"))
+        return F.col(c)
+
+    def inserted_value(c: str) -> F.Column:
+        if c in schemas.OBSERVATION_KEYS or c in schemas.CASE_COUNT_COLUMNS:
+            return F.col(f"_in_{c}")
+        if c in ("created_at", "updated_at"):
+            return now_lit
+        return F.lit(None)
+
     max_id = store.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    inserted = fresh.select(
-        (max_id + F.lit(1) + F.monotonically_increasing_id()).alias("id"),
-        *[F.col(c) for c in schemas.CASE_COLUMNS if c not in ("id", "created_at", "updated_at")],
-        now_lit.alias("created_at"),
-        now_lit.alias("updated_at"),
+    merged = joined.select(
+        *[
+            (
+                F.when(is_stored, stored_value(c)).otherwise(
+                    max_id + F.lit(1) + F.monotonically_increasing_id() if c == "id" else inserted_value(c)
+                )
+            ).cast(t).alias(c)
+            for c, t in ((f.name, f.dataType) for f in schemas.CASE_RECORDS_SCHEMA.fields)
+        ]
     )
-    return updated.unionByName(inserted)
+    return merged

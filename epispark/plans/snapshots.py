@@ -76,11 +76,14 @@ def snapshot_points_all_versions(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def snapshot_country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.country_summary(ops.daily_metrics(read_snapshot_files(spark, tables_dir)))
+    """The ETL's per-country summary, parsing only the fields it needs."""
+    metrics = ops.daily_metrics(read_snapshot_files(spark, tables_dir), metrics=["confirmed_cases", "deaths"])
+    return ops.country_summary(metrics)
 
 
 def snapshot_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.load_counts(ops.daily_metrics(read_snapshot_files(spark, tables_dir)))
+    """The ETL's row counts per country and overall, parsing only dates."""
+    return ops.load_counts(ops.daily_metrics(read_snapshot_files(spark, tables_dir), metrics=[]))
 
 
 def land_snapshots(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
