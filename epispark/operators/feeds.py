@@ -151,9 +151,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                 per[lay.prefix] = F.lit(const)
         return _per_feed(per).cast(dtype)
 
-    out = [F.col("file_name"), F.col("line_no"), F.col("line"), F.col("feed"), reason.alias("reason")]
-    out += [value(f.name, f.dataType).alias(f.name) for f in schemas.FEED_CASE_SCHEMA.fields]
-    return body.select(out)
+    parsed = F.struct(
+        reason.alias("reason"), *[value(f.name, f.dataType).alias(f.name) for f in schemas.FEED_CASE_SCHEMA.fields]
+    )
+    # Emitted through a generator: a later filter on `reason` cannot be
+    # pushed below it, so the split fields are computed once per line
+    # instead of once per reference.
+    return body.select("file_name", "line_no", "line", "feed", F.inline(F.array(parsed)))
 
 
 def load_case_feeds(lines: DataFrame) -> DataFrame:
