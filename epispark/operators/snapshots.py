@@ -43,10 +43,21 @@ def body_schema(metrics: list[str] | None = None):
     return T.MapType(T.StringType(), T.StructType([T.StructField("data", T.ArrayType(point))]))
 
 
+def spread_files(snapshots: DataFrame) -> DataFrame:
+    """Spread snapshot files over the cluster's task slots when they arrive
+    in fewer partitions than slots (a few large files packed into one
+    split), so bodies are parsed in parallel.  With many files the input is
+    left as it is and no shuffle is added."""
+    slots = snapshots.sparkSession.sparkContext.defaultParallelism
+    if snapshots.rdd.getNumPartitions() >= slots:
+        return snapshots
+    return snapshots.repartition(slots)
+
+
 def explode_countries(snapshots: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """One row per top-level key of each body: file_name, source,
     snapshot_date, country, entry (null for a null value)."""
-    return snapshots.select(
+    return spread_files(snapshots).select(
         "file_name",
         "source",
         "snapshot_date",
