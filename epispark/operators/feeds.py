@@ -103,13 +103,15 @@ def _per_feed(values: dict[str, Column | None]) -> Column:
     return expr if expr is not None else F.lit(None)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, feed: str | None = None) -> DataFrame:
     """Classify every data line.  Columns: file_name, line_no, line, feed,
-    reason (null when valid) and the case columns (meaningful when valid)."""
+    reason (null when valid) and the case columns (meaningful when valid).
+    The feed comes from each file name's first path part unless `feed`
+    (who, cdc or jhu) names it for all lines."""
     text = F.regexp_replace(F.col("line"), "\r$", "")
     body = (
         distinct_lines(lines)
-        .withColumn("feed", feed_of(F.col("file_name")))
+        .withColumn("feed", F.lit(feed) if feed else feed_of(F.col("file_name")))
         .filter(F.col("feed").isin([lay.prefix for lay in LAYOUTS]))
         .filter((F.col("line_no") != 1) & (F.length(F.trim(text)) > 0))
         .withColumn("_f", _split_fields(text))
@@ -160,14 +162,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return body.select("file_name", "line_no", "line", "feed", F.inline(F.array(parsed)))
 
 
-def load_case_feeds(lines: DataFrame) -> DataFrame:
+def load_case_feeds(lines: DataFrame, feed: str | None = None) -> DataFrame:
     """Valid lines as case rows tagged by source; repeats across files kept."""
-    return parse_lines(lines).filter(F.col("reason").isNull()).select(schemas.FEED_CASE_COLUMNS)
+    return parse_lines(lines, feed).filter(F.col("reason").isNull()).select(schemas.FEED_CASE_COLUMNS)
 
 
-def reject_feed_lines(lines: DataFrame) -> DataFrame:
+def reject_feed_lines(lines: DataFrame, feed: str | None = None) -> DataFrame:
     """Set-aside lines with the reason each was rejected."""
-    return parse_lines(lines).filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return (
+        parse_lines(lines, feed)
+        .filter(F.col("reason").isNotNull())
+        .select("file_name", "line_no", "line", "reason")
+    )
+
+
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Concatenate frames by column name, keeping duplicates; a column
+    missing from a frame is null there."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
 
 
 def feed_rows_with_version(lines: DataFrame) -> DataFrame:

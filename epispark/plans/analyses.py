@@ -177,16 +177,17 @@ def compare_mortality(
     return ops.compare_mortality(conformed, read_case_records(spark, tables_dir), start, end, source, alpha)
 
 
-def append_analyses(spark: SparkSession, analyses: DataFrame, table: str, location_root: str, now) -> int:
-    """Append computed analyses to the analysis store with new ids and
-    stamps.  Ids continue after the store's greatest id when the table
-    exists; each partition numbers its rows apart, so no task sees all."""
-    base = 0
-    if spark.catalog.tableExists(table):
-        base = spark.table(table).select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+def append_analyses(spark: SparkSession, analyses: DataFrame, store_path: str, now) -> int:
+    """Append computed analyses to the analysis store at `store_path` with
+    new ids and stamps.  Ids continue after the store's greatest id; each
+    partition numbers its rows apart, so no task sees all rows."""
+    from epispark.schemas import ANALYSIS_COLUMNS, MORTALITY_ANALYSIS_SCHEMA
+
+    existing = sinks.read_existing(spark, store_path, MORTALITY_ANALYSIS_SCHEMA)
+    base = F.lit(0) if existing is None else existing.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     stamped = analyses.select(
         (base + F.lit(1) + F.monotonically_increasing_id()).alias("id"),
-        *[c for c in analyses.columns],
+        *analyses.columns,
         F.lit(None).cast("string").alias("region"),
         F.lit(None).cast("string").alias("age_group"),
         F.lit(None).cast("string").alias("cancer_stage"),
@@ -195,9 +196,7 @@ def append_analyses(spark: SparkSession, analyses: DataFrame, table: str, locati
         F.lit(now).cast("timestamp_ntz").alias("created_at"),
         F.lit(now).cast("timestamp_ntz").alias("updated_at"),
     )
-    from epispark.schemas import ANALYSIS_COLUMNS
-
-    return sinks.append_table(spark, stamped.select(ANALYSIS_COLUMNS), table, location_root)
+    return sinks.append_path(stamped.select(ANALYSIS_COLUMNS), store_path)
 
 
 def compare_mortality_job(
@@ -207,18 +206,22 @@ def compare_mortality_job(
     end: str = END,
     source: str = "WHO",
     alpha: float = 0.05,
-    warehouse_dir: str | None = None,
+    store_path: str | None = None,
     now=None,
 ) -> DataFrame:
-    """Compute the comparison and append it to the `computed_analyses`
-    store; returns the rows appended in this run."""
+    """Compute the comparison, append it to the analysis store at
+    `store_path` (a fresh folder by default) and return the rows appended
+    in this run, in the comparison's columns."""
     import datetime as dt
 
-    root = warehouse_dir or new_run_dir(spark, "warehouse")
+    from epispark.schemas import MORTALITY_ANALYSIS_SCHEMA
+
+    path = store_path or f"{new_run_dir(spark, 'warehouse')}/computed_analyses"
     stamp = now or dt.datetime.now().replace(microsecond=0)
     result = compare_mortality(spark, tables_dir, start, end, source, alpha)
-    append_analyses(spark, result, "computed_analyses", root, stamp)
-    return spark.table("computed_analyses").filter(F.col("created_at") == F.lit(stamp).cast("timestamp_ntz"))
+    append_analyses(spark, result, path, stamp)
+    written = spark.read.schema(MORTALITY_ANALYSIS_SCHEMA).parquet(path)
+    return written.filter(F.col("created_at") == F.lit(stamp).cast("timestamp_ntz")).select(result.columns)
 
 
 def _compare_mortality_sql() -> str:

@@ -36,6 +36,35 @@ def read_feed_files(spark: SparkSession, glob: str, root: str = "") -> DataFrame
     return counted.select("file_name", "line_no", "line")
 
 
+def read_feed_csv(spark: SparkSession, glob: str, feed: str) -> tuple[DataFrame, DataFrame]:
+    """Read one feed's CSV files (feed is who, cdc or jhu) into case rows
+    and set-aside lines: (rows, rejects)."""
+    from epispark.operators.feeds import parse_lines
+    from epispark import schemas
+
+    parsed = parse_lines(read_feed_files(spark, glob), feed)
+    rows = parsed.filter(F.col("reason").isNull()).select(schemas.FEED_CASE_COLUMNS)
+    rejects = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return rows, rejects
+
+
+def read_who_csv(spark: SparkSession, glob: str) -> DataFrame:
+    """WHO files: date, country, newCases, cumulativeCases, newDeaths,
+    cumulativeDeaths."""
+    return read_feed_csv(spark, glob, "who")[0]
+
+
+def read_cdc_csv(spark: SparkSession, glob: str) -> DataFrame:
+    """CDC files: date, state, cases, deaths (country United States)."""
+    return read_feed_csv(spark, glob, "cdc")[0]
+
+
+def read_jhu_csv(spark: SparkSession, glob: str) -> DataFrame:
+    """Johns Hopkins files: date, country, state, confirmed, deaths,
+    recovered."""
+    return read_feed_csv(spark, glob, "jhu")[0]
+
+
 @dataclass(frozen=True)
 class Feed:
     """A registered feed: its name and how to produce its files as rows

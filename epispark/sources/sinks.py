@@ -50,17 +50,45 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, location_root:
 
 
 def append_table(spark: SparkSession, df: DataFrame, table: str, location_root: str) -> int:
-    """Append df to `table` as new files, creating the table on first use.
-    Existing files are never rewritten."""
-    base = f"{location_root.rstrip('/')}/{table}"
-    rows = write_observed(df, base, mode="append")
+    """Append df to `table`, creating it as a Parquet table under
+    `location_root` on first use.  Existing files are never rewritten."""
     if spark.catalog.tableExists(table):
+        obs = Observation(f"rows_{uuid.uuid4().hex}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(table)
         spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path=base, source="parquet")
+        return int(obs.get.get("rows", 0) or 0)
+    base = f"{location_root.rstrip('/')}/{table}"
+    rows = write_observed(df, base, mode="append")
+    spark.catalog.createTable(table, path=base, source="parquet")
     return rows
 
 
+def append_path(df: DataFrame, path: str) -> int:
+    """Append df as new Parquet files under `path`; returns the rows
+    written."""
+    return write_observed(df, path, mode="append")
+
+
+def read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet data under `path`, or None when nothing was written there
+    yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def create_metrics_table(spark: SparkSession, table: str, location: str) -> None:
+    """Create the daily metrics table (51 columns, Parquet) at `location`
+    if it does not exist yet."""
+    from epispark.schemas import DAILY_METRICS_SCHEMA
+
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=location, source="parquet", schema=DAILY_METRICS_SCHEMA)
+
+
 def land_partitions(df: DataFrame, store: str, partition_by: list[str]) -> None:
     """Write df under its partition values, replacing only the partitions
     present in df (dynamic partition overwrite); other days stay."""

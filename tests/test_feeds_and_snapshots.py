@@ -8,6 +8,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from conftest import tables_dir
@@ -145,3 +146,59 @@ def test_upsert_matches_rules(spark, scratch_dir):
 
     again = upsert_case_records(merged, feed_rows_with_version(read_feed_lines(spark, tables_dir(scale))), now)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_feed_load_job_appends_with_ids_and_quarantine(spark, scratch_dir):
+    from epispark.operators import feeds as feed_ops
+    from epispark.sources.tables import read_feed_lines
+
+    tdir = tables_dir("sf0.001")
+    lines = read_feed_lines(spark, tdir)
+    store, rejects = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "rejects")
+    first = feeds.run_feed_load(spark, lines, store, rejects, dt.datetime(2023, 3, 10))
+    second = feeds.run_feed_load(spark, lines, store, rejects, dt.datetime(2023, 3, 11))
+    expected_rows = feed_ops.load_case_feeds(lines).count()
+    expected_rejects = feed_ops.reject_feed_lines(lines).count()
+    assert first == second == (expected_rows, expected_rejects)
+    written = spark.read.parquet(store)
+    ids = [r["id"] for r in written.select("id").collect()]
+    assert len(ids) == len(set(ids)) == 2 * expected_rows
+    later = written.filter(F.col("created_at") == F.lit(dt.datetime(2023, 3, 11)).cast("timestamp_ntz"))
+    earlier = written.filter(F.col("created_at") == F.lit(dt.datetime(2023, 3, 10)).cast("timestamp_ntz"))
+    assert later.agg(F.min("id")).first()[0] > earlier.agg(F.max("id")).first()[0]
+    job_rows = feeds.load_case_feeds_job(spark, tdir, warehouse_dir=os.path.join(scratch_dir, "job"))
+    assert collections.Counter(map(tuple, job_rows.collect())) == collections.Counter(
+        map(tuple, feed_ops.load_case_feeds(lines).collect())
+    )
+
+
+def test_feed_csv_files_round_trip(spark, scratch_dir):
+    """Feed lines written out as CSV files read back to the same rows."""
+    from epispark.operators import feeds as feed_ops
+    from epispark.sources import feeds as feed_sources
+    from epispark.sources.tables import read_feed_lines
+
+    rows = brute.read_rows(_table("sf0.001", "feed_lines"))
+    files = collections.defaultdict(dict)
+    for r in rows:
+        files[r["file_name"]][r["line_no"]] = r["line"]
+    for name, numbered in files.items():
+        path = os.path.join(scratch_dir, "files", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(numbered[i] for i in sorted(numbered)) + "\n")
+    lines = read_feed_lines(spark, tables_dir("sf0.001"))
+    for feed, reader in (("who", feed_sources.read_who_csv), ("cdc", feed_sources.read_cdc_csv),
+                         ("jhu", feed_sources.read_jhu_csv)):
+        got = reader(spark, os.path.join(scratch_dir, "files", feed, "*", "*.csv"))
+        expected = feed_ops.load_case_feeds(lines.filter(F.col("file_name").startswith(feed + "/")))
+        assert collections.Counter(map(tuple, got.collect())) == collections.Counter(map(tuple, expected.collect()))
+
+
+def test_union_by_name_fills_missing_columns(spark):
+    from epispark.operators.feeds import union_by_name
+
+    a = spark.createDataFrame([(1, "x")], "id bigint, country string")
+    b = spark.createDataFrame([("y", 2)], "country string, deaths bigint")
+    got = union_by_name([a, b, a]).collect()
+    assert [tuple(r) for r in got] == [(1, "x", None), (None, "y", 2), (1, "x", None)]

@@ -22,6 +22,10 @@ from epispark.sources import snapshots as snap_sources
 from epispark.sources import tables
 
 
+def _row_key(r):
+    return tuple((v is None, str(v)) for v in r)
+
+
 def _auc(scores_labels: list[tuple[float, int]]) -> float:
     pos = [s for s, y in scores_labels if y == 1]
     neg = [s for s, y in scores_labels if y == 0]
@@ -150,3 +154,16 @@ def test_export_json_round_trip(spark, scratch_dir):
         assert d["createdAt"] == (r["created_at"].strftime("%Y-%m-%d %H:%M:%S") if r["created_at"] else None)
     files = [f for f in os.listdir(path) if f.startswith("part-")]
     assert files
+
+
+def test_compare_mortality_job_appends_what_it_computes(spark, scratch_dir):
+    from epispark.plans import analyses
+
+    tdir = tables_dir("sf0.001")
+    store = os.path.join(scratch_dir, "analyses")
+    job = analyses.compare_mortality_job(spark, tdir, store_path=store)
+    lazy = analyses.compare_mortality(spark, tdir)
+    assert sorted(map(tuple, job.collect()), key=_row_key) == sorted(map(tuple, lazy.collect()), key=_row_key)
+    stored = spark.read.parquet(store)
+    assert stored.count() == lazy.count()
+    assert stored.select("id").distinct().count() == stored.count()
