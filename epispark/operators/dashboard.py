@@ -24,6 +24,12 @@ KPI_COUNTS = [
 ]
 
 
+def optional_filter(df: DataFrame, column: str, value: str | None = "All") -> DataFrame:
+    """Keep rows whose `column` equals `value`; `All` (or None) keeps every
+    row."""
+    return df.filter(equals_or_all(column, value))
+
+
 def case_kpis(cases: DataFrame, country: str = "All") -> DataFrame:
     """Sums of cases, deaths, recovered and active with null as 0."""
     return cases.filter(equals_or_all("country", country)).agg(

@@ -49,19 +49,22 @@ POINT_VERSION_COLUMNS = schemas.DAILY_METRICS_SCHEMA.fieldNames() + ["file_name"
 
 def _process_batch(spark: SparkSession, paths: SnapshotStreamPaths):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select(*schemas.SNAPSHOT_FILES_SCHEMA.fieldNames())
+        received = read_batches(spark, paths.received, schemas.SNAPSHOT_FILES_SCHEMA)
+        earlier_names = received.filter(F.col("batch_id") < batch_id).select("file_name")
+        # A file delivered again is the same file: keep only names not
+        # received by an earlier batch (names only, bodies are never
+        # aggregated).
+        files = (
+            batch.select(*schemas.SNAPSHOT_FILES_SCHEMA.fieldNames())
+            .dropDuplicates(["file_name"])
+            .join(earlier_names, "file_name", "left_anti")
+        )
         write_batch_folder(files, paths.received, batch_id, partition_by=["snapshot_date"])
-        received = read_batches(spark, paths.received, schemas.SNAPSHOT_FILES_SCHEMA).filter(
+        current = read_batches(spark, paths.received, schemas.SNAPSHOT_FILES_SCHEMA).filter(
             F.col("batch_id") <= batch_id
         )
-        touched = files.select("snapshot_date").distinct()
-        # One copy per file name: a file delivered twice is the same file.
-        current_files = (
-            received.join(touched, "snapshot_date", "left_semi")
-            .groupBy("file_name")
-            .agg(F.max_by(F.struct(*schemas.SNAPSHOT_FILES_SCHEMA.fieldNames()), F.col("batch_id")).alias("f"))
-            .select("f.*")
-        )
+        touched = current.filter(F.col("batch_id") == batch_id).select("snapshot_date").distinct()
+        current_files = current.join(touched, "snapshot_date", "left_semi").drop("batch_id")
         points = ops.flatten_snapshots(current_files).select(*POINT_VERSION_COLUMNS, "snapshot_date")
         land_partitions(points, paths.points, ["snapshot_date"])
 

@@ -167,3 +167,36 @@ def test_compare_mortality_job_appends_what_it_computes(spark, scratch_dir):
     stored = spark.read.parquet(store)
     assert stored.count() == lazy.count()
     assert stored.select("id").distinct().count() == stored.count()
+
+
+def test_stamp_records_rules(spark):
+    import datetime as dt
+
+    from epispark.operators.stamping import stamp_records
+
+    t0, t1 = dt.datetime(2023, 1, 1), dt.datetime(2023, 2, 1)
+    existing = spark.createDataFrame(
+        [(1, "A", None, 5, t0, t0), (2, "B", "x", 7, t0, t0), (3, None, None, 1, t0, t0)],
+        "id bigint, country string, state string, cases bigint, created_at timestamp_ntz, updated_at timestamp_ntz",
+    )
+    incoming = spark.createDataFrame(
+        [("A", None, 5), ("B", "x", 8), ("C", None, 2), (None, None, 1)],
+        "country string, state string, cases bigint",
+    )
+    got = {(r["country"], r["state"]): r for r in stamp_records(incoming, ["country", "state"], t1, existing).collect()}
+    assert len(got) == 4
+    assert (got[("A", None)]["id"], got[("A", None)]["updated_at"]) == (1, t0)
+    assert (got[("B", "x")]["id"], got[("B", "x")]["cases"], got[("B", "x")]["updated_at"]) == (2, 8, t1)
+    assert got[("B", "x")]["created_at"] == t0
+    assert got[(None, None)]["id"] == 3 and got[(None, None)]["updated_at"] == t0
+    assert got[("C", None)]["id"] > 3 and got[("C", None)]["created_at"] == t1
+    fresh = stamp_records(incoming, ["country", "state"], t1).collect()
+    assert len({r["id"] for r in fresh}) == 4
+
+
+def test_optional_filter(spark):
+    from epispark.operators.dashboard import optional_filter
+
+    df = spark.createDataFrame([("A",), ("B",), (None,)], "country string")
+    assert optional_filter(df, "country", "All").count() == 3
+    assert [r[0] for r in optional_filter(df, "country", "B").collect()] == ["B"]
