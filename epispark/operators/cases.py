@@ -76,20 +76,18 @@ def country_history(cases: DataFrame, country: str) -> DataFrame:
     return newest_first(cases_by_country(cases, country))
 
 
+def oldest_first(df: DataFrame) -> DataFrame:
+    """Ascending by date.  The tie-break columns let the range partitioner
+    split a date that holds many rows."""
+    return df.orderBy(F.col("date").asc_nulls_last(), *tie_break())
+
+
 def daily_new_cases(cases: DataFrame, country: str, start: str, end: str) -> DataFrame:
-    return (
-        cases_by_country_between(cases, country, start, end)
-        .select("date", "country", "new_cases")
-        .orderBy(F.col("date").asc_nulls_last())
-    )
+    return oldest_first(cases_by_country_between(cases, country, start, end)).select("date", "country", "new_cases")
 
 
 def daily_new_deaths(cases: DataFrame, country: str, start: str, end: str) -> DataFrame:
-    return (
-        cases_by_country_between(cases, country, start, end)
-        .select("date", "country", "new_deaths")
-        .orderBy(F.col("date").asc_nulls_last())
-    )
+    return oldest_first(cases_by_country_between(cases, country, start, end)).select("date", "country", "new_deaths")
 
 
 def global_summary(cases: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 New rows get a fresh id, `created_at` and `updated_at`; rows whose key is
 already stored keep their id and `created_at` and get a new `updated_at`
 only when one of their values changed; stored rows not in the new data are
-kept as they are.  One full outer join on the null-safe key does all three,
-and new ids are the stored maximum plus a per-partition unique offset, so
-no step gathers rows in one task.
+kept as they are.  Stored rows meet the incoming ones in a left join (the
+stored side can be split when a key holds many rows); new keys come from an
+anti join against the distinct stored keys.  New ids are the stored maximum
+plus a per-partition unique offset, so no step gathers rows in one task.
 """
 
 from __future__ import annotations
@@ -37,26 +38,32 @@ def stamp_records(
             now_lit.alias("updated_at"),
         )
     new = incoming.select(*[F.col(c).alias(f"_n_{c}") for c in values], F.lit(True).alias("_is_new"))
-    old = existing.select(
-        *[F.col(c).alias(f"_o_{c}") for c in values], *STAMP_COLUMNS, F.lit(True).alias("_is_old")
-    )
     cond = None
     for k in key:
-        c = old[f"_o_{k}"].eqNullSafe(new[f"_n_{k}"])
+        c = existing[k].eqNullSafe(new[f"_n_{k}"])
         cond = c if cond is None else cond & c
-    joined = old.join(new, cond, "full_outer")
+    joined = existing.join(new, cond, "left")
     is_new = F.coalesce(F.col("_is_new"), F.lit(False))
-    is_old = F.coalesce(F.col("_is_old"), F.lit(False))
     changed = F.lit(False)
     for c in values:
-        changed = changed | ~F.col(f"_o_{c}").eqNullSafe(F.col(f"_n_{c}"))
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"_n_{c}"))
+    kept = joined.select(
+        "id",
+        *[F.when(is_new, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) for c in values],
+        "created_at",
+        F.when(is_new & changed, now_lit).otherwise(F.col("updated_at")).alias("updated_at"),
+    )
+    stored_keys = existing.select(*key).distinct()
+    anti = None
+    for k in key:
+        c = incoming[k].eqNullSafe(stored_keys[k])
+        anti = c if anti is None else anti & c
+    fresh = incoming.join(stored_keys, anti, "left_anti")
     max_id = existing.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    return joined.select(
-        F.when(is_old, F.col("id")).otherwise(max_id + F.lit(1) + F.monotonically_increasing_id()).alias("id"),
-        *[F.when(is_new, F.col(f"_n_{c}")).otherwise(F.col(f"_o_{c}")).alias(c) for c in values],
-        F.when(is_old, F.col("created_at")).otherwise(now_lit).alias("created_at"),
-        F.when(is_old & is_new & changed, now_lit)
-        .when(is_old, F.col("updated_at"))
-        .otherwise(now_lit)
-        .alias("updated_at"),
+    added = fresh.select(
+        (max_id + F.lit(1) + F.monotonically_increasing_id()).alias("id"),
+        *values,
+        now_lit.alias("created_at"),
+        now_lit.alias("updated_at"),
     )
+    return kept.unionByName(added)

@@ -10,8 +10,8 @@ rows with fresh ids and stamps.  A rerun with the same input and time
 changes nothing.
 
 Everything is a DataFrame plan: an aggregation picks the incoming winner
-per key and one full outer join both updates stored rows and finds new
-keys.
+per key, a left join updates stored rows and an anti join against the
+distinct stored keys finds new ones.
 New ids are the store's greatest id plus a per-partition unique offset, so
 no step funnels rows through one task.
 """
@@ -38,13 +38,20 @@ def resolve_incoming(versioned: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key once; the aggregation combines map-side, so a key shared by
+    many rows costs one row per task before the shuffle."""
+    return df.select(*keys).distinct()
+
+
 def upsert_case_records(store: DataFrame, versioned_incoming: DataFrame, now: dt.datetime) -> DataFrame:
     """The merged store: every stored row (updated where an incoming key
     matches) plus one new row per incoming key absent from the store.
 
-    One full outer join on the null-safe observation key does both parts,
-    so the store is shuffled once; rows with no stored side are the new
-    observations."""
+    Stored rows meet the incoming rows (one per key) in a left join, whose
+    stored side adaptive execution can split when one key holds many rows;
+    new keys come from an anti join against the stored keys de-duplicated
+    map-side, so no join ever meets a hot key on both sides."""
     incoming = resolve_incoming(versioned_incoming)
     inc = incoming.select(
         *[F.col(k).alias(f"_in_{k}") for k in schemas.OBSERVATION_KEYS],
@@ -52,13 +59,11 @@ def upsert_case_records(store: DataFrame, versioned_incoming: DataFrame, now: dt
         F.col("feed").alias("_in_feed"),
         F.lit(True).alias("_matched"),
     )
-    stored = store.withColumn("_stored", F.lit(True))
     cond = None
     for k in schemas.OBSERVATION_KEYS:
-        c = stored[k].eqNullSafe(inc[f"_in_{k}"])
+        c = store[k].eqNullSafe(inc[f"_in_{k}"])
         cond = c if cond is None else cond & c
-    joined = stored.join(inc, cond, "full_outer")
-    is_stored = F.coalesce(F.col("_stored"), F.lit(False))
+    joined = store.join(inc, cond, "left")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
 
     now_lit = F.lit(now).cast("timestamp_ntz")
@@ -71,35 +76,31 @@ def upsert_case_records(store: DataFrame, versioned_incoming: DataFrame, now: dt
                 hit = F.col("_in_feed") == lay.prefix
                 carried = hit if carried is None else carried | hit
         if carried is None:
-            new_values[c] = F.col(c)
             continue
         take = matched & carried
         new_values[c] = F.when(take, F.col(f"_in_{c}")).otherwise(F.col(c))
         changed = changed | (take & ~F.col(c).eqNullSafe(F.col(f"_in_{c}")))
+    new_values["updated_at"] = F.when(changed, now_lit).otherwise(F.col("updated_at"))
+    updated = joined.select(
+        *[new_values.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in schemas.CASE_RECORDS_SCHEMA.fields]
+    )
 
-    def stored_value(c: str) -> F.Column:
-        if c in new_values:
-            return new_values[c]
-        if c == "updated_at":
-            return F.when(changed, now_lit).otherwise(F.col("updated_at"))
-        return F.col(c)
-
-    def inserted_value(c: str) -> F.Column:
-        if c in schemas.OBSERVATION_KEYS or c in schemas.CASE_COUNT_COLUMNS:
-            return F.col(f"_in_{c}")
-        if c in ("created_at", "updated_at"):
-            return now_lit
-        return F.lit(None)
-
+    stored_keys = _distinct_keys(store, schemas.OBSERVATION_KEYS)
+    anti = None
+    for k in schemas.OBSERVATION_KEYS:
+        c = incoming[k].eqNullSafe(stored_keys[k])
+        anti = c if anti is None else anti & c
+    fresh = incoming.join(stored_keys, anti, "left_anti")
     max_id = store.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    merged = joined.select(
+    inserted = fresh.select(
         *[
             (
-                F.when(is_stored, stored_value(c)).otherwise(
-                    max_id + F.lit(1) + F.monotonically_increasing_id() if c == "id" else inserted_value(c)
-                )
-            ).cast(t).alias(c)
-            for c, t in ((f.name, f.dataType) for f in schemas.CASE_RECORDS_SCHEMA.fields)
+                (max_id + F.lit(1) + F.monotonically_increasing_id()) if f.name == "id"
+                else now_lit if f.name in ("created_at", "updated_at")
+                else F.col(f.name) if f.name in incoming.columns
+                else F.lit(None)
+            ).cast(f.dataType).alias(f.name)
+            for f in schemas.CASE_RECORDS_SCHEMA.fields
         ]
     )
-    return merged
+    return updated.unionByName(inserted)
