@@ -136,17 +136,17 @@ VERSION_COLUMNS = ("snapshot_date", "file_name", "pos")
 def dedupe_snapshots(versions: DataFrame) -> DataFrame:
     """Keep, per (country, date), the point of the latest snapshot_date, and
     within one download the later array position.  Points with a null date
-    cannot be matched to a day, so all of them pass through."""
+    cannot be matched to a day, so all of them pass through: each forms a
+    group of its own (keyed by its version), which keeps the whole
+    resolution one aggregation over one scan of the raw files."""
     out_cols = [c for c in versions.columns if c not in VERSION_COLUMNS]
     value_cols = [c for c in out_cols if c not in ("date", "country")]
-    dated = (
-        versions.filter(F.col("date").isNotNull())
-        .groupBy("country", "date")
+    own_group = F.when(F.col("date").isNull(), F.struct(*VERSION_COLUMNS))
+    return (
+        versions.groupBy("country", "date", own_group.alias("_own"))
         .agg(F.max_by(F.struct(*value_cols), F.struct(*VERSION_COLUMNS)).alias("m"))
-        .select("date", "country", *[F.col(f"m.{c}").alias(c) for c in value_cols])
+        .select(*[F.col(c) if c in ("date", "country") else F.col(f"m.{c}").alias(c) for c in out_cols])
     )
-    undated = versions.filter(F.col("date").isNull()).select(out_cols)
-    return dated.unionByName(undated).select(out_cols)
 
 
 def daily_metrics(

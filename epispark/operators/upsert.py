@@ -45,14 +45,22 @@ def _distinct_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def upsert_case_records(store: DataFrame, versioned_incoming: DataFrame, now: dt.datetime) -> DataFrame:
+    """The merged store from parsed feed rows with their file date and line
+    number; see `merge_resolved`."""
+    return merge_resolved(store, resolve_incoming(versioned_incoming), now)
+
+
+def merge_resolved(store: DataFrame, incoming: DataFrame, now: dt.datetime) -> DataFrame:
     """The merged store: every stored row (updated where an incoming key
     matches) plus one new row per incoming key absent from the store.
+    `incoming` holds one row per observation key (`resolve_incoming`); it
+    feeds two branches, so callers with a costly incoming plan checkpoint it
+    first.
 
     Stored rows meet the incoming rows (one per key) in a left join, whose
     stored side adaptive execution can split when one key holds many rows;
     new keys come from an anti join against the stored keys de-duplicated
     map-side, so no join ever meets a hot key on both sides."""
-    incoming = resolve_incoming(versioned_incoming)
     inc = incoming.select(
         *[F.col(k).alias(f"_in_{k}") for k in schemas.OBSERVATION_KEYS],
         *[F.col(c).alias(f"_in_{c}") for c in schemas.CASE_COUNT_COLUMNS],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from epispark import schemas
 from epispark.operators import feeds as ops
-from epispark.operators.upsert import upsert_case_records as merge_cases
+from epispark.operators.upsert import merge_resolved, resolve_incoming
 from epispark.session import new_run_dir, shared_dir
 from epispark.sources import sinks
 from epispark.sources.tables import read_case_records, read_feed_lines
@@ -74,10 +74,12 @@ def upsert_case_records(
     table: str = "case_records_merged",
 ) -> DataFrame:
     """Merge the parsed feeds into the case store and write the result as a
-    new version of `table`; returns the written version."""
+    new version of `table`; returns the written version.  The resolved
+    incoming rows are checkpointed once, so the feed files are parsed once
+    although the merge reads them twice."""
     root = warehouse_dir or new_run_dir(spark, "warehouse")
-    merged = merge_cases(
-        read_case_records(spark, tables_dir), ops.feed_rows_with_version(read_feed_lines(spark, tables_dir)), now
-    )
+    shared_dir(spark)
+    incoming = resolve_incoming(ops.feed_rows_with_version(read_feed_lines(spark, tables_dir))).checkpoint(eager=True)
+    merged = merge_resolved(read_case_records(spark, tables_dir), incoming, now)
     sinks.replace_table(spark, merged, table, root)
     return spark.table(table)
