@@ -125,7 +125,7 @@ def ingest_sources(spark: SparkSession, feeds: list[Feed], store_root: str) -> D
         try:
             files = feed.files()
             store = f"{store_root.rstrip('/')}/{feed.name.replace(' ', '_').lower()}"
-            land_partitions(files, store, ["source", "snapshot_date"])
+            land_partitions(files, store, ["source", "snapshot_date"], spread_by=["file_name"])
             landed = files.select(F.count_distinct("file_name")).first()[0]
             report.append((feed.name, True, int(landed), None))
         except Exception as exc:  # a failing feed must not stop the others

@@ -89,9 +89,22 @@ def create_metrics_table(spark: SparkSession, table: str, location: str) -> None
         spark.catalog.createTable(table, path=location, source="parquet", schema=DAILY_METRICS_SCHEMA)
 
 
-def land_partitions(df: DataFrame, store: str, partition_by: list[str]) -> None:
+def land_partitions(
+    df: DataFrame, store: str, partition_by: list[str], spread_by: list[str] | None = None, spread: bool = True
+) -> None:
     """Write df under its partition values, replacing only the partitions
-    present in df (dynamic partition overwrite); other days stay."""
+    present in df (dynamic partition overwrite); other days stay.
+
+    Rows are first spread over the task slots by partition value plus
+    `spread_by` (e.g. the file name): each landed file is written whole by
+    one task, folders are written in parallel, and a day with many files
+    spreads over many tasks instead of one.  The slot count is explicit so
+    adaptive execution does not fold a small landing back into one task.
+    `spread=False` writes df as it is partitioned, for input that is
+    already distributed by file."""
+    if spread:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        df = df.repartition(slots, *partition_by, *(spread_by or []))
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

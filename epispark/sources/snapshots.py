@@ -45,7 +45,7 @@ def land_snapshots(snapshots: DataFrame, store: str) -> None:
     """Store each file unchanged under (source, snapshot_date), replacing an
     earlier landing of the same day and leaving other days untouched."""
     landed = snapshots.select("file_name", F.col("body").alias("value"), "source", "snapshot_date")
-    land_partitions(landed, store, ["source", "snapshot_date"])
+    land_partitions(landed, store, ["source", "snapshot_date"], spread_by=["file_name"])
 
 
 def read_landed(spark: SparkSession, store: str) -> DataFrame:

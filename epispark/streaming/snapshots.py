@@ -66,7 +66,7 @@ def _process_batch(spark: SparkSession, paths: SnapshotStreamPaths):
         touched = current.filter(F.col("batch_id") == batch_id).select("snapshot_date").distinct()
         current_files = current.join(touched, "snapshot_date", "left_semi").drop("batch_id")
         points = ops.flatten_snapshots(current_files).select(*POINT_VERSION_COLUMNS, "snapshot_date")
-        land_partitions(points, paths.points, ["snapshot_date"])
+        land_partitions(points, paths.points, ["snapshot_date"], spread=False)
 
     return handle
 
