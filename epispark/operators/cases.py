@@ -237,6 +237,13 @@ def violations_array(codes: list[tuple[str, F.Column]]) -> F.Column:
     return F.array_sort(F.array_distinct(F.array_compact(arr)))
 
 
+def split_by_violations(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, violating rows) of a checked frame with a `violations`
+    array column."""
+    clean = F.size("violations") == 0
+    return checked.filter(clean), checked.filter(~clean)
+
+
 def check_case_constraints(cases: DataFrame) -> DataFrame:
     """One row per case row: id and its sorted violation codes."""
     base = cases.select("id", *schemas.OBSERVATION_KEYS)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from epispark import schemas
 from epispark.functions.columns import iso_date, number_as
+from epispark.session import task_slots
 
 COUNTRY_CODE_PATTERN = r"^[A-Z]{3}$"
 
@@ -48,8 +49,12 @@ def spread_files(snapshots: DataFrame) -> DataFrame:
     in fewer partitions than slots (a few large files packed into one
     split), so bodies are parsed in parallel.  With many files the input is
     left as it is and no shuffle is added."""
-    slots = snapshots.sparkSession.sparkContext.defaultParallelism
-    if snapshots.rdd.getNumPartitions() >= slots:
+    slots = task_slots(snapshots.sparkSession)
+    try:
+        partitions = snapshots.rdd.getNumPartitions()
+    except Exception:
+        return snapshots
+    if partitions >= slots:
         return snapshots
     return snapshots.repartition(slots)
 

@@ -40,3 +40,11 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the shared folder for one job run."""
     return f"{shared_dir(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once (default parallelism)."""
+    try:
+        return max(1, spark.sparkContext.defaultParallelism)
+    except Exception:
+        return max(1, int(spark.conf.get("spark.default.parallelism", "8")))

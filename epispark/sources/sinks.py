@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from epispark.session import task_slots
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -103,8 +105,7 @@ def land_partitions(
     `spread=False` writes df as it is partitioned, for input that is
     already distributed by file."""
     if spread:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        df = df.repartition(slots, *partition_by, *(spread_by or []))
+        df = df.repartition(task_slots(df.sparkSession), *partition_by, *(spread_by or []))
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -129,3 +129,10 @@ def test_latest_version_with_a_hot_patient(spark):
     got = {r["patient_id"]: r for r in conformed.collect()}
     assert got["CP1"]["updated_at"] == t0 + dt.timedelta(minutes=3999) and got["CP1"]["age"] == 50 + 3999 % 7
     assert collections.Counter(r["patient_id"] for r in conformed.collect()) == {"CP1": 1, "CP2": 1}
+
+
+def test_split_by_violations(spark):
+    store = _hot_store(spark, 3)
+    clean, bad = case_ops.split_by_violations(case_ops.check_case_constraints(store))
+    assert sorted(r["id"] for r in clean.collect()) == [4, 5, 6, 7, 8]
+    assert sorted(r["id"] for r in bad.collect()) == [1, 2, 3]
