@@ -158,7 +158,7 @@ def parse_lines(lines: DataFrame, feed: str | None = None) -> DataFrame:
     )
     # Emitted through a generator: a later filter on `reason` cannot be
     # pushed below it, so the split fields are computed once per line
-    # instead of once per reference.
+    # instead of once per use.
     return body.select("file_name", "line_no", "line", "feed", F.inline(F.array(parsed)))
 
 
