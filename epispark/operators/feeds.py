@@ -176,6 +176,21 @@ def reject_feed_lines(lines: DataFrame, feed: str | None = None) -> DataFrame:
     )
 
 
+def tag_source(rows: DataFrame, layout: FeedLayout) -> DataFrame:
+    """Set data_source (and the feed's fixed columns, such as the CDC
+    feed's country) on rows parsed from one feed."""
+    return rows.withColumns(
+        {"data_source": F.lit(layout.source), **{name: F.lit(value) for name, value in layout.constants}}
+    )
+
+
+def combine_feeds(who: DataFrame, cdc: DataFrame, jhu: DataFrame) -> DataFrame:
+    """The three feeds' line tables parsed into one case table, each row
+    tagged with its source."""
+    parts = [load_case_feeds(lines, lay.prefix) for lines, lay in ((who, WHO), (cdc, CDC), (jhu, JHU))]
+    return union_by_name(parts)
+
+
 def union_by_name(frames: list[DataFrame]) -> DataFrame:
     """Concatenate frames by column name, keeping duplicates; a column
     missing from a frame is null there."""

@@ -88,6 +88,11 @@ def select_countries(countries: DataFrame, codes: list[str] | None = None) -> Da
     return countries.filter(F.col("country").isin(list(codes)))
 
 
+def drop_empty_countries(countries: DataFrame) -> DataFrame:
+    """Countries whose value is present and carries at least one point."""
+    return countries.filter(F.col("entry").isNotNull() & (F.size(F.col("entry.data")) > 0))
+
+
 def explode_points(snapshots: DataFrame, codes: list[str] | None = None, metrics: list[str] | None = None) -> DataFrame:
     """One row per data point of every kept country, with its position in
     the array: file_name, snapshot_date, country, pos, p (raw point)."""

@@ -58,3 +58,18 @@ def read_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_messages", schemas.FEED_MESSAGES_SCHEMA)
+
+
+def scan_metrics(spark: SparkSession, table: str = "daily_metrics") -> DataFrame:
+    """The daily metrics table from the catalog, in its 51-column shape."""
+    return conform(spark.table(table), schemas.DAILY_METRICS_SCHEMA)
+
+
+def scan_patients(spark: SparkSession, table: str) -> DataFrame:
+    """Every stored patient row from a catalog table, in the registry shape."""
+    return conform(spark.table(table), schemas.PATIENT_RECORDS_SCHEMA)
+
+
+def scan_analyses(spark: SparkSession, table: str) -> DataFrame:
+    """Every stored analysis row from a catalog table, in the analysis shape."""
+    return conform(spark.table(table), schemas.MORTALITY_ANALYSIS_SCHEMA)

@@ -202,3 +202,27 @@ def test_union_by_name_fills_missing_columns(spark):
     b = spark.createDataFrame([("y", 2)], "country string, deaths bigint")
     got = union_by_name([a, b, a]).collect()
     assert [tuple(r) for r in got] == [(1, "x", None), (None, "y", 2), (1, "x", None)]
+
+
+def test_combine_feeds_equals_one_parse(spark):
+    from epispark.operators import feeds as feed_ops
+    from epispark.sources.tables import read_feed_lines
+
+    lines = read_feed_lines(spark, tables_dir("odd"))
+    parts = [lines.filter(F.col("file_name").startswith(p + "/")) for p in ("who", "cdc", "jhu")]
+    got = collections.Counter(map(tuple, feed_ops.combine_feeds(*parts).collect()))
+    assert got == collections.Counter(map(tuple, feed_ops.load_case_feeds(lines).collect()))
+
+
+def test_tag_source_and_empty_countries(spark):
+    from epispark.operators import feeds as feed_ops
+    from epispark.operators import snapshots as snap_ops
+    from epispark.sources.tables import read_snapshot_files
+
+    rows = spark.createDataFrame([("2021-01-01",)], "date string")
+    tagged = feed_ops.tag_source(rows, feed_ops.CDC).first()
+    assert (tagged["data_source"], tagged["country"]) == ("CDC", "United States")
+    countries = snap_ops.explode_countries(read_snapshot_files(spark, tables_dir("odd")))
+    kept = snap_ops.drop_empty_countries(countries.filter(snap_ops.is_country_code(F.col("country"))))
+    points = snap_ops.explode_points(read_snapshot_files(spark, tables_dir("odd")))
+    assert kept.select("file_name", "country").distinct().count() == points.select("file_name", "country").distinct().count()
