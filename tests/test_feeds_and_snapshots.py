@@ -226,3 +226,22 @@ def test_tag_source_and_empty_countries(spark):
     kept = snap_ops.drop_empty_countries(countries.filter(snap_ops.is_country_code(F.col("country"))))
     points = snap_ops.explode_points(read_snapshot_files(spark, tables_dir("odd")))
     assert kept.select("file_name", "country").distinct().count() == points.select("file_name", "country").distinct().count()
+
+
+def test_snapshot_files_round_trip(spark, scratch_dir):
+    """Snapshot bodies written out as JSON files under dated folders read
+    back, through the whole-file reader, to the same daily metrics."""
+    from epispark.operators import snapshots as snap_ops
+    from epispark.sources.snapshots import read_snapshot_glob
+    from epispark.sources.tables import read_snapshot_files
+
+    for r in brute.read_rows(_table("sf0.001", "snapshot_files")):
+        folder = os.path.join(scratch_dir, "owid", r["snapshot_date"].isoformat())
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, os.path.basename(r["file_name"])), "w", encoding="utf-8") as fh:
+            fh.write(r["body"])
+    from_files = read_snapshot_glob(spark, os.path.join(scratch_dir, "owid", "*", "*.json"))
+    from_table = read_snapshot_files(spark, tables_dir("sf0.001"))
+    got = snap_ops.daily_metrics(from_files).collect()
+    expected = snap_ops.daily_metrics(from_table).collect()
+    _close_rows([tuple(r) for r in got], [tuple(r) for r in expected])
