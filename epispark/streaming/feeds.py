@@ -97,3 +97,28 @@ def stream_case_feeds(spark: SparkSession, source: str, root: str, max_files_per
     """Load every feed file not yet seen; return all case rows loaded."""
     run_until_caught_up(start_feed_stream(spark, source, root, max_files_per_trigger))
     return loaded_rows(spark, root)
+
+
+def start_feed_file_stream(
+    spark: SparkSession, directory: str, root: str, max_files_per_trigger: int | None = None
+):
+    """Stream raw CSV feed files as they land under `directory` (laid out
+    as <feed>/<yyyy-MM-dd>/<file>.csv).  Each file is read whole and split
+    into numbered lines, so its header is known to be line 1; the batch
+    handling is the same as for the table stream."""
+    paths = FeedStreamPaths(root.rstrip("/"))
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    base = directory.rstrip("/")
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"((?:who|cdc|jhu)/[^/]+/[^/]+)$", 1)
+    lines = reader.text(f"{base}/*/*/*.csv", wholetext=True).select(
+        name.alias("file_name"),
+        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)).alias("i", "line"),
+    ).select("file_name", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
+    return (
+        lines.writeStream.foreachBatch(_process_batch(spark, paths))
+        .option("checkpointLocation", paths.checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )

@@ -113,3 +113,32 @@ def stream_snapshots(
     daily metrics table."""
     run_until_caught_up(start_snapshot_stream(spark, source, root, max_files_per_trigger))
     return current_metrics(spark, root)
+
+
+def start_snapshot_file_stream(
+    spark: SparkSession, directory: str, root: str, source: str = schemas.OWID_SOURCE,
+    max_files_per_trigger: int | None = None,
+):
+    """Stream raw JSON snapshot files as they land under `directory`, laid
+    out as <yyyy-MM-dd>/<file>.json (one file per row, read whole; the
+    download date is the folder's date), with the same batch handling as
+    the table stream."""
+    from epispark.functions.columns import iso_date
+
+    paths = SnapshotStreamPaths(root.rstrip("/"))
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = F.col("_metadata.file_path")
+    files = reader.text(f"{directory.rstrip('/')}/*/*.json", wholetext=True).select(
+        path.alias("file_name"),
+        F.lit(source).alias("source"),
+        iso_date(F.regexp_extract(path, r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)).alias("snapshot_date"),
+        F.col("value").alias("body"),
+    )
+    return (
+        files.writeStream.foreachBatch(_process_batch(spark, paths))
+        .option("checkpointLocation", paths.checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )

@@ -154,3 +154,42 @@ def test_replayed_batch_leaves_output_unchanged(spark, scratch_dir, batches):
     first = _multiset(current_metrics(spark, root))
     handle(files, batches - 1)
     assert _multiset(current_metrics(spark, root)) == first
+
+
+def test_raw_file_streams_equal_batch(spark, scratch_dir):
+    """Raw JSON snapshots and CSV feed files streamed as they land give the
+    batch results, across two arrivals."""
+    import brute
+    from epispark.streaming.common import run_until_caught_up
+
+    tdir = tables_dir(SCALE)
+    snaps = brute.read_rows(os.path.join(tdir, "snapshot_files.parquet"))
+    landing = os.path.join(scratch_dir, "owid")
+    for i, r in enumerate(sorted(snaps, key=lambda r: r["file_name"])):
+        folder = os.path.join(landing, r["snapshot_date"].isoformat())
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, os.path.basename(r["file_name"])), "w", encoding="utf-8") as fh:
+            fh.write(r["body"])
+        if i == 1:
+            run_until_caught_up(snapshots.start_snapshot_file_stream(spark, landing, os.path.join(scratch_dir, "s")))
+    run_until_caught_up(snapshots.start_snapshot_file_stream(spark, landing, os.path.join(scratch_dir, "s")))
+    got = snapshots.current_metrics(spark, os.path.join(scratch_dir, "s"))
+    expected = snap_ops.daily_metrics(tables.read_snapshot_files(spark, tdir))
+    assert _multiset(got) == _multiset(expected)
+
+    lines = brute.read_rows(os.path.join(tdir, "feed_lines.parquet"))
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r["file_name"], {})[r["line_no"]] = r["line"]
+    feed_root = os.path.join(scratch_dir, "feeds")
+    names = sorted(by_file)
+    for i, name in enumerate(names):
+        path = os.path.join(feed_root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(by_file[name][k] for k in sorted(by_file[name])) + "\n")
+        if i == len(names) // 2:
+            run_until_caught_up(feeds.start_feed_file_stream(spark, feed_root, os.path.join(scratch_dir, "f")))
+    run_until_caught_up(feeds.start_feed_file_stream(spark, feed_root, os.path.join(scratch_dir, "f")))
+    got_rows = feeds.loaded_rows(spark, os.path.join(scratch_dir, "f"))
+    assert _multiset(got_rows) == _multiset(feed_ops.load_case_feeds(tables.read_feed_lines(spark, tdir)))
