@@ -81,5 +81,5 @@ def upsert_case_records(
     shared_dir(spark)
     incoming = resolve_incoming(ops.feed_rows_with_version(read_feed_lines(spark, tables_dir))).checkpoint(eager=True)
     merged = merge_resolved(read_case_records(spark, tables_dir), incoming, now)
-    sinks.replace_table(spark, merged, table, root)
+    sinks.replace_table(spark, merged.sortWithinPartitions("country", "date"), table, root)
     return spark.table(table)

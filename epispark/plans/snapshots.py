@@ -41,7 +41,9 @@ def run_snapshot_etl(
 ) -> EtlResult:
     """Flatten landed snapshots into `metrics_table` and summarise them into
     `summary_table`.  With no resulting row both tables stay as they were."""
-    metrics = ops.daily_metrics(snapshots, codes=codes, dedupe=dedupe)
+    # Sorted within each task's output by (country, date): Parquet row-group
+    # statistics then let country and date filters skip most of the table.
+    metrics = ops.daily_metrics(snapshots, codes=codes, dedupe=dedupe).sortWithinPartitions("country", "date")
     rows = sinks.replace_table(spark, metrics, metrics_table, warehouse_dir)
     if rows == 0:
         return EtlResult(0, None, None, None)
