@@ -216,6 +216,9 @@ prepared AS (
 """
 
 
+PREPARE_PATIENTS_SQL = f"WITH {PREPARED_PATIENTS_CTE} SELECT * FROM prepared"
+
+
 def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The conformed registry, computed lazily from the raw extracts."""
     return ops.prepare_patients(read_patient_records(spark, tables_dir))

@@ -54,6 +54,7 @@ REPORTS = [
     (patients.infection_split, patients.INFECTION_SPLIT_SQL, None),
     (patients.positive_patients_tail, patients.POSITIVE_PATIENTS_TAIL_SQL, "exact"),
     (patients.check_patient_constraints, patients.CHECK_PATIENT_CONSTRAINTS_SQL, None),
+    (patients.prepared, patients.PREPARE_PATIENTS_SQL, None),
     (patients.outcomes_by_age_group, patients.OUTCOMES_BY_AGE_GROUP_SQL, None),
     (patients.category_shares, patients.CATEGORY_SHARES_SQL, None),
     (patients.outcome_correlations, patients.OUTCOME_CORRELATIONS_SQL, None),

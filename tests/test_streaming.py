@@ -42,6 +42,10 @@ def _release(paths: list[str], incoming: str, upto: int) -> None:
             os.link(os.path.join(p, src), target)
 
 
+def _row_key(r):
+    return tuple((v is None, str(v)) for v in r)
+
+
 def _multiset(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
 
@@ -193,3 +197,50 @@ def test_raw_file_streams_equal_batch(spark, scratch_dir):
     run_until_caught_up(feeds.start_feed_file_stream(spark, feed_root, os.path.join(scratch_dir, "f")))
     got_rows = feeds.loaded_rows(spark, os.path.join(scratch_dir, "f"))
     assert _multiset(got_rows) == _multiset(feed_ops.load_case_feeds(tables.read_feed_lines(spark, tdir)))
+
+
+def _brute_messages(rows):
+    """Plain-Python statement of the message rules."""
+    import datetime as dt
+    import json
+    import re
+
+    def text(v):
+        return v if isinstance(v, str) else None
+
+    def count(v):
+        return v if isinstance(v, int) and not isinstance(v, bool) and -(2**63) <= v < 2**63 else None
+
+    def day(v):
+        if not isinstance(v, str) or not re.match(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", v):
+            return None
+        try:
+            return dt.date.fromisoformat(v)
+        except ValueError:
+            return None
+
+    out = []
+    for r in rows:
+        p = r["payload"]
+        if not p or p[0] not in "{[":
+            continue
+        try:
+            doc = json.loads(p)
+        except ValueError:
+            continue
+        for o in [doc] if isinstance(doc, dict) else [e for e in doc if isinstance(e, dict)] if isinstance(doc, list) else []:
+            out.append((r["received_at"], r["connection_id"], text(o.get("type")), text(o.get("country")),
+                        text(o.get("state_province")), text(o.get("data_source")), day(o.get("date")),
+                        count(o.get("confirmed_cases")), count(o.get("deaths")), count(o.get("new_cases")),
+                        count(o.get("recovered"))))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_parse_messages_matches_rules(spark, scale):
+    import brute
+
+    rows = brute.read_rows(os.path.join(tables_dir(scale), "feed_messages.parquet"))
+    expected = _brute_messages(rows)
+    got = [tuple(r) for r in messages.parse_messages(tables.read_feed_messages(spark, tables_dir(scale))).collect()]
+    assert sorted(got, key=_row_key) == sorted(expected, key=_row_key)
