@@ -48,3 +48,28 @@ def task_slots(spark: SparkSession) -> int:
         return max(1, spark.sparkContext.defaultParallelism)
     except Exception:
         return max(1, int(spark.conf.get("spark.default.parallelism", "8")))
+
+
+# Runtime SQL settings the plans are written for: adaptive execution with
+# skew-join splitting and partition coalescing, and a broadcast threshold
+# that adaptive execution checks against measured sizes.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    "spark.sql.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
+}
+
+
+def configure_for_scale(spark: SparkSession, shuffle_partitions: int | None = None) -> None:
+    """Opt-in: apply SCALE_SETTINGS to a session (and the shuffle partition
+    count, e.g. two to three per task slot).  Jobs never call this; the
+    session owner decides."""
+    for key, value in SCALE_SETTINGS.items():
+        spark.conf.set(key, value)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -186,3 +186,18 @@ def test_prepare_patients_is_idempotent(spark):
     r = once.first()
     assert (r["covid19_severity"], r["vaccination_status"], r["covid19_outcome"]) == (None, "partially", "deceased")
     assert once.collect() == patients.prepare_patients(once).collect()
+
+
+def test_configure_for_scale_sets_runtime_options(spark):
+    from epispark.session import SCALE_SETTINGS, configure_for_scale
+
+    before = {k: spark.conf.get(k, None) for k in SCALE_SETTINGS}
+    try:
+        configure_for_scale(spark)
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
