@@ -14,7 +14,7 @@ summaries fed from it give the true totals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epispark import schemas
@@ -324,19 +324,52 @@ def canonical_country_totals(cases: DataFrame) -> DataFrame:
     )
 
 
-def weekly_new_cases(cases: DataFrame) -> DataFrame:
-    """Per canonical series and week (starting Monday): days reported and
-    summed new cases and new deaths, after keeping one row per observation
-    (the latest inserted, then the greater id) so rows inserted twice count
-    once."""
+def canonical_observations(cases: DataFrame) -> DataFrame:
+    """One row per observation (canonical place, date, source): the latest
+    inserted, then the greater id, so rows inserted twice count once."""
     placed = with_canonical_places(cases).filter(F.col("date").isNotNull())
-    observations = (
+    return (
         placed.groupBy(*schemas.OBSERVATION_KEYS)
         .agg(F.max_by(F.struct("new_cases", "new_deaths"), F.struct("created_at", "id")).alias("v"))
         .select(*schemas.OBSERVATION_KEYS, "v.*")
     )
+
+
+def case_growth_rates(cases: DataFrame) -> DataFrame:
+    """Per canonical series and reported day: the day's new cases, 7-day
+    sums of new cases and deaths (the day and the six before it, by
+    calendar, so gaps are not bridged), and the growth factor against the
+    seven days before that (null when that sum is 0 or null).
+
+    The window runs over one series after observations are de-duplicated,
+    so a partition holds at most one row per calendar day: its size is
+    bounded by the span of the data, not by the number of rows stored."""
+    day = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
+    series = Window.partitionBy(*schemas.SERIES_KEYS).orderBy("_day")
+    this_week = series.rangeBetween(-6, 0)
+    last_week = series.rangeBetween(-13, -7)
+    obs = canonical_observations(cases).withColumn("_day", day)
+    cases_7d = F.sum("new_cases").over(this_week)
+    prior_7d = F.sum("new_cases").over(last_week)
+    return obs.select(
+        "data_source",
+        "country",
+        "state_province",
+        "date",
+        "new_cases",
+        cases_7d.alias("new_cases_7d"),
+        F.sum("new_deaths").over(this_week).alias("new_deaths_7d"),
+        F.when(prior_7d != 0, F.try_divide(cases_7d.cast("double"), prior_7d.cast("double"))).alias("growth_factor"),
+    )
+
+
+def weekly_new_cases(cases: DataFrame) -> DataFrame:
+    """Per canonical series and week (starting Monday): days reported and
+    summed new cases and new deaths, after keeping one row per observation
+    (the latest inserted, then the greater id) so rows inserted twice count
+    once."""
     return (
-        observations.withColumn("week_start", F.date_trunc("week", F.col("date")).cast("date"))
+        canonical_observations(cases).withColumn("week_start", F.date_trunc("week", F.col("date")).cast("date"))
         .groupBy("data_source", "country", "state_province", "week_start")
         .agg(
             F.count(F.lit(1)).alias("days"),

@@ -405,3 +405,32 @@ SELECT data_source, country, state_province, CAST(date_trunc('week', date) AS DA
        CAST(SUM(new_deaths) AS BIGINT) AS new_deaths
 FROM obs GROUP BY 1, 2, 3, 4
 """
+
+
+def case_growth_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.case_growth_rates(read_case_records(spark, tables_dir))
+
+
+CASE_GROWTH_RATES_SQL = f"""
+WITH {CANONICAL_PLACES_CTE},
+obs AS (
+  SELECT *, date - DATE '1970-01-01' AS d FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY date, country, state_province, data_source
+      ORDER BY created_at DESC NULLS LAST, id DESC) AS rn
+    FROM placed WHERE date IS NOT NULL)
+  WHERE rn = 1),
+w AS (
+  SELECT data_source, country, state_province, date, new_cases,
+         SUM(new_cases) OVER (PARTITION BY data_source, country, state_province ORDER BY d
+                              RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) AS c7,
+         SUM(new_deaths) OVER (PARTITION BY data_source, country, state_province ORDER BY d
+                               RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) AS d7,
+         SUM(new_cases) OVER (PARTITION BY data_source, country, state_province ORDER BY d
+                              RANGE BETWEEN 13 PRECEDING AND 7 PRECEDING) AS p7
+  FROM obs)
+SELECT data_source, country, state_province, date, new_cases,
+       CAST(c7 AS BIGINT) AS new_cases_7d, CAST(d7 AS BIGINT) AS new_deaths_7d,
+       CASE WHEN p7 <> 0 THEN CAST(c7 AS DOUBLE) / CAST(p7 AS DOUBLE) END AS growth_factor
+FROM w
+"""

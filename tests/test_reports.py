@@ -39,6 +39,7 @@ REPORTS = [
     (cases.recent_cases_tail, cases.RECENT_CASES_TAIL_SQL, "exact"),
     (cases.canonical_country_totals, cases.CANONICAL_COUNTRY_TOTALS_SQL, None),
     (cases.weekly_new_cases, cases.WEEKLY_NEW_CASES_SQL, None),
+    (cases.case_growth_rates, cases.CASE_GROWTH_RATES_SQL, None),
     (patients.patients_by_cancer_type, patients.PATIENTS_BY_CANCER_TYPE_SQL, None),
     (patients.patients_by_age, patients.PATIENTS_BY_AGE_SQL, None),
     (patients.patients_positive, patients.PATIENTS_POSITIVE_SQL, None),
