@@ -31,9 +31,10 @@ def is_country_code(c) -> F.Column:
     return (F.length(c) == 3) & c.rlike(COUNTRY_CODE_PATTERN)
 
 
-def body_schema(metrics: list[str] | None = None):
+def body_schema(metrics: list[str] | None = None, with_place: bool = False):
     """The map schema of a snapshot body, parsing only the raw fields of
-    the requested output metrics (all when None) plus the date."""
+    the requested output metrics (all when None) plus the date, and the
+    country's continent, location and population when `with_place`."""
     from pyspark.sql import types as T
 
     wanted = None if metrics is None else set(metrics)
@@ -41,7 +42,8 @@ def body_schema(metrics: list[str] | None = None):
         T.StructField(raw, T.StringType()) for raw, out, _ in schemas.METRIC_SPEC if wanted is None or out in wanted
     ]
     point = T.StructType(fields)
-    return T.MapType(T.StringType(), T.StructType([T.StructField("data", T.ArrayType(point))]))
+    place = [T.StructField(n, T.StringType()) for n in ("continent", "location", "population")] if with_place else []
+    return T.MapType(T.StringType(), T.StructType(place + [T.StructField("data", T.ArrayType(point))]))
 
 
 def spread_files(snapshots: DataFrame) -> DataFrame:
@@ -59,14 +61,14 @@ def spread_files(snapshots: DataFrame) -> DataFrame:
     return snapshots.repartition(slots)
 
 
-def explode_countries(snapshots: DataFrame, metrics: list[str] | None = None) -> DataFrame:
+def explode_countries(snapshots: DataFrame, metrics: list[str] | None = None, with_place: bool = False) -> DataFrame:
     """One row per top-level key of each body: file_name, source,
     snapshot_date, country, entry (null for a null value)."""
     return spread_files(snapshots).select(
         "file_name",
         "source",
         "snapshot_date",
-        F.explode(F.from_json("body", body_schema(metrics))).alias("country", "entry"),
+        F.explode(F.from_json("body", body_schema(metrics, with_place))).alias("country", "entry"),
     )
 
 
@@ -199,3 +201,34 @@ def load_counts(metrics: DataFrame) -> DataFrame:
             F.col("rows").cast("bigint").alias("rows"),
         )
     )
+
+
+def continent_daily_metrics(snapshots: DataFrame) -> DataFrame:
+    """Per continent and day: the number of countries reporting, and their
+    summed new cases and new deaths, from each country-day's newest
+    download (the continent is the one that download states; a country
+    without one forms the null group).  Only the date, the two metrics and
+    the continent are parsed."""
+    metrics = ["new_cases", "new_deaths"]
+    countries = explode_countries(snapshots, metrics, with_place=True).filter(is_country_code(F.col("country")))
+    points = countries.select(
+        "file_name",
+        "snapshot_date",
+        "country",
+        F.col("entry.continent").alias("continent"),
+        F.posexplode("entry.data").alias("pos", "p"),
+    ).filter(F.col("p").isNotNull())
+    versions = points.select(
+        iso_date(F.col("p.date")).alias("date"),
+        "country",
+        number_as(F.col("p.new_cases"), schemas.BIGINT).alias("new_cases"),
+        number_as(F.col("p.new_deaths"), schemas.BIGINT).alias("new_deaths"),
+        "continent",
+        *VERSION_COLUMNS,
+    )
+    daily = dedupe_snapshots(versions).filter(F.col("date").isNotNull())
+    return daily.groupBy("continent", "date").agg(
+        F.count(F.lit(1)).alias("countries"),
+        F.sum("new_cases").alias("new_cases"),
+        F.sum("new_deaths").alias("new_deaths"),
+    )

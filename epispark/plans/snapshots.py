@@ -88,6 +88,11 @@ def snapshot_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.load_counts(ops.daily_metrics(read_snapshot_files(spark, tables_dir), metrics=[]))
 
 
+def continent_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily new cases and deaths per continent from the landed snapshots."""
+    return ops.continent_daily_metrics(read_snapshot_files(spark, tables_dir))
+
+
 def land_snapshots(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Land every snapshot file into a store partitioned by source and
     download date and return the store's contents."""

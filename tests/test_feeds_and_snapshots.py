@@ -245,3 +245,35 @@ def test_snapshot_files_round_trip(spark, scratch_dir):
     got = snap_ops.daily_metrics(from_files).collect()
     expected = snap_ops.daily_metrics(from_table).collect()
     _close_rows([tuple(r) for r in got], [tuple(r) for r in expected])
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_continent_daily_metrics_matches_rules(spark, scale):
+    import json as js
+
+    files = brute.read_rows(_table(scale, "snapshot_files"))
+    spec = [(raw, out, kind) for raw, out, kind in METRIC_SPEC if out in ("new_cases", "new_deaths")]
+    points = brute.flatten_snapshots(files, spec)
+    continents = {}
+    for f in files:
+        try:
+            body = js.loads(f["body"])
+        except ValueError:
+            continue
+        for code, entry in (body.items() if isinstance(body, dict) else []):
+            if isinstance(entry, dict):
+                c = entry.get("continent")
+                continents[(f["snapshot_date"], f["file_name"], code)] = c if isinstance(c, str) else None
+    expected = collections.defaultdict(lambda: [0, None, None])
+    for p in brute.newest_versions(points):
+        if p["date"] is None:
+            continue
+        cont = continents.get((p["_version"][0], p["_version"][1], p["country"]))
+        e = expected[(cont, p["date"])]
+        e[0] += 1
+        for i, k in ((1, "new_cases"), (2, "new_deaths")):
+            if p[k] is not None:
+                e[i] = (e[i] or 0) + p[k]
+    got = {(r["continent"], r["date"]): [r["countries"], r["new_cases"], r["new_deaths"]]
+           for r in snapshots.continent_daily_metrics(spark, tables_dir(scale)).collect()}
+    assert got == dict(expected)
