@@ -178,15 +178,15 @@ def compare_mortality(
 
 
 def append_analyses(spark: SparkSession, analyses: DataFrame, store_path: str, now) -> int:
-    """Append computed analyses to the analysis store at `store_path` with
-    new ids and stamps.  Ids continue after the store's greatest id; each
-    partition numbers its rows apart, so no task sees all rows."""
+    """Add computed analyses to the analysis store at `store_path` with new
+    ids and stamps.  Each run writes its own folder named by `now`, so a
+    rerun replaces its own rows; ids continue after the store's greatest
+    id and each partition numbers its rows apart, so no task sees all."""
     from epispark.schemas import ANALYSIS_COLUMNS, MORTALITY_ANALYSIS_SCHEMA
 
-    existing = sinks.read_existing(spark, store_path, MORTALITY_ANALYSIS_SCHEMA)
-    base = F.lit(0) if existing is None else existing.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    base = sinks.max_id(spark, store_path, MORTALITY_ANALYSIS_SCHEMA)
     stamped = analyses.select(
-        (base + F.lit(1) + F.monotonically_increasing_id()).alias("id"),
+        (F.lit(base + 1) + F.monotonically_increasing_id()).alias("id"),
         *analyses.columns,
         F.lit(None).cast("string").alias("region"),
         F.lit(None).cast("string").alias("age_group"),
@@ -196,7 +196,7 @@ def append_analyses(spark: SparkSession, analyses: DataFrame, store_path: str, n
         F.lit(now).cast("timestamp_ntz").alias("created_at"),
         F.lit(now).cast("timestamp_ntz").alias("updated_at"),
     )
-    return sinks.append_path(stamped.select(ANALYSIS_COLUMNS), store_path)
+    return sinks.write_load(stamped.select(ANALYSIS_COLUMNS), store_path, now)
 
 
 def compare_mortality_job(
@@ -220,8 +220,8 @@ def compare_mortality_job(
     stamp = now or dt.datetime.now().replace(microsecond=0)
     result = compare_mortality(spark, tables_dir, start, end, source, alpha)
     append_analyses(spark, result, path, stamp)
-    written = spark.read.schema(MORTALITY_ANALYSIS_SCHEMA).parquet(path)
-    return written.filter(F.col("created_at") == F.lit(stamp).cast("timestamp_ntz")).select(result.columns)
+    written = spark.read.schema(MORTALITY_ANALYSIS_SCHEMA).parquet(sinks.load_folder(path, stamp))
+    return written.select(result.columns)
 
 
 def _compare_mortality_sql() -> str:

@@ -31,25 +31,26 @@ def reject_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_feed_load(
     spark: SparkSession, lines: DataFrame, store_path: str, rejects_path: str, now: dt.datetime
 ) -> tuple[int, int]:
-    """Append valid feed rows to the case store at `store_path` with new ids
+    """Load valid feed rows into the case store at `store_path` with new ids
     and insert stamps, and quarantine invalid lines with their reason at
-    `rejects_path`.  The parse is checkpointed once and reused by both
+    `rejects_path`.  Each load writes its own folder, named by `now`, so a
+    rerun of a failed or repeated load replaces its own rows instead of
+    adding them twice.  The parse is checkpointed once and reused by both
     writes.  The store is not de-duplicated here; `upsert_case_records`
     merges instead."""
     shared_dir(spark)
     parsed = ops.parse_lines(lines).checkpoint(eager=True)
-    existing = sinks.read_existing(spark, store_path, schemas.CASE_RECORDS_SCHEMA)
-    base = F.lit(0) if existing is None else existing.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    base = sinks.max_id(spark, store_path, schemas.CASE_RECORDS_SCHEMA)
     now_lit = F.lit(now).cast("timestamp_ntz")
     rows = parsed.filter(F.col("reason").isNull()).select(
-        (base + F.lit(1) + F.monotonically_increasing_id()).alias("id"),
+        (F.lit(base + 1) + F.monotonically_increasing_id()).alias("id"),
         *[F.col(c) for c in schemas.FEED_CASE_COLUMNS],
         now_lit.alias("created_at"),
         now_lit.alias("updated_at"),
     ).select(schemas.CASE_COLUMNS)
     rejects = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    appended = sinks.append_path(rows, store_path)
-    rejected = sinks.append_path(rejects, rejects_path)
+    appended = sinks.write_load(rows, store_path, now)
+    rejected = sinks.write_load(rejects, rejects_path, now)
     return appended, rejected
 
 
@@ -58,12 +59,12 @@ def load_case_feeds_job(
 ) -> DataFrame:
     """Run the feed load into a case store and a quarantine under
     `warehouse_dir` (a fresh folder by default) and return the case rows
-    appended, without the store-managed id and stamps."""
+    of this load, without the store-managed id and stamps."""
     root = warehouse_dir or new_run_dir(spark, "feed_load")
     stamp = now or dt.datetime.now().replace(microsecond=0)
     run_feed_load(spark, read_feed_lines(spark, tables_dir), f"{root}/case_store", f"{root}/feed_rejects", stamp)
-    store = spark.read.schema(schemas.CASE_RECORDS_SCHEMA).parquet(f"{root}/case_store")
-    return store.filter(F.col("created_at") == F.lit(stamp).cast("timestamp_ntz")).select(schemas.FEED_CASE_COLUMNS)
+    loaded = spark.read.schema(schemas.CASE_RECORDS_SCHEMA).parquet(sinks.load_folder(f"{root}/case_store", stamp))
+    return loaded.select(schemas.FEED_CASE_COLUMNS)
 
 
 def upsert_case_records(

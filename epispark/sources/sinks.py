@@ -71,11 +71,37 @@ def append_path(df: DataFrame, path: str) -> int:
     return write_observed(df, path, mode="append")
 
 
+def load_folder(store_path: str, load_time) -> str:
+    """The folder of one load inside an append-only store, named by the
+    load's time, so a rerun of the same load replaces its own files."""
+    return f"{store_path.rstrip('/')}/load-{load_time.strftime('%Y%m%dT%H%M%S')}"
+
+
+def write_load(df: DataFrame, store_path: str, load_time) -> int:
+    """Write one load's rows into its own folder of the store (replacing an
+    earlier attempt at the same load); returns the rows written."""
+    return write_observed(df, load_folder(store_path, load_time), mode="overwrite")
+
+
+def max_id(spark: SparkSession, store_path: str, schema) -> int:
+    """The greatest id stored under `store_path`, 0 for an empty store (one
+    number, read before the new load is written)."""
+    existing = read_existing(spark, store_path, schema)
+    if existing is None:
+        return 0
+    return int(existing.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
+
+
+def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All rows of an append-only store: every load folder under `path`."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
 def read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    """The Parquet data under `path`, or None when nothing was written there
-    yet."""
+    """The rows of the store at `path`, or None when nothing was written
+    there yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return read_store(spark, path, schema)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None

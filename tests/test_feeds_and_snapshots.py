@@ -160,7 +160,9 @@ def test_feed_load_job_appends_with_ids_and_quarantine(spark, scratch_dir):
     expected_rows = feed_ops.load_case_feeds(lines).count()
     expected_rejects = feed_ops.reject_feed_lines(lines).count()
     assert first == second == (expected_rows, expected_rejects)
-    written = spark.read.parquet(store)
+    from epispark.sources.sinks import read_store
+
+    written = read_store(spark, store, schemas.CASE_RECORDS_SCHEMA)
     ids = [r["id"] for r in written.select("id").collect()]
     assert len(ids) == len(set(ids)) == 2 * expected_rows
     later = written.filter(F.col("created_at") == F.lit(dt.datetime(2023, 3, 11)).cast("timestamp_ntz"))
@@ -277,3 +279,18 @@ def test_continent_daily_metrics_matches_rules(spark, scale):
     got = {(r["continent"], r["date"]): [r["countries"], r["new_cases"], r["new_deaths"]]
            for r in snapshots.continent_daily_metrics(spark, tables_dir(scale)).collect()}
     assert got == dict(expected)
+
+
+def test_rerun_of_a_load_replaces_its_own_rows(spark, scratch_dir):
+    from epispark.sources.tables import read_feed_lines
+
+    lines = read_feed_lines(spark, tables_dir("sf0.001"))
+    store, rejects = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "rejects")
+    t = dt.datetime(2023, 3, 10)
+    first = feeds.run_feed_load(spark, lines, store, rejects, t)
+    again = feeds.run_feed_load(spark, lines, store, rejects, t)
+    assert first == again
+    from epispark.sources.sinks import read_store
+
+    assert read_store(spark, store, schemas.CASE_RECORDS_SCHEMA).count() == first[0]
+    assert read_store(spark, rejects, "file_name string, line_no bigint, line string, reason string").count() == first[1]

@@ -164,7 +164,9 @@ def test_compare_mortality_job_appends_what_it_computes(spark, scratch_dir):
     job = analyses.compare_mortality_job(spark, tdir, store_path=store)
     lazy = analyses.compare_mortality(spark, tdir)
     assert sorted(map(tuple, job.collect()), key=_row_key) == sorted(map(tuple, lazy.collect()), key=_row_key)
-    stored = spark.read.parquet(store)
+    from epispark.schemas import MORTALITY_ANALYSIS_SCHEMA
+
+    stored = sinks.read_store(spark, store, MORTALITY_ANALYSIS_SCHEMA)
     assert stored.count() == lazy.count()
     assert stored.select("id").distinct().count() == stored.count()
 
