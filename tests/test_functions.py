@@ -55,3 +55,42 @@ def test_number_as_truncates_and_rejects_text(spark):
     df = spark.createDataFrame([("130.0",), ("9.9",), ("-5.9",), ("1e3",), ("x",), (None,), ("1e30",)], "s string")
     got = [tuple(r) for r in df.select(number_as("s", T.LongType()), number_as("s", T.DoubleType())).collect()]
     assert got == [(130, 130.0), (9, 9.9), (-5, -5.9), (1000, 1000.0), (None, None), (None, None), (None, 1e30)]
+
+
+def test_csv_fields_round_trip(spark):
+    """Made-up field values with commas, quotes and spaces, written by the
+    csv module, split back into the same fields."""
+    import csv
+    import io
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from epispark.operators.feeds import _split_fields
+
+    alphabet = st.sampled_from(list('ab ,"1-/.'))
+    field = st.text(alphabet, min_size=0, max_size=6)
+    samples = []
+
+    @settings(max_examples=60, database=None, derandomize=True)
+    @given(st.lists(field, min_size=1, max_size=6))
+    def collect(fields):
+        samples.append(fields)
+
+    collect()
+    lines = []
+    for fields in samples:
+        buf = io.StringIO()
+        csv.writer(buf, quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(fields)
+        lines.append((buf.getvalue(),))
+    df = spark.createDataFrame(lines, "line string")
+    got = [r[0] for r in df.select(_split_fields(F.col("line"))).collect()]
+
+    def expected(f):
+        # Fields with a comma or quote are written quoted: their inner
+        # spaces belong to the value; other fields lose surrounding spaces.
+        t = f if ("," in f or '"' in f) else f.strip()
+        return t if t else None
+
+    for fields, parsed in zip(samples, got):
+        assert parsed == [expected(f) for f in fields], (fields, parsed)
