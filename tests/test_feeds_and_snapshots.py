@@ -74,8 +74,9 @@ def test_points_all_versions_law(spark, scale):
     """Resolving all versions by newest download gives the ETL's rows."""
     files = brute.read_rows(_table(scale, "snapshot_files"))
     points = brute.flatten_snapshots(files, METRIC_SPEC)
-    got = snapshots.snapshot_points_all_versions(spark, tables_dir(scale))
-    assert got.count() == len(points)
+    got = [tuple(r) for r in snapshots.snapshot_points_all_versions(spark, tables_dir(scale)).collect()]
+    expected = [_as_tuple(p, METRIC_COLS) + (p["_version"][0],) for p in points]
+    _close_rows(got, expected)
 
 
 def test_country_summary_and_load_counts(spark):

@@ -244,3 +244,17 @@ def test_parse_messages_matches_rules(spark, scale):
     expected = _brute_messages(rows)
     got = [tuple(r) for r in messages.parse_messages(tables.read_feed_messages(spark, tables_dir(scale))).collect()]
     assert sorted(got, key=_row_key) == sorted(expected, key=_row_key)
+
+
+@pytest.mark.parametrize("name", ["stream_case_feeds", "stream_feed_messages", "stream_patient_latest",
+                                  "stream_live_stats", "stream_snapshots"])
+def test_registered_streams_resume_without_repeating(spark, scratch_dir, name):
+    """Running a stream job again on the same folder reads no file twice:
+    the result is unchanged."""
+    from epispark.plans import streams
+
+    fn = getattr(streams, name)
+    root = os.path.join(scratch_dir, name)
+    first = _multiset(fn(spark, tables_dir(SCALE), root=root))
+    again = _multiset(fn(spark, tables_dir(SCALE), root=root))
+    assert first == again and len(first) > 0
