@@ -97,8 +97,8 @@ def test_country_summary_and_load_counts(spark):
     assert {c: n for (c, t), n in counts.items() if not t} == {c: len(rs) for c, rs in per.items()}
 
 
-def test_upsert_matches_rules(spark, scratch_dir):
-    scale = "sf0.001"
+@pytest.mark.parametrize("scale", SCALES)
+def test_upsert_matches_rules(spark, scratch_dir, scale):
     now = dt.datetime(2023, 3, 10)
     store = brute.read_rows(_table(scale, "case_records"))
     rows, _ = brute.parse_feed_lines(brute.read_rows(_table(scale, "feed_lines")))
