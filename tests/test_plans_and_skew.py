@@ -136,3 +136,21 @@ def test_split_by_violations(spark):
     clean, bad = case_ops.split_by_violations(case_ops.check_case_constraints(store))
     assert sorted(r["id"] for r in clean.collect()) == [4, 5, 6, 7, 8]
     assert sorted(r["id"] for r in bad.collect()) == [1, 2, 3]
+
+
+def _merge_plan(spark, tables):
+    from epispark.operators.feeds import feed_rows_with_version
+    from epispark.sources.tables import read_case_records, read_feed_lines
+
+    return upsert_case_records(
+        read_case_records(spark, tables), feed_rows_with_version(read_feed_lines(spark, tables)), dt.datetime(2023, 3, 10)
+    )
+
+
+@pytest.mark.parametrize(
+    "report", [cases.check_case_constraints, patients.check_patient_constraints, patients.outcomes_by_age_group, _merge_plan]
+)
+def test_no_unbounded_windows(spark, report):
+    plan = _plan(report(spark, tables_dir("sf0.001")))
+    assert "Window" not in plan
+    assert "partial_" in plan
