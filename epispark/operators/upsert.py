@@ -112,3 +112,41 @@ def merge_resolved(store: DataFrame, incoming: DataFrame, now: dt.datetime) -> D
         ]
     )
     return updated.unionByName(inserted)
+
+
+def feed_vs_store_drift(store: DataFrame, versioned_incoming: DataFrame) -> DataFrame:
+    """Observations that a merge would revise: per observation key present
+    in both the store (its latest inserted row, then the greater id) and
+    the parsed feeds (the row the merge would take), the stored and incoming
+    confirmed cases and deaths and the sorted names of the count columns the
+    feed carries whose values differ.  Both sides hold one row per key
+    before they are joined, so no key is hot in the join."""
+    incoming = resolve_incoming(versioned_incoming)
+    latest = (
+        store.groupBy(*schemas.OBSERVATION_KEYS)
+        .agg(F.max_by(F.struct(*schemas.CASE_COUNT_COLUMNS), F.struct("created_at", "id")).alias("s"))
+    )
+    cond = None
+    for k in schemas.OBSERVATION_KEYS:
+        c = latest[k].eqNullSafe(incoming[k])
+        cond = c if cond is None else cond & c
+    joined = latest.join(incoming, cond, "inner")
+    diffs = []
+    for c in schemas.CASE_COUNT_COLUMNS:
+        feeds_carrying = [lay.prefix for lay in LAYOUTS if c in lay.count_targets]
+        if not feeds_carrying:
+            continue
+        differs = incoming["feed"].isin(feeds_carrying) & ~F.col(f"s.{c}").eqNullSafe(incoming[c])
+        diffs.append(F.when(differs, F.lit(c)))
+    changed = F.array_sort(F.array_compact(F.array(*diffs)))
+    return (
+        joined.select(
+            *[latest[k] for k in schemas.OBSERVATION_KEYS],
+            F.col("s.confirmed_cases").alias("stored_confirmed_cases"),
+            incoming["confirmed_cases"].alias("feed_confirmed_cases"),
+            F.col("s.deaths").alias("stored_deaths"),
+            incoming["deaths"].alias("feed_deaths"),
+            changed.alias("changed_columns"),
+        )
+        .filter(F.size("changed_columns") > 0)
+    )

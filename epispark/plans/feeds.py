@@ -84,3 +84,10 @@ def upsert_case_records(
     merged = merge_resolved(read_case_records(spark, tables_dir), incoming, now)
     sinks.replace_table(spark, merged.sortWithinPartitions("country", "date"), table, root)
     return spark.table(table)
+
+
+def feed_vs_store_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What merging the parsed feeds would revise in the case store."""
+    from epispark.operators.upsert import feed_vs_store_drift as drift
+
+    return drift(read_case_records(spark, tables_dir), ops.feed_rows_with_version(read_feed_lines(spark, tables_dir)))

@@ -295,3 +295,32 @@ def test_rerun_of_a_load_replaces_its_own_rows(spark, scratch_dir):
 
     assert read_store(spark, store, schemas.CASE_RECORDS_SCHEMA).count() == first[0]
     assert read_store(spark, rejects, "file_name string, line_no bigint, line string, reason string").count() == first[1]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_feed_vs_store_drift_matches_rules(spark, scale):
+    store = brute.read_rows(_table(scale, "case_records"))
+    rows, _ = brute.parse_feed_lines(brute.read_rows(_table(scale, "feed_lines")))
+    keys = ["date", "country", "state_province", "data_source"]
+    incoming = {}
+    for row, fdate, line_no, feed in rows:
+        k = tuple(row[c] for c in keys)
+        if k not in incoming or (fdate, line_no) > incoming[k][0]:
+            incoming[k] = ((fdate, line_no), row, feed)
+    latest = {}
+    for s in store:
+        k = tuple(s[c] for c in keys)
+        order = (s["created_at"] is not None, s["created_at"], s["id"])
+        if k not in latest or order > latest[k][0]:
+            latest[k] = (order, s)
+    carried = {f: [t for t in brute.FEEDS[f][1] if t in brute.COUNTS] for f in brute.FEEDS}
+    expected = set()
+    for k, (_, row, feed) in incoming.items():
+        if k not in latest:
+            continue
+        s = latest[k][1]
+        changed = tuple(sorted(c for c in carried[feed] if s[c] != row[c]))
+        if changed:
+            expected.add(k + (s["confirmed_cases"], row["confirmed_cases"], s["deaths"], row["deaths"], changed))
+    got = {tuple(r)[:8] + (tuple(r[8]),) for r in feeds.feed_vs_store_drift(spark, tables_dir(scale)).collect()}
+    assert got == expected
