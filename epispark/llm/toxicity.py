@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 TOXIC_ROWS, UNLABELLED_ROWS = 4_000, 12_000
 #: Features that a model keeps at most, and how much likelier each must be in toxic text.
 FEATURES, LIFT = 4_000, 3.0
+#: Standard errors by which a feature's share in toxic text must exceed that in other text.
+ERRORS = 4
 STEMS = range(4, 10)
 BUCKETS = 1 << 22
 #: Words whose weight a worker remembers; when it is full it starts afresh.
@@ -77,7 +79,7 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def non_negative_pu(
-    toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4
+    toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 300, rate: float = 0.05, decay: float = 1e-3
 ) -> ToxicityModel:
     """Fit the model on feature lists of toxic and of unlabelled texts."""
     base = float(np.log(prior / (1 - prior)))
@@ -88,7 +90,8 @@ def non_negative_pu(
         for rows in (toxic, unlabelled)
     ]
     lift = shares[0] / np.maximum(shares[1], 0.5 / len(unlabelled))
-    chosen = np.flatnonzero((lift >= LIFT) & (shares[0] * len(toxic) >= 2))
+    error = np.sqrt(np.maximum(shares[1], 1 / len(unlabelled)) * (1 / len(toxic) + 1 / len(unlabelled)))
+    chosen = np.flatnonzero((lift >= LIFT) & (shares[0] - shares[1] >= ERRORS * error) & (shares[0] * len(toxic) >= 3))
     chosen = chosen[np.argsort(-shares[0][chosen] * np.log(lift[chosen]), kind="stable")][:FEATURES]
     place = np.full(BUCKETS, -1, np.int64)
     place[chosen] = np.arange(len(chosen))
@@ -130,7 +133,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None)
     """Learn from `labels` (doc_id, toxic) and the texts of `docs`.
 
     Toxic examples are up to TOXIC_ROWS documents labelled 1, unlabelled text up
-    to UNLABELLED_ROWS of the others, both chosen by a hash of doc_id.  `prior`
+    to UNLABELLED_ROWS of all documents, whatever their label, as the risk expects;
+    both are chosen by a hash of doc_id.  `prior`
     is the share of toxic documents; by default it is taken from the labels.
     Without toxic examples every text scores the prior.
     """
@@ -141,10 +145,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None)
         prior = 0.01 if share is None else share
     prior = min(max(float(prior), 0.001), 0.9)
     mixed = F.xxhash64("doc_id")
-    others = docs.select("doc_id").where("doc_id is not null").join(toxic, "doc_id", "left_anti")
+    every = docs.select("doc_id").where("doc_id is not null")
     chosen = (
         toxic.orderBy(mixed, "doc_id").limit(TOXIC_ROWS).withColumn("toxic", F.lit(1))
-        .union(others.orderBy(mixed, "doc_id").limit(UNLABELLED_ROWS).withColumn("toxic", F.lit(0)))
+        .union(every.orderBy(mixed, "doc_id").limit(UNLABELLED_ROWS).withColumn("toxic", F.lit(0)))
     )
     rows = (
         docs.select("doc_id", F.col("text").cast("string"))
