@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: Entries of a worker's cache of encoded pieces; when it is full it starts afresh.
 CACHE_PIECES = 600_000
@@ -37,6 +38,16 @@ SHORT, ROWS = 24, 20_000
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
 
 
+#: Shows whether a vocabulary splits printable ASCII as ASCII_WORDS does.
+ASCII_SAMPLE = "Don't I'LL we'd x'y 'tis 42nd 3.14 a_b c-d (e)!! #$% <f> \\g/ ~h` i@j.k; l'm, [n]|{o}?=\"p\"+*&^q:"
+
+
+def splits_as_expected(library: Tokenizer) -> bool:
+    """Whether ASCII_WORDS stands for the vocabulary's own splitting."""
+    words = library.pre_tokenizer.pre_tokenize_str(library.normalizer.normalize_str(ASCII_SAMPLE))
+    return [word for word, _ in words] == ASCII_WORDS.findall(ASCII_SAMPLE.lower())
+
+
 class ForcedBoundaryBpe:
     """Encoder and decoder for one vocabulary.  Encoding equals the
     `tokenizers` library's encode(text, add_special_tokens=False), decoding its
@@ -44,8 +55,6 @@ class ForcedBoundaryBpe:
     tokens joined by spaces."""
 
     def __init__(self, vocabulary_json: str):
-        from tokenizers import Tokenizer
-
         parsed = json.loads(vocabulary_json)
         model = parsed["model"]
         if parsed.get("decoder") is not None or model.get("end_of_word_suffix") is None:
@@ -55,6 +64,7 @@ class ForcedBoundaryBpe:
         merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(merges)}
         library = Tokenizer.from_str(vocabulary_json)
+        self._plain = splits_as_expected(library)
         self._normalize, self._split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self._special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
@@ -82,7 +92,7 @@ class ForcedBoundaryBpe:
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])] if cuts else [word]
 
     def _words(self, piece: str) -> list[str]:
-        if piece.isascii() and piece.isprintable():
+        if self._plain and piece.isascii() and piece.isprintable():
             return ASCII_WORDS.findall(piece.lower())
         return [word for word, _ in self._split(self._normalize(piece))]
 

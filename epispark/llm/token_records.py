@@ -28,8 +28,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from epispark.llm.bpe import read_vocabulary
+from epispark.llm.bpe import ASCII_WORDS, read_vocabulary, splits_as_expected
 
 #: Entries of a worker's cache of encoded pieces; when it is full it starts afresh.
 CACHE_PIECES = 900_000
@@ -86,24 +87,39 @@ class PieceEncoder:
     once."""
 
     def __init__(self, vocabulary_json: str):
-        from tokenizers import Tokenizer
-
         self.library = Tokenizer.from_str(vocabulary_json)
         self.library.no_padding()
         self.library.no_truncation()
         self.wide = self.library.get_vocab_size() > 0xFFFF
+        self._special = [token.content for token in self.library.get_added_tokens_decoder().values()]
+        self._plain = splits_as_expected(self.library)
         self._pieces: dict[str, bytes] = {}
 
+    def _is_plain(self, piece: str) -> bool:
+        return self._plain and piece.isascii() and piece.isprintable() and not any(s in piece for s in self._special)
+
+    def _encode_missing(self, pieces: list[str]) -> Iterator[tuple[str, list[int]]]:
+        """Ids of each piece.  Plain ASCII needs only the library's merging;
+        anything else goes through all of its steps."""
+        tokenize, rest = self.library.model.tokenize, []
+        for piece in pieces:
+            if self._is_plain(piece):
+                yield piece, [token.id for word in ASCII_WORDS.findall(piece.lower()) for token in tokenize(word)]
+            else:
+                rest.append(piece)
+        for start in range(0, len(rest), 10_000):
+            block = rest[start : start + 10_000]
+            for piece, encoded in zip(block, self.library.encode_batch_fast(block, add_special_tokens=False)):
+                yield piece, encoded.ids
+
     def encode_batch(self, texts: list[str]) -> Iterator[np.ndarray]:
         if len(self._pieces) >= CACHE_PIECES:
             self._pieces = {}
         known = self._pieces
         split = [text.replace("\n", " ").split(" ") for text in texts]
         missing = [piece for piece in set().union(*split) if piece not in known]
-        for start in range(0, len(missing), 10_000):
-            block = missing[start : start + 10_000]
-            for piece, encoded in zip(block, self.library.encode_batch_fast(block, add_special_tokens=False)):
-                known[piece] = np.array(encoded.ids, "<u4").tobytes()
+        for piece, ids in self._encode_missing(missing):
+            known[piece] = struct.pack(f"<{len(ids)}I", *ids)
         for pieces in split:
             yield np.frombuffer(b"".join([known[piece] for piece in pieces]), "<u4")
 
