@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 INTEGER_PATTERN = r"^-?[0-9]+$"
+JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def iso_date(text: Column | str) -> Column:
@@ -24,12 +25,13 @@ def number_as(text: Column | str, dtype) -> Column:
     """Cast text holding a JSON number to `dtype`; integers truncate toward
     zero (130.0 -> 130, 9.9 -> 9) and non-numbers become null."""
     c = F.col(text) if isinstance(text, str) else text
-    as_double = c.try_cast("double")
     if dtype.typeName() == "string":
         return c
+    number = F.when(c.rlike(JSON_NUMBER_PATTERN), c)
     if dtype.typeName() == "double":
-        return as_double
-    return as_double.try_cast(dtype)
+        return number.try_cast("double")
+    # Through a decimal: a double would lose the last digits of large counts.
+    return number.try_cast("decimal(38,18)").try_cast(dtype)
 
 
 def round_half_up(x: Column, digits: int = 2) -> Column:
@@ -39,6 +41,15 @@ def round_half_up(x: Column, digits: int = 2) -> Column:
     return F.floor(x * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
 
 
+def rounded_percent(part: Column, whole: Column, digits: int = 2) -> Column:
+    """part / whole * 100 of two counts, rounded half up in whole numbers, so
+    that exact ties round up; null when whole is 0 or null."""
+    scale = 10**digits
+    n, of = part.cast("decimal(28,0)"), F.when(whole != 0, whole.cast("decimal(28,0)"))
+    halves = F.call_function("div", n * F.lit(200 * scale) + of, of * F.lit(2))
+    return halves.cast("double") / F.lit(float(scale))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """part / whole * 100 as a double, null when whole is 0 or null."""
     return F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epispark.functions.columns import count_where, equals_or_all, percent, round_half_up, sum_or_zero
+from epispark.functions.columns import count_where, equals_or_all, rounded_percent, sum_or_zero
 from epispark.operators import cases as case_ops
 from epispark.operators.patients import deceased, infected
 
@@ -40,7 +40,7 @@ def case_kpis(cases: DataFrame, country: str = "All") -> DataFrame:
 def _mortality_rate_column() -> F.Column:
     """sum(deaths) / sum(confirmed_cases) * 100 rounded half up to 2
     decimals; 0 for no rows, null when the case sum is 0 or null."""
-    rate = round_half_up(percent(F.sum("deaths"), F.sum("confirmed_cases")), 2)
+    rate = rounded_percent(F.sum("deaths"), F.sum("confirmed_cases"))
     return F.when(F.count(F.lit(1)) == 0, F.lit(0.0)).otherwise(rate)
 
 
@@ -90,7 +90,7 @@ def cohort_kpis(patients: DataFrame, cancer_type: str = "All") -> DataFrame:
         .withColumn(
             "mortality_rate",
             F.when(F.col("infected") == 0, F.lit(0.0)).otherwise(
-                round_half_up(percent(F.col("deaths"), F.col("infected")), 2)
+                rounded_percent(F.col("deaths"), F.col("infected"))
             ),
         )
     )
@@ -114,7 +114,7 @@ def infection_split(patients: DataFrame, cancer_type: str = "All") -> DataFrame:
     return stacked.select(
         "s.status",
         F.col("s.patients").cast("bigint").alias("patients"),
-        F.coalesce(round_half_up(percent(F.col("s.patients"), F.col("total")), 0), F.lit(0.0))
+        F.coalesce(rounded_percent(F.col("s.patients"), F.col("total"), 0), F.lit(0.0))
         .cast("bigint")
         .alias("percent"),
     )

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from epispark import schemas
 from epispark.functions.columns import INTEGER_PATTERN, iso_date
 
-# Split on commas outside double quotes: a comma followed by an even number
-# of quote characters up to the end of the line.
-CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between fields while a line is split; a line that holds
+# this control character itself gets too many fields and is set aside.
+FIELD_MARK = "\x1f"
 
 
 @dataclass(frozen=True)
@@ -78,8 +78,19 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def _split_fields(text: Column) -> Column:
-    """The line's fields, each trimmed and unquoted once."""
-    return F.transform(F.split(text, CSV_SPLIT, -1), _unquote)
+    """The line's fields, each trimmed and unquoted once.  The line is cut at
+    its double quotes; commas separate fields in every other part, counted
+    from the end.  The cost grows with the length of the line."""
+
+    def marked(parts: Column) -> Column:
+        def mark(part: Column, i: Column) -> Column:
+            outside = F.pmod(F.size(parts) - i, F.lit(2)) == 1
+            return F.when(outside, F.replace(part, F.lit(","), F.lit(FIELD_MARK))).otherwise(part)
+
+        return F.transform(parts, mark)
+
+    joined = F.array_join(F.transform(F.array(F.split(text, '"', -1)), marked)[0], '"')
+    return F.transform(F.split(joined, FIELD_MARK, -1), _unquote)
 
 
 def _unquote(field: Column) -> Column:

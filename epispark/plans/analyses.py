@@ -177,9 +177,9 @@ def compare_mortality(
     return ops.compare_mortality(conformed, read_case_records(spark, tables_dir), start, end, source, alpha)
 
 
-def append_analyses(spark: SparkSession, analyses: DataFrame, store_path: str, now) -> int:
+def append_analyses(spark: SparkSession, analyses: DataFrame, store_path: str, now, load_id: str | None = None) -> int:
     """Add computed analyses to the analysis store at `store_path` with new
-    ids and stamps.  Each run writes its own folder named by `now`, so a
+    ids and stamps.  Each run writes its own folder named by `load_id`, so a
     rerun replaces its own rows; ids continue after the store's greatest
     id and each partition numbers its rows apart, so no task sees all."""
     from epispark.schemas import ANALYSIS_COLUMNS, MORTALITY_ANALYSIS_SCHEMA
@@ -196,7 +196,7 @@ def append_analyses(spark: SparkSession, analyses: DataFrame, store_path: str, n
         F.lit(now).cast("timestamp_ntz").alias("created_at"),
         F.lit(now).cast("timestamp_ntz").alias("updated_at"),
     )
-    return sinks.write_load(stamped.select(ANALYSIS_COLUMNS), store_path, now)
+    return sinks.write_load(stamped.select(ANALYSIS_COLUMNS), store_path, load_id or sinks.load_id_of(now))
 
 
 def compare_mortality_job(
@@ -213,14 +213,16 @@ def compare_mortality_job(
     `store_path` (a fresh folder by default) and return the rows appended
     in this run, in the comparison's columns."""
     import datetime as dt
+    import uuid
 
     from epispark.schemas import MORTALITY_ANALYSIS_SCHEMA
 
     path = store_path or f"{new_run_dir(spark, 'warehouse')}/computed_analyses"
     stamp = now or dt.datetime.now().replace(microsecond=0)
     result = compare_mortality(spark, tables_dir, start, end, source, alpha)
-    append_analyses(spark, result, path, stamp)
-    written = spark.read.schema(MORTALITY_ANALYSIS_SCHEMA).parquet(sinks.load_folder(path, stamp))
+    load_id = uuid.uuid4().hex
+    append_analyses(spark, result, path, stamp, load_id)
+    written = spark.read.schema(MORTALITY_ANALYSIS_SCHEMA).parquet(sinks.load_folder(path, load_id))
     return written.select(result.columns)
 
 

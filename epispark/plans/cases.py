@@ -189,8 +189,8 @@ CURRENT_TOTALS_SQL = f"WITH {CURRENT_TOTALS_CTE} SELECT * FROM current"
 
 
 def true_global_summary(spark: SparkSession, tables_dir: str, source: str = SOURCE) -> DataFrame:
-    current = ops.current_totals(read_case_records(spark, tables_dir))
-    return ops.global_summary(ops.cases_by_source(current, source))
+    own = ops.cases_by_source(read_case_records(spark, tables_dir), source)
+    return ops.global_summary(ops.current_totals(own))
 
 
 TRUE_GLOBAL_SUMMARY_SQL = f"""
@@ -205,8 +205,8 @@ FROM current WHERE data_source = 'WHO'
 
 
 def true_top_countries(spark: SparkSession, tables_dir: str, source: str = SOURCE, limit: int = 10) -> DataFrame:
-    current = ops.current_totals(read_case_records(spark, tables_dir))
-    return ops.top_countries(ops.cases_by_source(current, source), limit)
+    own = ops.cases_by_source(read_case_records(spark, tables_dir), source)
+    return ops.top_countries(ops.current_totals(own), limit)
 
 
 TRUE_TOP_COUNTRIES_SQL = f"""

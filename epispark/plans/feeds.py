@@ -4,6 +4,7 @@ merge parsed rows into the case store."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +30,21 @@ def reject_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_feed_load(
-    spark: SparkSession, lines: DataFrame, store_path: str, rejects_path: str, now: dt.datetime
+    spark: SparkSession,
+    lines: DataFrame,
+    store_path: str,
+    rejects_path: str,
+    now: dt.datetime,
+    load_id: str | None = None,
 ) -> tuple[int, int]:
     """Load valid feed rows into the case store at `store_path` with new ids
     and insert stamps, and quarantine invalid lines with their reason at
-    `rejects_path`.  Each load writes its own folder, named by `now`, so a
-    rerun of a failed or repeated load replaces its own rows instead of
-    adding them twice.  The parse is checkpointed once and reused by both
+    `rejects_path`.  Each load writes its own folder, named by `load_id` (by
+    default from `now`), so a rerun of a failed or repeated load replaces its
+    own rows instead of adding them twice.  The parse is checkpointed once and reused by both
     writes.  The store is not de-duplicated here; `upsert_case_records`
     merges instead."""
+    load_id = load_id or sinks.load_id_of(now)
     shared_dir(spark)
     parsed = ops.parse_lines(lines).checkpoint(eager=True)
     base = sinks.max_id(spark, store_path, schemas.CASE_RECORDS_SCHEMA)
@@ -49,21 +56,23 @@ def run_feed_load(
         now_lit.alias("updated_at"),
     ).select(schemas.CASE_COLUMNS)
     rejects = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    appended = sinks.write_load(rows, store_path, now)
-    rejected = sinks.write_load(rejects, rejects_path, now)
+    appended = sinks.write_load(rows, store_path, load_id)
+    rejected = sinks.write_load(rejects, rejects_path, load_id)
     return appended, rejected
 
 
 def load_case_feeds_job(
-    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, now: dt.datetime | None = None
+    spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None, now: dt.datetime | None = None, load_id: str | None = None
 ) -> DataFrame:
     """Run the feed load into a case store and a quarantine under
     `warehouse_dir` (a fresh folder by default) and return the case rows
     of this load, without the store-managed id and stamps."""
     root = warehouse_dir or new_run_dir(spark, "feed_load")
     stamp = now or dt.datetime.now().replace(microsecond=0)
-    run_feed_load(spark, read_feed_lines(spark, tables_dir), f"{root}/case_store", f"{root}/feed_rejects", stamp)
-    loaded = spark.read.schema(schemas.CASE_RECORDS_SCHEMA).parquet(sinks.load_folder(f"{root}/case_store", stamp))
+    load_id = load_id or uuid.uuid4().hex
+    lines = read_feed_lines(spark, tables_dir)
+    run_feed_load(spark, lines, f"{root}/case_store", f"{root}/feed_rejects", stamp, load_id)
+    loaded = spark.read.schema(schemas.CASE_RECORDS_SCHEMA).parquet(sinks.load_folder(f"{root}/case_store", load_id))
     return loaded.select(schemas.FEED_CASE_COLUMNS)
 
 
@@ -82,8 +91,7 @@ def upsert_case_records(
     shared_dir(spark)
     incoming = resolve_incoming(ops.feed_rows_with_version(read_feed_lines(spark, tables_dir))).checkpoint(eager=True)
     merged = merge_resolved(read_case_records(spark, tables_dir), incoming, now)
-    sinks.replace_table(spark, merged.sortWithinPartitions("country", "date"), table, root)
-    return spark.table(table)
+    return sinks.replace_and_read(spark, merged.sortWithinPartitions("country", "date"), table, root)
 
 
 def feed_vs_store_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -226,10 +226,9 @@ def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_patients(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Conform the registry and write it as the `conformed_patients` table
-    (patient_id unique); returns the written table."""
+    (patient_id unique); returns the rows that this run wrote."""
     root = warehouse_dir or new_run_dir(spark, "warehouse")
-    sinks.replace_table(spark, prepared(spark, tables_dir), "conformed_patients", root)
-    return spark.table("conformed_patients")
+    return sinks.replace_and_read(spark, prepared(spark, tables_dir), "conformed_patients", root)
 
 
 def outcomes_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,7 +129,7 @@ def ingest_sources(spark: SparkSession, feeds: list[Feed], store_root: str) -> D
             landed = files.select(F.count_distinct("file_name")).first()[0]
             report.append((feed.name, True, int(landed), None))
         except Exception as exc:  # a failing feed must not stop the others
-            report.append((feed.name, False, None, f"{type(exc).__name__}: {exc}"[:2000]))
+            report.append((feed.name, False, None, f"{type(exc).__name__}: {exc}"))
     if not any(ok for _, ok, _, _ in report):
         raise RuntimeError("every feed failed: " + "; ".join(f"{s}: {e}" for s, _, _, e in report))
     return spark.createDataFrame(report, REPORT_SCHEMA)

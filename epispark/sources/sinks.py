@@ -41,14 +41,27 @@ def point_table(spark: SparkSession, table: str, path: str) -> None:
         spark.catalog.createTable(table, path=path, source="parquet")
 
 
-def replace_table(spark: SparkSession, df: DataFrame, table: str, location_root: str) -> int:
-    """Replace `table` whole with df.  Returns the rows written; when there
-    are none the existing table is left as it was."""
+def write_version(spark: SparkSession, df: DataFrame, table: str, location_root: str) -> tuple[int, str]:
+    """Write df as a new version of `table`.  Returns the rows written and the
+    version's folder; when there are no rows the table stays as it was."""
     path = f"{location_root.rstrip('/')}/{table}/version={uuid.uuid4().hex}"
     rows = write_observed(df, path)
     if rows > 0:
         point_table(spark, table, path)
-    return rows
+    return rows, path
+
+
+def replace_table(spark: SparkSession, df: DataFrame, table: str, location_root: str) -> int:
+    """Replace `table` whole with df.  Returns the rows written; when there
+    are none the existing table is left as it was."""
+    return write_version(spark, df, table, location_root)[0]
+
+
+def replace_and_read(spark: SparkSession, df: DataFrame, table: str, location_root: str) -> DataFrame:
+    """Replace `table` with df and return what this call wrote, whatever the
+    table pointed to before or is pointed to later."""
+    _, path = write_version(spark, df, table, location_root)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def append_table(spark: SparkSession, df: DataFrame, table: str, location_root: str) -> int:
@@ -71,16 +84,21 @@ def append_path(df: DataFrame, path: str) -> int:
     return write_observed(df, path, mode="append")
 
 
-def load_folder(store_path: str, load_time) -> str:
-    """The folder of one load inside an append-only store, named by the
-    load's time, so a rerun of the same load replaces its own files."""
-    return f"{store_path.rstrip('/')}/load-{load_time.strftime('%Y%m%dT%H%M%S')}"
+def load_folder(store_path: str, load_id: str) -> str:
+    """The folder of one load inside an append-only store.  A rerun that passes
+    the id of the load it repeats replaces that load's files."""
+    return f"{store_path.rstrip('/')}/load-{load_id}"
+
+
+def load_id_of(load_time) -> str:
+    """The id of a load that is known by its time, to the microsecond."""
+    return load_time.strftime("%Y%m%dT%H%M%S.%f")
 
 
-def write_load(df: DataFrame, store_path: str, load_time) -> int:
+def write_load(df: DataFrame, store_path: str, load_id: str) -> int:
     """Write one load's rows into its own folder of the store (replacing an
     earlier attempt at the same load); returns the rows written."""
-    return write_observed(df, load_folder(store_path, load_time), mode="overwrite")
+    return write_observed(df, load_folder(store_path, load_id), mode="overwrite")
 
 
 def max_id(spark: SparkSession, store_path: str, schema) -> int:

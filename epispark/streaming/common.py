@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-DEFAULT_TIMEOUT_S = 1800
-
 
 def file_stream(
     spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None
@@ -34,13 +32,10 @@ def single_file_glob(path: str) -> str:
     return path[:-1] + f"[{path[-1]}]"
 
 
-def run_until_caught_up(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Wait for an availableNow query to finish; raise its error, or raise
-    if it does not finish in time."""
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not catch up within {timeout_s}s")
+def run_until_caught_up(query: StreamingQuery) -> None:
+    """Wait for an availableNow query to finish, however long its first
+    catch-up takes; raise its error."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 

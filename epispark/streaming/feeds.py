@@ -1,12 +1,12 @@
 """Load CSV feed files into case rows as they arrive.
 
 The stream carries feed lines (file_name, line_no, line).  Each micro-batch
-drops the lines of files already loaded by an earlier batch (a ledger of
-file names, one folder per batch), parses the rest with the batch parser
+drops the lines already loaded by an earlier batch (a ledger of file names
+and line numbers, one folder per batch), parses the rest with the batch parser
 and writes the valid rows and the rejected lines to folders named by the
 batch id.  A replayed batch overwrites its own folders and consults only
 the ledger of earlier batches, so it produces the same output again.  A
-feed file's lines are expected to arrive within one source file.
+feed file's lines may arrive in several source files and batches.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ REJECT_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
-LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
+LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())])
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class FeedStreamPaths:
 
     @property
     def ledger(self) -> str:
-        return f"{self.root}/files"
+        return f"{self.root}/lines"
 
     @property
     def checkpoint(self) -> str:
@@ -56,7 +56,7 @@ class FeedStreamPaths:
 def _process_batch(spark: SparkSession, paths: FeedStreamPaths):
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = read_batches(spark, paths.ledger, LEDGER_SCHEMA).filter(F.col("batch_id") < batch_id)
-        fresh = batch.join(seen.select("file_name"), "file_name", "left_anti")
+        fresh = batch.join(seen.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
         parsed = ops.parse_lines(fresh).persist()
         try:
             write_batch_folder(
@@ -69,7 +69,7 @@ def _process_batch(spark: SparkSession, paths: FeedStreamPaths):
             )
         finally:
             parsed.unpersist()
-        write_batch_folder(fresh.select("file_name").distinct(), paths.ledger, batch_id)
+        write_batch_folder(fresh.select("file_name", "line_no").distinct(), paths.ledger, batch_id)
 
     return handle
 
@@ -94,7 +94,7 @@ def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_case_feeds(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Load every feed file not yet seen; return all case rows loaded."""
+    """Load every feed line not yet seen; return all case rows loaded."""
     run_until_caught_up(start_feed_stream(spark, source, root, max_files_per_trigger))
     return loaded_rows(spark, root)
 

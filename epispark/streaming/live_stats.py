@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epispark import schemas
-from epispark.functions.columns import percent, round_half_up
+from epispark.functions.columns import rounded_percent
 from epispark.streaming.common import file_stream, latest_batch, read_batches, run_until_caught_up, without_batch, write_batch_folder
 
 STATS_SCHEMA = T.StructType(
@@ -64,7 +64,7 @@ def totals_from_series(series: DataFrame) -> DataFrame:
     return sums.withColumn(
         "mortality_rate",
         F.when(F.col("total_cases") == 0, F.lit(0.0)).otherwise(
-            round_half_up(percent(F.col("total_deaths"), F.col("total_cases")), 2)
+            rounded_percent(F.col("total_deaths"), F.col("total_cases"))
         ),
     )
 

@@ -1,10 +1,9 @@
 """Parse live update messages into case-update rows.
 
 A payload is parsed only if its first character is '{' or '[' (no
-trimming).  An object becomes a one-element array, then the array is split
-into its elements as raw JSON text and each object element is parsed on
-its own: a field of the wrong type nulls only that field, a broken payload
-yields no row and never stops the stream.  The job is stateless; the file
+trimming) and the whole text is one JSON value.  Each object, alone or in an
+array, is a row: a field of the wrong type nulls only that field, a broken
+payload yields no row and never stops the stream.  The job is stateless; the file
 sink's commit log makes a replayed batch write nothing twice.
 """
 
@@ -39,24 +38,44 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """Messages (received_at, connection_id, payload) to one row per object
     in each parseable payload."""
     payload = F.col("payload")
-    as_array = (
-        F.when(payload.startswith("{"), F.concat(F.lit("["), payload, F.lit("]")))
-        .when(payload.startswith("["), payload)
+    # The parser ignores what follows a value.  Only a single value is valid
+    # both as the one member of an object and as the one element of an array.
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
+    element = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    value = F.try_variant_get(F.when(element.isNotNull(), member), "$.v", "variant")
+    elements = (
+        messages.filter(payload.startswith("{") | payload.startswith("["))
+        .select("received_at", "connection_id", "payload", value.alias("value"))
+        .filter(F.col("value").isNotNull())
+        .select(
+            "received_at",
+            "connection_id",
+            F.explode(
+                F.when(payload.startswith("["), F.col("value").cast("array<variant>")).otherwise(F.array("value"))
+            ).alias("element"),
+        )
+        .filter(F.schema_of_variant("element").startswith("OBJECT"))
     )
-    elements = messages.select(
+    parsed = elements.select(
         "received_at",
         "connection_id",
-        F.explode(F.from_json(as_array, T.ArrayType(T.StringType()))).alias("element"),
-    ).filter(F.col("element").startswith("{"))
-    parsed = elements.select("received_at", "connection_id", F.from_json("element", schemas.MESSAGE_SCHEMA).alias("m"))
+        "element",
+        F.from_json(F.col("element").cast("string"), schemas.MESSAGE_SCHEMA).alias("m"),
+    )
+
+    def text(name: str) -> F.Column:
+        """A text field; numbers, objects and the like are not text."""
+        kind = F.schema_of_variant(F.try_variant_get("element", f"$.{name}", "variant"))
+        return F.when(kind == "STRING", F.col(f"m.{name}"))
+
     return parsed.select(
         "received_at",
         "connection_id",
-        F.col("m.type").alias("type"),
-        F.col("m.country").alias("country"),
-        F.col("m.state_province").alias("state_province"),
-        F.col("m.data_source").alias("data_source"),
-        iso_date(F.col("m.date")).alias("date"),
+        text("type").alias("type"),
+        text("country").alias("country"),
+        text("state_province").alias("state_province"),
+        text("data_source").alias("data_source"),
+        iso_date(text("date")).alias("date"),
         F.col("m.confirmed_cases").alias("confirmed_cases"),
         F.col("m.deaths").alias("deaths"),
         F.col("m.new_cases").alias("new_cases"),
