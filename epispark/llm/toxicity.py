@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epispark.session import new_run_dir
+
 #: Bounds of the rows that a model is fitted on, each chosen by a hash of doc_id.
 TOXIC_ROWS, UNLABELLED_ROWS = 4_000, 12_000
 #: Features that a model keeps at most, and how much likelier each must be in toxic text.
@@ -85,22 +87,23 @@ def non_negative_pu(
     base = float(np.log(prior / (1 - prior)))
     if not toxic or not unlabelled:
         return ToxicityModel(base)
-    shares = [
-        np.bincount(np.concatenate([np.unique(r) for r in rows]).astype(np.int64), minlength=BUCKETS) / len(rows)
-        for rows in (toxic, unlabelled)
-    ]
+    shares = []
+    for rows in (toxic, unlabelled):
+        held = np.zeros(BUCKETS, np.float32)
+        for row in rows:
+            held[np.unique(row)] += 1
+        shares.append(held / np.float32(len(rows)))
     lift = shares[0] / np.maximum(shares[1], 0.5 / len(unlabelled))
     error = np.sqrt(np.maximum(shares[1], 1 / len(unlabelled)) * (1 / len(toxic) + 1 / len(unlabelled)))
     chosen = np.flatnonzero((lift >= LIFT) & (shares[0] - shares[1] >= ERRORS * error) & (shares[0] * len(toxic) >= 3))
     chosen = chosen[np.argsort(-shares[0][chosen] * np.log(lift[chosen]), kind="stable")][:FEATURES]
-    place = np.full(BUCKETS, -1, np.int64)
+    place = np.full(BUCKETS, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
 
     sides = []
     for rows in (toxic, unlabelled):
-        columns = place[np.concatenate(rows).astype(np.int64)]
-        row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-        sides.append((row[columns >= 0], columns[columns >= 0], len(rows)))
+        columns = [found[found >= 0] for found in (place[row] for row in rows)]
+        sides.append((np.repeat(np.arange(len(rows)), [len(c) for c in columns]), np.concatenate(columns), len(rows)))
     weights, bias = np.zeros(len(chosen)), base
     first, second = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
 
@@ -150,14 +153,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None)
         toxic.orderBy(mixed, "doc_id").limit(TOXIC_ROWS).withColumn("toxic", F.lit(1))
         .union(every.orderBy(mixed, "doc_id").limit(UNLABELLED_ROWS).withColumn("toxic", F.lit(0)))
     )
-    rows = (
+    folder = new_run_dir(docs.sparkSession, "toxicity-features")
+    (
         docs.select("doc_id", F.col("text").cast("string"))
         .join(F.broadcast(chosen), "doc_id")
         .select("toxic", "text")
         .mapInArrow(_feature_rows, "toxic int, features binary")
-        .collect()
+        .write.parquet(folder)
     )
-    sides = [[np.frombuffer(row.features, "<u4") for row in rows if row.toxic == side and row.features] for side in (1, 0)]
+    # Read a part at a time, so that the driver holds the features once.
+    sides = ([], [])
+    for row in docs.sparkSession.read.parquet(folder).toLocalIterator():
+        if row.features:
+            sides[1 - row.toxic].append(np.frombuffer(row.features, "<u4"))
     return non_negative_pu(*sides, prior)
 
 
