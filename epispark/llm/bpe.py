@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Entries of a worker's cache of encoded pieces; when it is full it starts afresh.
-CACHE_PIECES = 600_000
+CACHE_PIECES = 300_000
 
 #: Texts encoded together.
 BATCH = 256

@@ -33,7 +33,7 @@ from tokenizers import Tokenizer
 from epispark.llm.bpe import ASCII_WORDS, read_vocabulary, splits_as_expected
 
 #: Entries of a worker's cache of encoded pieces; when it is full it starts afresh.
-CACHE_PIECES = 900_000
+CACHE_PIECES = 700_000
 #: Texts encoded together.
 BATCH = 256
 #: Bytes of a frame around its payload, and of the payload before the ids.

@@ -33,7 +33,7 @@ ERRORS = 4
 STEMS = range(4, 10)
 BUCKETS = 1 << 22
 #: Words whose weight a worker remembers; when it is full it starts afresh.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 100_000
 
 WORD = re.compile(r"[^\W\d_]+")
 
