@@ -214,6 +214,17 @@ MORTALITY_ANALYSIS_SCHEMA = T.StructType(
 )
 ANALYSIS_COLUMNS = MORTALITY_ANALYSIS_SCHEMA.fieldNames()
 
+TREATMENT_PAUSES_SCHEMA = T.StructType(
+    [
+        T.StructField("pause_id", T.LongType()),
+        T.StructField("patient_id", T.StringType()),
+        T.StructField("paused_on", T.DateType()),
+        T.StructField("resumed_on", T.DateType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("reported_at", T.TimestampNTZType()),
+    ]
+)
+
 FEED_MESSAGES_SCHEMA = T.StructType(
     [
         T.StructField("received_at", TS),

@@ -60,6 +60,10 @@ def read_feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_messages", schemas.FEED_MESSAGES_SCHEMA)
 
 
+def read_treatment_pauses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "treatment_pauses", schemas.TREATMENT_PAUSES_SCHEMA)
+
+
 def scan_metrics(spark: SparkSession, table: str = "daily_metrics") -> DataFrame:
     """The daily metrics table from the catalog, in its 51-column shape."""
     return conform(spark.table(table), schemas.DAILY_METRICS_SCHEMA)

@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 PROJECT_TABLES = (
     "case_records", "feed_lines", "snapshot_files", "patient_records", "mortality_analysis", "feed_messages",
+    "treatment_pauses",
 )
 
 

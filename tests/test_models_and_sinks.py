@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from conftest import assert_same_rows, tables_dir
 from epispark.operators import cohort_models
 from epispark.operators.patients import prepare_patients
 from epispark.plans import cases as case_plans
@@ -60,7 +60,7 @@ def test_patient_clusters_assign_nearest_centre(spark):
     assert sorted(ranks.values()) == list(range(1, len(ranks) + 1))
 
 
-def test_treatment_interruption_counts(spark):
+def test_outcomes_by_treatment_status_counts(spark):
     conformed = prepare_patients(tables.read_patient_records(spark, tables_dir("odd")))
     rows = conformed.collect()
     expected = collections.Counter()
@@ -79,13 +79,26 @@ def test_treatment_interruption_counts(spark):
             status = "after_treatment"
         expected[status] += 1
         deaths[status] += r["covid19_outcome"] == "deceased"
-    got = {r["treatment_status"]: r for r in cohort_models.treatment_interruption_impact(conformed).collect()}
+    got = {r["treatment_status"]: r for r in cohort_models.outcomes_by_treatment_status(conformed).collect()}
     assert {k: v["patients"] for k, v in got.items()} == dict(expected)
     assert {k: v["deaths"] for k, v in got.items()} == dict(deaths)
     ref = got["after_treatment"]
     assert ref["relative_risk"] == pytest.approx(1.0) or ref["deaths"] == 0
 
 
+@pytest.mark.parametrize("tables_name", ["sf0.01", "odd"])
+def test_outcome_comparisons_equal_their_sql(spark, tables_name):
+    tdir = tables_dir(tables_name)
+    assert_same_rows(models.treatment_interruption_impact(spark, tdir), tdir, models.TREATMENT_INTERRUPTION_IMPACT_SQL)
+    assert_same_rows(models.comorbidity_risk(spark, tdir), tdir, models.COMORBIDITY_RISK_SQL)
+
+
+def test_models_accept_an_empty_registry(spark):
+    nobody = prepare_patients(tables.read_patient_records(spark, tables_dir("odd"))).limit(0)
+    assert cohort_models.mortality_risk_model(nobody).collect() == []
+    assert cohort_models.patient_clusters(nobody).collect() == []
+
+
 def test_land_snapshots_replaces_only_landed_days(spark, scratch_dir):
     files = tables.read_snapshot_files(spark, tables_dir("sf0.001"))
     store = os.path.join(scratch_dir, "store")
