@@ -179,20 +179,21 @@ def check_patient_constraints(patients: DataFrame) -> DataFrame:
 AGE_BANDS = [("0-17", 0, 17), ("18-44", 18, 44), ("45-64", 45, 64), ("65-74", 65, 74), ("75+", 75, 120)]
 
 
-def age_group(age: F.Column) -> F.Column:
-    """Age band label; null for a null age or one outside 0-120."""
+def age_group(age: F.Column, bands: list[tuple[str, int, int]] = AGE_BANDS) -> F.Column:
+    """Label of the band (label, least, greatest age) that holds the age; null
+    for a null age or one outside every band."""
     expr = None
-    for label, lo, hi in AGE_BANDS:
+    for label, lo, hi in bands:
         cond = age.between(F.lit(lo), F.lit(hi))
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr
 
 
-def outcomes_by_age_group(conformed: DataFrame) -> DataFrame:
+def outcomes_by_age_group(conformed: DataFrame, bands: list[tuple[str, int, int]] = AGE_BANDS) -> DataFrame:
     """Patients, infections, deaths among the infected and death rate per
     age band."""
     return (
-        conformed.withColumn("age_group", age_group(F.col("age")))
+        conformed.withColumn("age_group", age_group(F.col("age"), bands))
         .groupBy("age_group")
         .agg(
             F.count(F.lit(1)).alias("patients"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, tables_dir
 from epispark.operators import cohort_models
-from epispark.operators.patients import prepare_patients
+from epispark.operators.patients import outcomes_by_age_group, prepare_patients
 from epispark.plans import cases as case_plans
 from epispark.plans import models, snapshots
 from epispark.sources import feeds as feed_sources
@@ -93,6 +93,13 @@ def test_outcome_comparisons_equal_their_sql(spark, tables_name):
     assert_same_rows(models.comorbidity_risk(spark, tdir), tdir, models.COMORBIDITY_RISK_SQL)
 
 
+def test_outcomes_by_chosen_age_bands(spark):
+    ages = [(39, True, "deceased"), (40, True, "recovered"), (120, False, None), (121, True, "deceased"), (None, None, None)]
+    patients = spark.createDataFrame(ages, "age int, covid19_positive boolean, covid19_outcome string")
+    rows = outcomes_by_age_group(patients, [("under 40", 0, 39), ("40 and over", 40, 120)]).collect()
+    assert {tuple(r) for r in rows} == {("under 40", 1, 1, 1, 100.0), ("40 and over", 2, 1, 0, 0.0), (None, 2, 1, 1, 100.0)}
+
+
 def test_models_accept_an_empty_registry(spark):
     nobody = prepare_patients(tables.read_patient_records(spark, tables_dir("odd"))).limit(0)
     assert cohort_models.mortality_risk_model(nobody).collect() == []
