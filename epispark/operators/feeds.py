@@ -212,9 +212,9 @@ def union_by_name(frames: list[DataFrame]) -> DataFrame:
 
 
 def feed_rows_with_version(lines: DataFrame) -> DataFrame:
-    """Valid case rows with the file date and line number they came from,
+    """Valid case rows with the file, its date and the line number they came from,
     for resolving one observation reported by several files."""
     parsed = parse_lines(lines).filter(F.col("reason").isNull())
     return parsed.select(
-        *schemas.FEED_CASE_COLUMNS, "feed", file_date(F.col("file_name")).alias("file_date"), "line_no"
+        *schemas.FEED_CASE_COLUMNS, "feed", file_date(F.col("file_name")).alias("file_date"), "line_no", "file_name"
     )

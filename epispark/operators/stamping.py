@@ -5,19 +5,35 @@ already stored keep their id and `created_at` and get a new `updated_at`
 only when one of their values changed; stored rows not in the new data are
 kept as they are.  Stored rows meet the incoming ones in a left join (the
 stored side can be split when a key holds many rows); new keys come from an
-anti join against the distinct stored keys.  New ids are the stored maximum
-plus a per-partition unique offset, so no step gathers rows in one task.
+anti join against the distinct stored keys.  New ids follow the stored
+maximum and depend on the rows alone (`with_fresh_ids`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STAMP_COLUMNS = ("id", "created_at", "updated_at")
 
+# New rows are numbered in this many groups, so that no task sorts them all.
+ID_GROUPS = 4096
+
+
+def with_fresh_ids(rows: DataFrame, key: list[str], after: Column | int) -> DataFrame:
+    """`rows` (one per key) with a new unique `id` above `after`.  Row n of
+    group g, both counted from 0, gets after + 1 + g + n * ID_GROUPS.  Group
+    and order come from the key, so the same rows get the same ids however
+    they are partitioned."""
+    number = F.row_number().over(Window.partitionBy("_group").orderBy(*key)) - 1
+    return (
+        rows.withColumn("_group", F.pmod(F.xxhash64(*key), F.lit(ID_GROUPS)))
+        .withColumn("id", F.lit(after) + F.lit(1) + F.col("_group") + number * F.lit(ID_GROUPS).cast("bigint"))
+        .drop("_group")
+    )
+
 
 def stamp_records(
     incoming: DataFrame,
@@ -31,8 +47,8 @@ def stamp_records(
     now_lit = F.lit(now).cast("timestamp_ntz")
     values = [c for c in incoming.columns if c not in STAMP_COLUMNS]
     if existing is None:
-        return incoming.select(
-            (F.lit(1) + F.monotonically_increasing_id()).alias("id"),
+        return with_fresh_ids(incoming, key, 0).select(
+            "id",
             *values,
             now_lit.alias("created_at"),
             now_lit.alias("updated_at"),
@@ -60,8 +76,8 @@ def stamp_records(
         anti = c if anti is None else anti & c
     fresh = incoming.join(stored_keys, anti, "left_anti")
     max_id = existing.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    added = fresh.select(
-        (max_id + F.lit(1) + F.monotonically_increasing_id()).alias("id"),
+    added = with_fresh_ids(fresh, key, max_id).select(
+        "id",
         *values,
         now_lit.alias("created_at"),
         now_lit.alias("updated_at"),

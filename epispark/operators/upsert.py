@@ -3,7 +3,7 @@
 The key of an observation is (date, country, state_province, data_source)
 with null equal to null.  Several feed files may report the same key (late
 rows, files delivered twice); the row of the file with the latest date in
-its name wins, then the larger line number.  Stored rows with an incoming
+its name wins, then the larger line number, then the greater file name.  Stored rows with an incoming
 key take the incoming values of the counts that feed carries and get a new
 updated_at only if a value changed; keys absent from the store become new
 rows with fresh ids and stamps.  A rerun with the same input and time
@@ -12,8 +12,7 @@ changes nothing.
 Everything is a DataFrame plan: an aggregation picks the incoming winner
 per key, a left join updates stored rows and an anti join against the
 distinct stored keys finds new ones.
-New ids are the store's greatest id plus a per-partition unique offset, so
-no step funnels rows through one task.
+New ids follow the store's greatest id and depend on the new rows alone.
 """
 
 from __future__ import annotations
@@ -25,15 +24,16 @@ from pyspark.sql import functions as F
 
 from epispark import schemas
 from epispark.operators.feeds import LAYOUTS
+from epispark.operators.stamping import with_fresh_ids
 
 
 def resolve_incoming(versioned: DataFrame) -> DataFrame:
     """One incoming row per observation key: latest file date, then the
-    larger line number."""
+    larger line number, then the greater file name."""
     value_cols = [c for c in schemas.FEED_CASE_COLUMNS if c not in schemas.OBSERVATION_KEYS] + ["feed"]
     return (
         versioned.groupBy(*schemas.OBSERVATION_KEYS)
-        .agg(F.max_by(F.struct(*value_cols), F.struct("file_date", "line_no")).alias("v"))
+        .agg(F.max_by(F.struct(*value_cols), F.struct("file_date", "line_no", "file_name")).alias("v"))
         .select(*schemas.OBSERVATION_KEYS, "v.*")
     )
 
@@ -100,10 +100,10 @@ def merge_resolved(store: DataFrame, incoming: DataFrame, now: dt.datetime) -> D
         anti = c if anti is None else anti & c
     fresh = incoming.join(stored_keys, anti, "left_anti")
     max_id = store.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    inserted = fresh.select(
+    inserted = with_fresh_ids(fresh, schemas.OBSERVATION_KEYS, max_id).select(
         *[
             (
-                (max_id + F.lit(1) + F.monotonically_increasing_id()) if f.name == "id"
+                F.col("id") if f.name == "id"
                 else now_lit if f.name in ("created_at", "updated_at")
                 else F.col(f.name) if f.name in incoming.columns
                 else F.lit(None)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from epispark import schemas
 from epispark.operators import feeds as ops
+from epispark.operators import upsert
+from epispark.operators.stamping import with_fresh_ids
 from epispark.operators.upsert import merge_resolved, resolve_incoming
 from epispark.session import new_run_dir, shared_dir
 from epispark.sources import sinks
@@ -49,8 +51,9 @@ def run_feed_load(
     parsed = ops.parse_lines(lines).checkpoint(eager=True)
     base = sinks.max_id(spark, store_path, schemas.CASE_RECORDS_SCHEMA)
     now_lit = F.lit(now).cast("timestamp_ntz")
-    rows = parsed.filter(F.col("reason").isNull()).select(
-        (F.lit(base + 1) + F.monotonically_increasing_id()).alias("id"),
+    valid = parsed.filter(F.col("reason").isNull())
+    rows = with_fresh_ids(valid, ["file_name", "line_no"], base).select(
+        "id",
         *[F.col(c) for c in schemas.FEED_CASE_COLUMNS],
         now_lit.alias("created_at"),
         now_lit.alias("updated_at"),
@@ -96,6 +99,5 @@ def upsert_case_records(
 
 def feed_vs_store_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What merging the parsed feeds would revise in the case store."""
-    from epispark.operators.upsert import feed_vs_store_drift as drift
-
-    return drift(read_case_records(spark, tables_dir), ops.feed_rows_with_version(read_feed_lines(spark, tables_dir)))
+    incoming = ops.feed_rows_with_version(read_feed_lines(spark, tables_dir))
+    return upsert.feed_vs_store_drift(read_case_records(spark, tables_dir), incoming)

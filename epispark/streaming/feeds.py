@@ -3,8 +3,8 @@
 The stream carries feed lines (file_name, line_no, line).  Each micro-batch
 drops the lines already loaded by an earlier batch (a ledger of file names
 and line numbers, one folder per batch), parses the rest with the batch parser
-and writes the valid rows and the rejected lines to folders named by the
-batch id.  A replayed batch overwrites its own folders and consults only
+and writes the valid rows, with ids and stamps, to the case store and the
+rejected lines to the quarantine, in folders named by the batch id.  A replayed batch overwrites its own folders and consults only
 the ledger of earlier batches, so it produces the same output again.  A
 feed file's lines may arrive in several source files and batches.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from epispark import schemas
 from epispark.operators import feeds as ops
+from epispark.operators.stamping import with_fresh_ids
 from epispark.streaming.common import file_stream, read_batches, run_until_caught_up, without_batch, write_batch_folder
 
 REJECT_SCHEMA = T.StructType(
@@ -55,12 +56,22 @@ class FeedStreamPaths:
 
 def _process_batch(spark: SparkSession, paths: FeedStreamPaths):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        first = batch.select("loaded_at").first()
+        if first is None:
+            return
         seen = read_batches(spark, paths.ledger, LEDGER_SCHEMA).filter(F.col("batch_id") < batch_id)
-        fresh = batch.join(seen.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+        loaded_at = F.lit(first.loaded_at)
+        earlier = read_batches(spark, paths.rows, schemas.CASE_RECORDS_SCHEMA).filter(F.col("batch_id") < batch_id)
+        last_id = earlier.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        fresh = batch.drop("loaded_at").join(seen.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
         parsed = ops.parse_lines(fresh).persist()
         try:
             write_batch_folder(
-                parsed.filter(F.col("reason").isNull()).select(schemas.FEED_CASE_COLUMNS), paths.rows, batch_id
+                with_fresh_ids(parsed.filter(F.col("reason").isNull()), ["file_name", "line_no"], last_id)
+                .withColumns({"created_at": loaded_at, "updated_at": loaded_at})
+                .select(schemas.CASE_COLUMNS),
+                paths.rows,
+                batch_id,
             )
             write_batch_folder(
                 parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"),
@@ -74,19 +85,31 @@ def _process_batch(spark: SparkSession, paths: FeedStreamPaths):
     return handle
 
 
+def _stamped(lines: DataFrame) -> DataFrame:
+    """Lines with the time of their micro-batch.  The stream keeps that time
+    in its checkpoint, so a replayed batch stamps its rows alike."""
+    return lines.withColumn("loaded_at", F.current_timestamp().cast("timestamp_ntz"))
+
+
 def start_feed_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None):
     paths = FeedStreamPaths(root.rstrip("/"))
     stream = file_stream(spark, source, schemas.FEED_LINES_SCHEMA, max_files_per_trigger)
     return (
-        stream.writeStream.foreachBatch(_process_batch(spark, paths))
+        _stamped(stream).writeStream.foreachBatch(_process_batch(spark, paths))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def case_store(spark: SparkSession, root: str) -> DataFrame:
+    """The case store that the stream adds to, with ids and stamps."""
+    return without_batch(read_batches(spark, FeedStreamPaths(root.rstrip("/")).rows, schemas.CASE_RECORDS_SCHEMA))
+
+
 def loaded_rows(spark: SparkSession, root: str) -> DataFrame:
-    return without_batch(read_batches(spark, FeedStreamPaths(root.rstrip("/")).rows, schemas.FEED_CASE_SCHEMA))
+    """The case rows loaded so far, without the store's own columns."""
+    return case_store(spark, root).select(schemas.FEED_CASE_COLUMNS)
 
 
 def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +140,7 @@ def start_feed_file_stream(
         F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)).alias("i", "line"),
     ).select("file_name", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
     return (
-        lines.writeStream.foreachBatch(_process_batch(spark, paths))
+        _stamped(lines).writeStream.foreachBatch(_process_batch(spark, paths))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()
