@@ -124,24 +124,27 @@ def case_totals_by_country(cases: DataFrame) -> DataFrame:
     )
 
 
-def top_countries(cases: DataFrame, limit: int = 10) -> DataFrame:
-    """Countries ranked by summed confirmed cases (null sums last, ties by
-    country); null sums shown as 0."""
+def _most_cases(cases: DataFrame, limit: int) -> DataFrame:
+    """The countries with the most summed confirmed cases (null sums last,
+    ties by country), with their `position` from 1; null sums shown as 0."""
+    order = [F.desc_nulls_last("total_cases"), F.asc_nulls_first("country")]
     totals = cases.groupBy("country").agg(
         F.sum("confirmed_cases").alias("total_cases"),
         F.sum("deaths").alias("total_deaths"),
     )
-    return (
-        totals.orderBy(F.col("total_cases").desc_nulls_last(), F.col("country").asc_nulls_first())
-        .limit(limit)
-        .select(
-            "country",
-            F.coalesce("total_cases", F.lit(0)).cast("bigint").alias("total_cases"),
-            F.coalesce("total_deaths", F.lit(0)).cast("bigint").alias("total_deaths"),
-        )
+    return totals.orderBy(*order).limit(limit).select(
+        "country",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("total_cases", "total_deaths")],
+        F.row_number().over(Window.orderBy(*order)).alias("position"),
     )
 
 
+def top_countries(cases: DataFrame, limit: int = 10) -> DataFrame:
+    """Countries ranked by summed confirmed cases (null sums last, ties by
+    country); null sums shown as 0."""
+    return _most_cases(cases, limit).drop("position")
+
+
 def current_totals(cases: DataFrame) -> DataFrame:
     """Per series (data_source, country, state_province; null equal to
     null) the newest row with a case count: latest date, then later
@@ -292,42 +295,43 @@ def canonical_spellings(cases: DataFrame) -> DataFrame:
     )
 
 
-def with_canonical_places(cases: DataFrame) -> DataFrame:
-    """Case rows with `country` replaced by its canonical spelling and
-    `state_province` trimmed (empty as null).  The spelling table has one
-    row per country; adaptive execution broadcasts it when it is small."""
-    spellings = canonical_spellings(cases)
-    keyed = cases.withColumn("_folded", fold_country(F.col("country")))
-    joined = keyed.join(spellings, keyed["_folded"] == spellings["folded"], "left")
+def with_folded_places(cases: DataFrame) -> DataFrame:
+    """Case rows with `country` folded and `state_province` trimmed (empty as
+    null).  Reports group by these and name the countries in their result
+    (`with_spellings`), so the case rows themselves meet no spelling table."""
     state = F.trim(F.col("state_province"))
-    return joined.select(
-        *[
-            F.col("canonical").alias("country") if c == "country"
-            else F.when(F.length(state) > 0, state).alias("state_province") if c == "state_province"
-            else F.col(c)
-            for c in schemas.CASE_COLUMNS
-        ]
+    return cases.withColumns(
+        {"country": fold_country(F.col("country")), "state_province": F.when(F.length(state) > 0, state)}
     )
 
 
+def with_spellings(report: DataFrame, cases: DataFrame) -> DataFrame:
+    """A report over folded countries with `country` replaced by its most
+    common spelling among the case rows."""
+    spellings = canonical_spellings(cases)
+    joined = report.join(spellings, report["country"] == spellings["folded"], "left")
+    return joined.select(*[F.col("canonical").alias(c) if c == "country" else report[c] for c in report.columns])
+
+
 def canonical_country_totals(cases: DataFrame) -> DataFrame:
     """Per source and canonical country: the number of reporting series and
     the summed current confirmed cases and deaths, where each series
     (source, canonical country, trimmed state) contributes its newest row
     with a case count.  Misspelled rows join their proper series instead of
     forming stale series of their own."""
-    current = current_totals(with_canonical_places(cases))
-    return current.groupBy("data_source", "country").agg(
+    current = current_totals(with_folded_places(cases))
+    totals = current.groupBy("data_source", "country").agg(
         F.count(F.lit(1)).alias("series"),
         F.sum("confirmed_cases").alias("confirmed_cases"),
         F.sum("deaths").alias("deaths"),
     )
+    return with_spellings(totals, cases)
 
 
-def canonical_observations(cases: DataFrame) -> DataFrame:
-    """One row per observation (canonical place, date, source): the latest
+def folded_observations(cases: DataFrame) -> DataFrame:
+    """One row per observation (folded place, date, source): the latest
     inserted, then the greater id, so rows inserted twice count once."""
-    placed = with_canonical_places(cases).filter(F.col("date").isNotNull())
+    placed = with_folded_places(cases).filter(F.col("date").isNotNull())
     return (
         placed.groupBy(*schemas.OBSERVATION_KEYS)
         .agg(F.max_by(F.struct("new_cases", "new_deaths"), F.struct("created_at", "id")).alias("v"))
@@ -348,10 +352,10 @@ def case_growth_rates(cases: DataFrame) -> DataFrame:
     series = Window.partitionBy(*schemas.SERIES_KEYS).orderBy("_day")
     this_week = series.rangeBetween(-6, 0)
     last_week = series.rangeBetween(-13, -7)
-    obs = canonical_observations(cases).withColumn("_day", day)
+    obs = folded_observations(cases).withColumn("_day", day)
     cases_7d = F.sum("new_cases").over(this_week)
     prior_7d = F.sum("new_cases").over(last_week)
-    return obs.select(
+    rates = obs.select(
         "data_source",
         "country",
         "state_province",
@@ -361,6 +365,7 @@ def case_growth_rates(cases: DataFrame) -> DataFrame:
         F.sum("new_deaths").over(this_week).alias("new_deaths_7d"),
         F.when(prior_7d != 0, F.try_divide(cases_7d.cast("double"), prior_7d.cast("double"))).alias("growth_factor"),
     )
+    return with_spellings(rates, cases)
 
 
 def weekly_new_cases(cases: DataFrame) -> DataFrame:
@@ -368,8 +373,8 @@ def weekly_new_cases(cases: DataFrame) -> DataFrame:
     summed new cases and new deaths, after keeping one row per observation
     (the latest inserted, then the greater id) so rows inserted twice count
     once."""
-    return (
-        canonical_observations(cases).withColumn("week_start", F.date_trunc("week", F.col("date")).cast("date"))
+    weeks = (
+        folded_observations(cases).withColumn("week_start", F.date_trunc("week", F.col("date")).cast("date"))
         .groupBy("data_source", "country", "state_province", "week_start")
         .agg(
             F.count(F.lit(1)).alias("days"),
@@ -377,3 +382,43 @@ def weekly_new_cases(cases: DataFrame) -> DataFrame:
             F.sum("new_deaths").alias("new_deaths"),
         )
     )
+    return with_spellings(weeks, cases)
+
+
+def published_reports(cases: DataFrame, latest: int = 100, per_country: int = 50, top: int = 10) -> DataFrame:
+    """The dashboard's three case lists in one table: 'latest', the newest
+    rows of all; 'country', each country's newest rows; 'top', the countries
+    with the most summed confirmed cases (running totals added up, as the
+    dashboard does).  `position` counts from 1 within each list, by date
+    descending, then country.  Rows without a date count only in 'top'.
+    Takes one row per country and day, so that a country's list sorts no more
+    rows than there are days."""
+    counts = ["confirmed_cases", "deaths", "recovered", "active_cases"]
+    newest = [F.col("date").desc(), F.col("country").asc()]
+    dated = cases.filter(F.col("date").isNotNull())
+
+    def listed(report: str, rows: DataFrame, position: F.Column) -> DataFrame:
+        return rows.select(
+            F.lit(report).alias("report"),
+            position.alias("position"),
+            *[F.col(c) for c in ("date", "country", "state_province", *counts, "data_source")],
+        )
+
+    best = _most_cases(cases, top).select(
+        F.lit(None).cast("date").alias("date"),
+        "country",
+        F.lit(None).cast("string").alias("state_province"),
+        F.col("total_cases").alias("confirmed_cases"),
+        F.col("total_deaths").alias("deaths"),
+        *[F.lit(None).cast("bigint").alias(c) for c in ("recovered", "active_cases")],
+        F.lit(None).cast("string").alias("data_source"),
+        F.col("position"),
+    )
+    by_country = listed(
+        "country", dated, F.row_number().over(Window.partitionBy("country").orderBy(F.col("date").desc()))
+    ).filter(F.col("position") <= per_country)
+    return (
+        listed("latest", dated.orderBy(*newest).limit(latest), F.row_number().over(Window.orderBy(*newest)))
+        .unionByName(by_country)
+        .unionByName(listed("top", best, F.col("position")))
+    )

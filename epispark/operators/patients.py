@@ -127,28 +127,39 @@ def normalise_categories(patients: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(patients: DataFrame) -> DataFrame:
-    """One row per patient_id: the version with the greatest updated_at.
-
-    The winner is the greatest whole row ordered by updated_at first, so
-    ties on updated_at resolve the same way in every run, batch or stream.
+# What the cohort reports use.  Versions that tie on updated_at are ordered by
+# these first, so a report that reads no more takes the same version as one
+# that reads every column.
+COHORT_COLUMNS = [
+    "age", "gender", "cancer_type", "cancer_stage", "smoking_status", "covid19_positive", "covid19_date",
+    "covid19_severity", "covid19_outcome", "vaccination_status", "country", "region",
+]
+
+
+def latest_versions(patients: DataFrame, columns: list[str] = schemas.PATIENT_COLUMNS) -> DataFrame:
+    """One row per patient_id: `columns` of the version with the greatest
+    updated_at.
+
+    The winner is the greatest row by updated_at, then COHORT_COLUMNS, then
+    the others asked for, so ties resolve the same way in every run, batch or
+    stream.  Columns neither asked for nor in COHORT_COLUMNS are not read.
     An aggregation, not a window: the partial aggregate keeps one candidate
     per patient and task, so no patient's versions need to meet in memory.
     """
-    rest = [c for c in schemas.PATIENT_COLUMNS if c != "updated_at"]
+    rest = COHORT_COLUMNS + [c for c in columns if c not in ("patient_id", "updated_at", *COHORT_COLUMNS)]
     return (
         patients.groupBy("patient_id")
         .agg(F.max(F.struct("updated_at", *rest)).alias("r"))
-        .select([F.col(f"r.{c}").alias(c) for c in schemas.PATIENT_COLUMNS])
+        .select([F.col(c) if c == "patient_id" else F.col(f"r.{c}").alias(c) for c in columns])
     )
 
 
-def prepare_patients(patients: DataFrame) -> DataFrame:
+def prepare_patients(patients: DataFrame, columns: list[str] = schemas.PATIENT_COLUMNS) -> DataFrame:
     """Conform raw extracts: latest version per patient, vocabularies
-    normalised.  Rows without a patient_id cannot be versioned and are
+    normalised; all columns, or those that a report needs.  Rows without a patient_id cannot be versioned and are
     left out."""
     keyed = patients.filter(F.col("patient_id").isNotNull())
-    return latest_versions(normalise_categories(keyed)).select(schemas.PATIENT_COLUMNS)
+    return latest_versions(normalise_categories(keyed), columns)
 
 
 def check_patient_constraints(patients: DataFrame) -> DataFrame:
@@ -176,7 +187,14 @@ def check_patient_constraints(patients: DataFrame) -> DataFrame:
     )
 
 
-AGE_BANDS = [("0-17", 0, 17), ("18-44", 18, 44), ("45-64", 45, 64), ("65-74", 65, 74), ("75+", 75, 120)]
+def age_bands(bounds: tuple[int, ...]) -> list[tuple[str, int, int]]:
+    """Bands (label, least, greatest age) from each bound to just below the
+    next; the last one reaches to 120."""
+    closed = [(f"{lo}-{hi - 1}", lo, hi - 1) for lo, hi in zip(bounds, bounds[1:])]
+    return closed + [(f"{bounds[-1]}+", bounds[-1], 120)]
+
+
+AGE_BANDS = age_bands((0, 18, 45, 65, 75))
 
 
 def age_group(age: F.Column, bands: list[tuple[str, int, int]] = AGE_BANDS) -> F.Column:

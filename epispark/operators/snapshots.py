@@ -16,7 +16,7 @@ points never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epispark import schemas
@@ -216,3 +216,73 @@ def continent_daily_metrics(snapshots: DataFrame) -> DataFrame:
         F.sum("new_cases").alias("new_cases"),
         F.sum("new_deaths").alias("new_deaths"),
     )
+
+
+def snapshot_revisions(snapshots: DataFrame) -> DataFrame:
+    """Days whose figures a country's download changed against its previous
+    one: 'revised', 'added' within the days that the previous one covered, or
+    'removed'.  Points without a date are left out; of several points of one
+    download for a day the later array position counts.
+
+    Each point stands for its day twice, as the newer side of its own download
+    and as the older side of the next, and one aggregation brings the two
+    sides together.  The small table of downloads comes from a scan that
+    parses dates only."""
+    names = [out for _, out, _ in schemas.METRIC_SPEC]
+    downloads = (
+        flatten_snapshots(snapshots, metrics=[])
+        .filter(F.col("date").isNotNull())
+        .groupBy("country", "snapshot_date")
+        .agg(F.max("date").alias("last_date"))
+    )
+    in_turn = Window.partitionBy("country").orderBy("snapshot_date")
+    neighbours = downloads.select(
+        "country",
+        "snapshot_date",
+        F.lag("snapshot_date").over(in_turn).alias("previous"),
+        F.lag("last_date").over(in_turn).alias("previous_last"),
+        F.lead("snapshot_date").over(in_turn).alias("next"),
+    )
+    points = (
+        flatten_snapshots(snapshots)
+        .filter(F.col("date").isNotNull())
+        .groupBy("country", "date", "snapshot_date")
+        .agg(F.max_by(F.struct(*names), F.struct("file_name", "pos")).alias("m"))
+        .join(neighbours, ["country", "snapshot_date"])
+    )
+    as_newer = F.when(
+        F.col("previous").isNotNull() & (F.col("date") <= F.col("previous_last")),
+        F.struct(F.col("snapshot_date").alias("at"), F.col("previous").alias("before"), F.lit(True).alias("newer")),
+    )
+    as_older = F.when(
+        F.col("next").isNotNull(),
+        F.struct(F.col("next").alias("at"), F.col("snapshot_date").alias("before"), F.lit(False).alias("newer")),
+    )
+    sides = points.select("country", "date", "m", F.inline(F.array_compact(F.array(as_newer, as_older))))
+    paired = sides.groupBy("country", "date", "at", "before").agg(
+        F.max_by("m", F.when(F.col("newer"), 1)).alias("new"),
+        F.max_by("m", F.when(~F.col("newer"), 1)).alias("old"),
+    )
+    differing = F.array_sort(
+        F.array_compact(F.array(*[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in names]))
+    )
+    change = (
+        F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+        .when(F.size("changed_metrics") > 0, "revised")
+    )
+    return (
+        paired.withColumn("changed_metrics", differing)
+        .select(
+            "country",
+            "date",
+            F.col("at").alias("snapshot_date"),
+            F.col("before").alias("previous_snapshot_date"),
+            change.alias("change"),
+            "changed_metrics",
+            F.col("old.confirmed_cases").alias("previous_confirmed_cases"),
+            F.col("new.confirmed_cases").alias("confirmed_cases"),
+            F.col("old.deaths").alias("previous_deaths"),
+            F.col("new.deaths").alias("deaths"),
+        )
+        .filter(F.col("change").isNotNull())
+    )

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epispark.operators import analyses as ops
-from epispark.operators.patients import prepare_patients
+from epispark.operators.patients import COHORT_COLUMNS, age_bands, prepare_patients
+from epispark.operators.stamping import with_fresh_ids
 from epispark.session import new_run_dir
 from epispark.sources import sinks
 from epispark.sources.tables import read_case_records, read_mortality_analysis, read_patient_records
@@ -170,27 +171,42 @@ def compare_mortality(
     end: str = END,
     source: str = "WHO",
     alpha: float = 0.05,
+    by: tuple[str, ...] = ("country", "cancer_type"),
 ) -> DataFrame:
     """New cohort-versus-population analyses for [start, end], per country
-    and cancer type."""
-    conformed = prepare_patients(read_patient_records(spark, tables_dir))
-    return ops.compare_mortality(conformed, read_case_records(spark, tables_dir), start, end, source, alpha)
+    and cancer type or per any other strata `by`."""
+    conformed = prepare_patients(read_patient_records(spark, tables_dir), COHORT_COLUMNS)
+    return ops.compare_mortality(conformed, read_case_records(spark, tables_dir), start, end, source, alpha, by)
+
+
+def comparative_mortality_report(
+    spark: SparkSession,
+    tables_dir: str,
+    by: tuple[str, ...] = ("all", *ops.STRATA),
+    bounds: tuple[int, ...] = (0, 18, 45, 65, 75),
+    source: str = "WHO",
+    alpha: float = 0.05,
+) -> DataFrame:
+    """Death rates of infected cancer patients against the general
+    population's, month by month, for all patients and per value of each
+    stratum."""
+    conformed = prepare_patients(read_patient_records(spark, tables_dir), COHORT_COLUMNS)
+    return ops.monthly_mortality(conformed, read_case_records(spark, tables_dir), by, age_bands(bounds), source, alpha)
 
 
 def append_analyses(spark: SparkSession, analyses: DataFrame, store_path: str, now, load_id: str | None = None) -> int:
     """Add computed analyses to the analysis store at `store_path` with new
     ids and stamps.  Each run writes its own folder named by `load_id`, so a
     rerun replaces its own rows; ids continue after the store's greatest
-    id and each partition numbers its rows apart, so no task sees all."""
+    id.  Strata that the analyses were not split by are null."""
     from epispark.schemas import ANALYSIS_COLUMNS, MORTALITY_ANALYSIS_SCHEMA
 
     base = sinks.max_id(spark, store_path, MORTALITY_ANALYSIS_SCHEMA)
-    stamped = analyses.select(
-        (F.lit(base + 1) + F.monotonically_increasing_id()).alias("id"),
+    strata = [c for c in ops.STRATA if c in analyses.columns]
+    stamped = with_fresh_ids(analyses, strata, base).select(
+        "id",
         *analyses.columns,
-        F.lit(None).cast("string").alias("region"),
-        F.lit(None).cast("string").alias("age_group"),
-        F.lit(None).cast("string").alias("cancer_stage"),
+        *[F.lit(None).cast("string").alias(c) for c in ops.STRATA if c not in strata],
         F.lit(None).cast("double").alias("risk_factor"),
         F.lit("computed").alias("data_source"),
         F.lit(now).cast("timestamp_ntz").alias("created_at"),
@@ -206,6 +222,7 @@ def compare_mortality_job(
     end: str = END,
     source: str = "WHO",
     alpha: float = 0.05,
+    by: tuple[str, ...] = ("country", "cancer_type"),
     store_path: str | None = None,
     now=None,
 ) -> DataFrame:
@@ -219,7 +236,7 @@ def compare_mortality_job(
 
     path = store_path or f"{new_run_dir(spark, 'warehouse')}/computed_analyses"
     stamp = now or dt.datetime.now().replace(microsecond=0)
-    result = compare_mortality(spark, tables_dir, start, end, source, alpha)
+    result = compare_mortality(spark, tables_dir, start, end, source, alpha, by)
     load_id = uuid.uuid4().hex
     append_analyses(spark, result, path, stamp, load_id)
     written = spark.read.schema(MORTALITY_ANALYSIS_SCHEMA).parquet(sinks.load_folder(path, load_id))
@@ -256,3 +273,43 @@ FROM rr
 
 
 COMPARE_MORTALITY_SQL = _compare_mortality_sql()
+
+
+def _comparative_mortality_report_sql() -> str:
+    from epispark.plans.patients import PREPARED_PATIENTS_CTE
+
+    strata = ", ".join(f"{{'stratum': '{c}', 'value': {c}}}" for c in ops.STRATA)
+    return f"""
+WITH {PREPARED_PATIENTS_CTE},
+cohort AS (
+  SELECT date_trunc('month', covid19_date)::DATE AS month, covid19_outcome, country, region, cancer_type, cancer_stage,
+         CASE WHEN age BETWEEN 0 AND 17 THEN '0-17' WHEN age BETWEEN 18 AND 44 THEN '18-44'
+              WHEN age BETWEEN 45 AND 64 THEN '45-64' WHEN age BETWEEN 65 AND 74 THEN '65-74'
+              WHEN age BETWEEN 75 AND 120 THEN '75+' END AS age_group
+  FROM prepared WHERE covid19_positive AND covid19_date IS NOT NULL),
+split AS (
+  SELECT month, covid19_outcome, unnest([{{'stratum': 'all', 'value': NULL::VARCHAR}}, {strata}]) AS s FROM cohort),
+groups AS (
+  SELECT month, s.stratum AS stratum, s.value AS value, COUNT(*) AS n1,
+         COUNT(*) FILTER (covid19_outcome = 'deceased') AS a
+  FROM split GROUP BY ALL),
+base AS (
+  SELECT g.*,
+         (SELECT SUM(new_cases) FROM case_records r WHERE r.data_source = 'WHO'
+            AND date_trunc('month', r.date)::DATE = g.month AND (g.stratum <> 'country' OR r.country = g.value)) AS n0,
+         (SELECT SUM(new_deaths) FROM case_records r WHERE r.data_source = 'WHO'
+            AND date_trunc('month', r.date)::DATE = g.month AND (g.stratum <> 'country' OR r.country = g.value)) AS c
+  FROM groups g),
+{RELATIVE_RISK_SQL_TEMPLATE}
+SELECT month AS analysis_period_start, last_day(month) AS analysis_period_end, stratum, value,
+       CAST(n0 AS BIGINT) AS general_population_cases, CAST(c AS BIGINT) AS general_population_deaths,
+       population_rate AS general_population_mortality_rate,
+       CAST(n1 AS BIGINT) AS cancer_patient_cases, CAST(a AS BIGINT) AS cancer_patient_deaths,
+       cohort_rate AS cancer_patient_mortality_rate, ratio AS mortality_ratio,
+       ci_lower AS confidence_interval_lower, ci_upper AS confidence_interval_upper, p AS p_value,
+       CASE WHEN usable THEN p < 0.05 END AS statistical_significance
+FROM rr
+"""
+
+
+COMPARATIVE_MORTALITY_REPORT_SQL = _comparative_mortality_report_sql()

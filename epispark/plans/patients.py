@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epispark import schemas
 from epispark.operators import dashboard
 from epispark.operators import patients as ops
 from epispark.session import new_run_dir
@@ -203,13 +204,12 @@ prepared AS (
     SELECT *, row_number() OVER (
       PARTITION BY patient_id
       ORDER BY updated_at DESC NULLS LAST, age DESC NULLS LAST, gender DESC NULLS LAST,
-               cancer_type DESC NULLS LAST, cancer_stage DESC NULLS LAST, diagnosis_date DESC NULLS LAST,
-               treatment_type DESC NULLS LAST, treatment_start_date DESC NULLS LAST,
-               treatment_end_date DESC NULLS LAST, comorbidities DESC NULLS LAST,
-               smoking_status DESC NULLS LAST, bmi DESC NULLS LAST, covid19_positive DESC NULLS LAST,
-               covid19_date DESC NULLS LAST, covid19_severity DESC NULLS LAST,
-               covid19_outcome DESC NULLS LAST, vaccination_status DESC NULLS LAST,
-               country DESC NULLS LAST, region DESC NULLS LAST, data_source DESC NULLS LAST,
+               cancer_type DESC NULLS LAST, cancer_stage DESC NULLS LAST, smoking_status DESC NULLS LAST,
+               covid19_positive DESC NULLS LAST, covid19_date DESC NULLS LAST, covid19_severity DESC NULLS LAST,
+               covid19_outcome DESC NULLS LAST, vaccination_status DESC NULLS LAST, country DESC NULLS LAST,
+               region DESC NULLS LAST, diagnosis_date DESC NULLS LAST, treatment_type DESC NULLS LAST,
+               treatment_start_date DESC NULLS LAST, treatment_end_date DESC NULLS LAST,
+               comorbidities DESC NULLS LAST, bmi DESC NULLS LAST, data_source DESC NULLS LAST,
                created_at DESC NULLS LAST) AS rn
     FROM normalised)
   WHERE rn = 1)
@@ -219,9 +219,10 @@ prepared AS (
 PREPARE_PATIENTS_SQL = f"WITH {PREPARED_PATIENTS_CTE} SELECT * FROM prepared"
 
 
-def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The conformed registry, computed lazily from the raw extracts."""
-    return ops.prepare_patients(read_patient_records(spark, tables_dir))
+def prepared(spark: SparkSession, tables_dir: str, columns: list[str] = schemas.PATIENT_COLUMNS) -> DataFrame:
+    """The conformed registry, or `columns` of it, computed lazily from the
+    raw extracts."""
+    return ops.prepare_patients(read_patient_records(spark, tables_dir), columns)
 
 
 def prepare_patients(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -232,7 +233,9 @@ def prepare_patients(spark: SparkSession, tables_dir: str, warehouse_dir: str |
 
 
 def outcomes_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.outcomes_by_age_group(prepared(spark, tables_dir))
+    return ops.outcomes_by_age_group(
+        prepared(spark, tables_dir, ["age", "covid19_positive", "covid19_outcome"])
+    )
 
 
 OUTCOMES_BY_AGE_GROUP_SQL = f"""
@@ -253,7 +256,7 @@ SELECT *, CAST(deaths AS DOUBLE) / NULLIF(CAST(infected AS DOUBLE), 0) * 100.0 A
 
 
 def category_shares(spark: SparkSession, tables_dir: str, column: str = "covid19_severity") -> DataFrame:
-    return ops.category_shares(prepared(spark, tables_dir), column)
+    return ops.category_shares(prepared(spark, tables_dir, [column]), column)
 
 
 CATEGORY_SHARES_SQL = f"""
@@ -265,7 +268,9 @@ FROM prepared GROUP BY covid19_severity
 
 
 def outcome_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.outcome_correlations(prepared(spark, tables_dir))
+    return ops.outcome_correlations(
+        prepared(spark, tables_dir, ["age", "covid19_positive", "covid19_outcome", "vaccination_status"])
+    )
 
 
 OUTCOME_CORRELATIONS_SQL = f"""
@@ -288,4 +293,6 @@ FROM c
 
 
 def approx_age_quantiles_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.approx_age_quantiles_by_outcome(prepared(spark, tables_dir))
+    return ops.approx_age_quantiles_by_outcome(
+        prepared(spark, tables_dir, ["age", "covid19_outcome"])
+    )

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from epispark.operators import snapshots as ops
+from epispark.operators.cases import published_reports, to_case_records
 from epispark.session import new_run_dir
 from epispark.sources import feeds as feed_sources
 from epispark.sources import sinks
@@ -93,6 +94,17 @@ def continent_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.continent_daily_metrics(read_snapshot_files(spark, tables_dir))
 
 
+def snapshot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days that each download revised, filled in late or withdrew."""
+    return ops.snapshot_revisions(read_snapshot_files(spark, tables_dir))
+
+
+def warehouse_case_reports(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Run the daily ETL and publish the dashboard's case lists from the
+    metrics table that it wrote."""
+    return published_reports(to_case_records(snapshot_etl(spark, tables_dir, warehouse_dir)))
+
+
 def land_snapshots(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Land every snapshot file into a store partitioned by source and
     download date and return the store's contents."""

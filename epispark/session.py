@@ -42,14 +42,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once (default parallelism)."""
-    try:
-        return max(1, spark.sparkContext.defaultParallelism)
-    except Exception:
-        return max(1, int(spark.conf.get("spark.default.parallelism", "8")))
-
-
 # Runtime SQL settings the plans are written for: adaptive execution with
 # skew-join splitting and partition coalescing, and a broadcast threshold
 # that adaptive execution checks against measured sizes.

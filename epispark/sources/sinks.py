@@ -1,4 +1,4 @@
-"""Sinks: replace or append tables, land raw files, export JSON.
+"""Sinks: replace tables, add loads to stores, land raw files, export JSON.
 
 Tables are Parquet folders registered in the session catalog.  Replacing a
 table writes the new version to a fresh folder and then points the catalog
@@ -14,8 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from epispark.session import task_slots
-
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -64,26 +62,6 @@ def replace_and_read(spark: SparkSession, df: DataFrame, table: str, location_ro
     return spark.read.schema(df.schema).parquet(path)
 
 
-def append_table(spark: SparkSession, df: DataFrame, table: str, location_root: str) -> int:
-    """Append df to `table`, creating it as a Parquet table under
-    `location_root` on first use.  Existing files are never rewritten."""
-    if spark.catalog.tableExists(table):
-        obs = Observation(f"rows_{uuid.uuid4().hex}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(table)
-        spark.catalog.refreshTable(table)
-        return int(obs.get.get("rows", 0) or 0)
-    base = f"{location_root.rstrip('/')}/{table}"
-    rows = write_observed(df, base, mode="append")
-    spark.catalog.createTable(table, path=base, source="parquet")
-    return rows
-
-
-def append_path(df: DataFrame, path: str) -> int:
-    """Append df as new Parquet files under `path`; returns the rows
-    written."""
-    return write_observed(df, path, mode="append")
-
-
 def load_folder(store_path: str, load_id: str) -> str:
     """The folder of one load inside an append-only store.  A rerun that passes
     the id of the load it repeats replaces that load's files."""
@@ -141,15 +119,13 @@ def land_partitions(
     """Write df under its partition values, replacing only the partitions
     present in df (dynamic partition overwrite); other days stay.
 
-    Rows are first spread over the task slots by partition value plus
-    `spread_by` (e.g. the file name): each landed file is written whole by
-    one task, folders are written in parallel, and a day with many files
-    spreads over many tasks instead of one.  The slot count is explicit so
-    adaptive execution does not fold a small landing back into one task.
-    `spread=False` writes df as it is partitioned, for input that is
-    already distributed by file."""
+    Rows are first gathered by partition value plus `spread_by` (e.g. the
+    file name), so that a folder gets few files.  The hint leaves the number
+    of tasks to adaptive execution, which sizes them by bytes and splits a
+    day or file that is too large for one task.  `spread=False` writes df as
+    it is partitioned, for input that is already distributed by file."""
     if spread:
-        df = df.repartition(task_slots(df.sparkSession), *partition_by, *(spread_by or []))
+        df = df.hint("rebalance", *[F.col(c) for c in [*partition_by, *(spread_by or [])]])
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

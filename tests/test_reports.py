@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, tables_dir
-from epispark.plans import analyses, cases, patients, snapshots
+from epispark.plans import analyses, cases, patients, series, snapshots
 
 # (report, its SQL, how order is checked: None, "exact" or (column, descending))
 REPORTS = [
@@ -70,6 +70,9 @@ REPORTS = [
     (analyses.mortality_ratio_series, analyses.MORTALITY_RATIO_SERIES_SQL, "exact"),
     (analyses.mortality_significance, analyses.MORTALITY_SIGNIFICANCE_SQL, None),
     (analyses.compare_mortality, analyses.COMPARE_MORTALITY_SQL, None),
+    (analyses.comparative_mortality_report, analyses.COMPARATIVE_MORTALITY_REPORT_SQL, None),
+    (series.reconcile_sources, series.RECONCILE_SOURCES_SQL, None),
+    (series.audit_case_series, series.AUDIT_CASE_SERIES_SQL, None),
     (snapshots.snapshot_country_keys, snapshots.SNAPSHOT_COUNTRY_KEYS_SQL, None),
 ]
 
