@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STAMP_COLUMNS = ("id", "created_at", "updated_at")
 
-# New rows are numbered in this many groups, so that no task sorts them all.
-ID_GROUPS = 4096
+# So many hash groups that a group holds a few rows at most.
+ID_GROUPS = 1 << 40
 
 
 def with_fresh_ids(rows: DataFrame, key: list[str], after: Column | int) -> DataFrame:
@@ -27,11 +27,12 @@ def with_fresh_ids(rows: DataFrame, key: list[str], after: Column | int) -> Data
     group g, both counted from 0, gets after + 1 + g + n * ID_GROUPS.  Group
     and order come from the key, so the same rows get the same ids however
     they are partitioned."""
-    number = F.row_number().over(Window.partitionBy("_group").orderBy(*key)) - 1
-    return (
-        rows.withColumn("_group", F.pmod(F.xxhash64(*key), F.lit(ID_GROUPS)))
-        .withColumn("id", F.lit(after) + F.lit(1) + F.col("_group") + number * F.lit(ID_GROUPS).cast("bigint"))
-        .drop("_group")
+    values = [c for c in rows.columns if c not in ("id", *key)]
+    groups = rows.groupBy(F.pmod(F.xxhash64(*key), F.lit(ID_GROUPS)).alias("_group")).agg(
+        F.sort_array(F.collect_list(F.struct(*key, *values))).alias("_rows")
+    )
+    return groups.select("_group", F.posexplode("_rows").alias("_n", "_row")).select(
+        (F.lit(after) + F.lit(1) + F.col("_group") + F.col("_n") * F.lit(ID_GROUPS)).alias("id"), "_row.*"
     )
 
 

@@ -29,11 +29,12 @@ from epispark.operators.stamping import with_fresh_ids
 
 def resolve_incoming(versioned: DataFrame) -> DataFrame:
     """One incoming row per observation key: latest file date, then the
-    larger line number, then the greater file name."""
+    larger line number, then the greater file name if the rows have one."""
     value_cols = [c for c in schemas.FEED_CASE_COLUMNS if c not in schemas.OBSERVATION_KEYS] + ["feed"]
+    order = [c for c in ("file_date", "line_no", "file_name") if c in versioned.columns]
     return (
         versioned.groupBy(*schemas.OBSERVATION_KEYS)
-        .agg(F.max_by(F.struct(*value_cols), F.struct("file_date", "line_no", "file_name")).alias("v"))
+        .agg(F.max_by(F.struct(*value_cols), F.struct(*order)).alias("v"))
         .select(*schemas.OBSERVATION_KEYS, "v.*")
     )
 
