@@ -1,13 +1,9 @@
 """Benchmark items that occur in documents.
 
-Windows of a document as long as an item get a 64-bit SimHash of their words.
-A fingerprint within RADIUS bits of an item's agrees with it on at least one of
-RADIUS + 1 blocks, so joins on single blocks find every such pair; the exact
-weighted similarity of the word runs then decides.
-
-A window can only reach the required similarity if it holds one of the item's
-word runs, at a place that says where the window starts.  Only these windows
-are fingerprinted, which leaves out no match.
+A window of a document as long as an item is a copy of it if the weighted
+similarity of their word runs is high enough.  Such a window shares runs of at
+least that share of the item's weight, so the places of shared runs tell which
+windows can be copies; only these are cut out and compared, and none is missed.
 """
 
 from __future__ import annotations
@@ -18,8 +14,6 @@ from pyspark.sql import functions as F
 #: Words in a run, and the similarity from which a window counts as a copy.
 RUN_WORDS = 5
 SIMILARITY = 0.8
-#: Bits by which two fingerprints may differ.
-RADIUS = 11
 #: Characters of benchmark text up to which its word runs are broadcast.
 BROADCAST_CHARS = 20_000_000
 
@@ -40,26 +34,6 @@ def _runs(words: str) -> Column:
     return F.expr(f"array_distinct(transform(sequence(0, {last}), i -> array_join(slice({words}, i + 1, {RUN_WORDS}), ' ')))")
 
 
-def _simhash(words: str) -> Column:
-    """Bit b is set where most of the words' hashes have it set."""
-    ones = "aggregate(hashes, 0, (n, h) -> n + cast(shiftrightunsigned(h, b) & 1 as int))"
-    return F.expr(
-        f"aggregate(transform(array(transform({words}, w -> xxhash64(w))), hashes -> aggregate(sequence(0, 63), 0L, "
-        f"(bits, b) -> bits | if(2 * {ones} > size(hashes), shiftleft(1L, b), 0L))), 0L, (a, x) -> x)"
-    )
-
-
-def _blocks(fingerprint: str) -> Column:
-    """The fingerprint in RADIUS + 1 blocks of bits, each with its number."""
-    edges = [64 * k // (RADIUS + 1) for k in range(RADIUS + 2)]
-    return F.array(
-        *(
-            F.struct(F.lit(k).alias("block"), F.expr(f"shiftrightunsigned({fingerprint}, {a}) & {(1 << (b - a)) - 1}L").alias("bits"))
-            for k, (a, b) in enumerate(zip(edges, edges[1:]))
-        )
-    )
-
-
 def _weight(runs: Column) -> Column:
     """A run weighs as much as it has characters: long words say more."""
     return F.aggregate(runs, F.lit(0), lambda total, run: total + F.length(run))
@@ -76,40 +50,53 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     have any name.  Empty tables give no rows.
 
     The benchmark's word runs are broadcast if its text is small enough, and
-    joined by a shuffle otherwise.  Documents are shuffled once, to cut out the
-    windows; only windows that hold a run of an item go further.
+    joined by a shuffle otherwise.  Shared runs are gathered by document and item;
+    only documents with enough of them are cut into windows.
     """
     items = (
         benchmark.select("item_id", F.filter(_words(F.col("text")), lambda w: w != "").alias("item_words"))
         .where(F.size("item_words") > 0)
-        .withColumn("n_words", F.size("item_words"))
+        .select("item_id", F.size("item_words").alias("n_words"), "item_words", _runs("item_words").alias("item_runs"))
+        .withColumn("least", SIMILARITY * _weight(F.col("item_runs")) - 1e-6)
+    )
+    # The words of a run, and a space between each two, are its weight.
+    length = f"length(array_join(slice(item_words, place + 1, {RUN_WORDS}), ' '))"
+    runs = (
+        items.select("item_id", "n_words", "least", "item_words", F.posexplode(_run_hashes("item_words")).alias("place", "run"))
+        .select("item_id", "n_words", "least", "run", F.expr(length).alias("weight"))
+        .distinct()
     )
-    runs = items.select("n_words", F.posexplode(_run_hashes("item_words")).alias("offset", "run")).distinct()
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    runs = F.broadcast(runs) if chars <= BROADCAST_CHARS else runs
+    small = F.broadcast if chars <= BROADCAST_CHARS else lambda table: table
 
     texts = docs.select("doc_id", _words(F.col("text")).alias("words"))
     # A text shorter than a run can only match an item that is as short.
-    found = texts.select("doc_id", F.posexplode(_run_hashes("words")).alias("at", "run")).join(runs, "run")
-    starts = found.groupBy("doc_id").agg(
-        F.collect_set(F.struct(F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "n_words")).alias("windows")
+    found = texts.select("doc_id", F.posexplode(_run_hashes("words")).alias("at", "run")).join(small(runs), "run")
+    shared = (
+        found.groupBy("doc_id", "item_id", "n_words", "least")
+        .agg(F.collect_set(F.struct("at", "weight")).alias("hits"))
+        .where("aggregate(hits, 0L, (total, h) -> total + h.weight) >= least")
+    )
+    reach = f"greatest(n_words - {RUN_WORDS}, 0)"
+    starts = F.expr(f"array_distinct(flatten(transform(hits, h -> sequence(greatest(h.at - {reach}, 0), h.at))))")
+    inside = f"aggregate(hits, 0L, (total, h) -> total + if(h.at between start and start + {reach}, h.weight, 0))"
+    places = (
+        shared.select("doc_id", "item_id", "n_words", "least", "hits", F.explode(starts).alias("start"))
+        .where(f"{inside} >= least")
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.struct("item_id", "start", "n_words")).alias("windows"))
     )
     windows = (
-        texts.join(starts.hint("shuffle_hash"), "doc_id")
+        texts.join(places.hint("shuffle_hash"), "doc_id")
         .select("doc_id", "words", F.explode("windows").alias("w"))
-        .select("doc_id", "w.start", "w.n_words", F.expr("slice(words, w.start + 1, w.n_words)").alias("window"))
-        .distinct()
-    )
-    marked = windows.withColumn("print", _simhash("window")).withColumn("b", F.explode(_blocks("print")))
-    known = items.withColumn("item_print", _simhash("item_words")).withColumn("b", F.explode(_blocks("item_print")))
-    near = (
-        marked.join(known, ["n_words", "b"])
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .select("doc_id", "item_id", "start", "n_words", _runs("window").alias("a"), _runs("item_words").alias("b"))
+        .select("doc_id", "w.*", F.expr("slice(words, w.start + 1, w.n_words)").alias("window"))
+        .select("doc_id", "item_id", "start", "n_words", _runs("window").alias("runs"))
     )
-    share = _weight(F.array_intersect("a", "b")) / _weight(F.array_union("a", "b"))
+    known = items.select("item_id", "n_words", "item_runs").distinct()
+    share = _weight(F.array_intersect("runs", "item_runs")) / _weight(F.array_union("runs", "item_runs"))
     return (
-        near.select("doc_id", "item_id", "start", "n_words", share.alias("similarity"))
+        windows.join(small(known), ["item_id", "n_words"])
+        .select("doc_id", "item_id", "start", "n_words", share.alias("similarity"))
         .where(F.col("similarity") >= SIMILARITY)
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("similarity", -F.col("start"), "n_words")).alias("best"))
