@@ -9,8 +9,9 @@ sequences there reports how much of the template is matched, and where.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ BAND, COVERAGE = 8, 0.8
 WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
 
 #: Notices by SPDX licence identifier, in the wording their publishers ask for or that is usual.
-TEMPLATES = {
+NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
@@ -48,9 +49,63 @@ TEMPLATES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, either version 2 of the License",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 2.1 of the License",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License",
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License",
+    ],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "CC0-1.0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "Released under CC0 1.0 Universal.",
+    ],
+    "ISC": ["Released under the ISC License."],
+    "CC-BY-SA-4.0": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ],
+    "CC-BY-ND-4.0": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC-BY-NC-ND-4.0": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
+    "all-rights-reserved": ["All rights reserved."],
 }
 
 
+def _templates() -> dict[str, list[str]]:
+    """The notices, and the whole licence texts in the folder `licenses`."""
+    found = {name: list(texts) for name, texts in NOTICES.items()}
+    for path in sorted((Path(__file__).parent / "licenses").glob("*.txt")):
+        found.setdefault(path.stem, []).append(path.read_text(encoding="utf-8"))
+    return found
+
+
+TEMPLATES = _templates()
+
+
 def fingerprints(codes: np.ndarray) -> dict[int, int]:
     """Winnowed fingerprints of a template's word codes, each with its place."""
     runs = [hash(tuple(codes[i : i + RUN_WORDS].tolist())) for i in range(max(len(codes) - RUN_WORDS + 1, 1))]
@@ -69,6 +124,7 @@ class LicenseIndex:
         self.notices = [(name, [w.lower() for w in WORD.findall(text)]) for name, texts in templates.items() for text in texts]
         self.codes = {w: k for k, w in enumerate(dict.fromkeys(w for _, words in self.notices for w in words), 1)}
         self.templates = [np.array([self.codes[w] for w in words]) for _, words in self.notices]
+        self.counts = [np.unique(codes, return_counts=True) for codes in self.templates]
         self.index = defaultdict(list)
         for number, codes in enumerate(self.templates):
             for print_, place in fingerprints(codes).items():
@@ -80,18 +136,25 @@ class LicenseIndex:
         codes = np.fromiter((self.codes.get(w.lower(), 0) for w in WORD.findall(text)), np.int64)
         known = np.flatnonzero(codes)
         starts = [i for i in known.tolist() if codes[i : i + RUN_WORDS].all()]
-        places = {
+        places = Counter(
             (number, i - place)
             for i in starts
             for number, place in self.index.get(hash(tuple(codes[i : i + RUN_WORDS].tolist())), ())
-        }
+        )
         if not places:
             return []
         spans = [m.span() for m in WORD.finditer(text)]
         found = []
-        for number, start in places:
+        long_copies = defaultdict(list)
+        for (number, start), _ in places.most_common():
+            # A long copy is aligned once, at the place that most fingerprints give.
+            size = len(self.templates[number])
+            if any(abs(start - known) < size // 2 for known in long_copies[number]) or not self.may_match(number, codes, start):
+                continue
             coverage, matched, first, last = self.align(self.templates[number], codes, start)
             if coverage >= COVERAGE:
+                if size > 10 * BAND:
+                    long_copies[number].append(start)
                 found.append((matched, coverage, spans[first][0], spans[last][1], self.notices[number][0]))
         kept: list[tuple[str, float, int, int]] = []
         for _, coverage, start, end, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[4])):
@@ -99,6 +162,23 @@ class LicenseIndex:
                 kept.append((name, coverage, start, end))
         return sorted(kept, key=lambda k: k[2])
 
+    def may_match(self, number: int, codes: np.ndarray, start: int) -> bool:
+        """Whether the text near `start` has enough of the template's words, near their places."""
+        template = self.templates[number]
+        near = codes[max(start - BAND, 0) : max(start + len(template) + BAND, 0)]
+        if len(near) < COVERAGE * len(template):
+            return False
+        words, counts = self.counts[number]
+        if np.minimum(np.bincount(near, minlength=len(self.codes) + 1)[words], counts).sum() < COVERAGE * len(template):
+            return False
+        # Each word must also be at most BAND words from its place.
+        matched = np.zeros(len(template), bool)
+        for first in range(start - BAND, start + BAND + 1):
+            skip = max(-first, 0)
+            part = codes[first + skip : max(first + len(template), 0)]
+            matched[skip : skip + len(part)] |= template[skip : skip + len(part)] == part
+        return matched.sum() >= COVERAGE * len(template)
+
     @staticmethod
     def align(template: np.ndarray, codes: np.ndarray, start: int) -> tuple[float, int, int, int]:
         """Longest common subsequence of a template and the text near `start`,
