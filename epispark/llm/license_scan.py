@@ -22,6 +22,13 @@ RUN_WORDS, WINDOW = 3, 3
 #: Words that an alignment may be off its diagonal, and the share of a template that must match.
 BAND, COVERAGE = 8, 0.8
 WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
+#: Words that tell one licence from another: a short notice must have its own, and no other of the named ones.
+NAMED = (
+    "lesser library affero attribution attribution-noncommercial attribution-sharealike attribution-noderivatives "
+    "attribution-noncommercial-sharealike attribution-noncommercial-noderivatives noncommercial sharealike noderivatives noderivs "
+    "by by-sa by-nd by-nc by-nc-sa by-nc-nd apache mit isc mozilla cc0"
+).split()
+SHORT = 60
 
 #: Notices by SPDX licence identifier, in the wording their publishers ask for or that is usual.
 NOTICES = {
@@ -122,8 +129,11 @@ class LicenseIndex:
 
     def __init__(self, templates: Mapping[str, list[str]]):
         self.notices = [(name, [w.lower() for w in WORD.findall(text)]) for name, texts in templates.items() for text in texts]
-        self.codes = {w: k for k, w in enumerate(dict.fromkeys(w for _, words in self.notices for w in words), 1)}
+        self.codes = {w: k for k, w in enumerate(dict.fromkeys(w for words in (*(n for _, n in self.notices), NAMED) for w in words), 1)}
         self.templates = [np.array([self.codes[w] for w in words]) for _, words in self.notices]
+        self.named = {self.codes[w] for w in NAMED}
+        versions = {code for w, code in self.codes.items() if w[0].isdigit()}
+        self.deciding = [set(codes.tolist()) & (self.named | versions) for codes in self.templates]
         self.counts = [np.unique(codes, return_counts=True) for codes in self.templates]
         self.index = defaultdict(list)
         for number, codes in enumerate(self.templates):
@@ -152,7 +162,7 @@ class LicenseIndex:
             if any(abs(start - known) < size // 2 for known in long_copies[number]) or not self.may_match(number, codes, start):
                 continue
             coverage, matched, first, last = self.align(self.templates[number], codes, start)
-            if coverage >= COVERAGE:
+            if coverage >= COVERAGE and self.decided(number, codes[first : last + 1]):
                 if size > 10 * BAND:
                     long_copies[number].append(start)
                 found.append((matched, coverage, spans[first][0], spans[last][1], self.notices[number][0]))
@@ -162,6 +172,11 @@ class LicenseIndex:
                 kept.append((name, coverage, start, end))
         return sorted(kept, key=lambda k: k[2])
 
+    def decided(self, number: int, matched: np.ndarray) -> bool:
+        """Whether the matched text of a short notice has the words that decide its licence."""
+        words, own = set(matched.tolist()), self.deciding[number]
+        return len(self.templates[number]) > SHORT or (own <= words and words & self.named <= own)
+
     def may_match(self, number: int, codes: np.ndarray, start: int) -> bool:
         """Whether the text near `start` has enough of the template's words, near their places."""
         template = self.templates[number]

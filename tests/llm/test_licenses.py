@@ -22,3 +22,29 @@ def test_whole_texts_are_covered_to_their_end(index, name):
 
 def test_reserved_rights_are_reported(index):
     assert [f[0] for f in index.find("Copyright Example Ltd. All rights reserved.")] == ["all-rights-reserved"]
+
+
+GNU = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+    "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+)
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        (GNU.format("", "2"), ["GPL-2.0"]),
+        (GNU.format("", "3"), ["GPL-3.0"]),
+        (GNU.format("Lesser ", "2.1"), ["LGPL-2.1"]),
+        (GNU.format("Affero ", "3"), ["AGPL-3.0"]),
+        (GNU.format("Affero ", "9"), []),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", []),
+        ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]),
+        ("Released under the ISC License.", ["ISC"]),
+    ],
+)
+def test_deciding_words_name_the_licence(text, names):
+    for templates in (license_scan.TEMPLATES, {k: v for k, v in license_scan.TEMPLATES.items() if k in ("GPL-3.0", "CC-BY-4.0")}):
+        found = [f[0] for f in license_scan.LicenseIndex(templates).find(text)]
+        assert found == [name for name in names if name in templates]
