@@ -8,6 +8,8 @@ windows can be copies; only these are cut out and compared, and none is missed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,9 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
 
 
-def _run_hashes(words: str, size: str = f"{RUN_WORDS}") -> Column:
+def _run_hashes(words: str, size: int = RUN_WORDS) -> Column:
     """A hash of each run of neighbouring words; a shorter text is one run."""
-    run = ", ".join(f"get({words}, i + {k})" for k in range(RUN_WORDS))
+    run = ", ".join(f"get({words}, i + {k})" for k in range(size))
     return F.expr(f"transform(sequence(0, greatest(size({words}) - {size}, 0)), i -> xxhash64({run}))")
 
 
@@ -67,11 +69,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .distinct()
     )
     chars = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
+    short = [row.n_words for row in items.where(F.col("n_words") < RUN_WORDS).select("n_words").distinct().collect()]
     small = F.broadcast if chars <= BROADCAST_CHARS else lambda table: table
 
     texts = docs.select("doc_id", _words(F.col("text")).alias("words"))
-    # A text shorter than a run can only match an item that is as short.
-    found = texts.select("doc_id", F.posexplode(_run_hashes("words")).alias("at", "run")).join(small(runs), "run")
+    # An item shorter than a run is looked for among runs of its own length.
+    found = reduce(
+        DataFrame.union,
+        (
+            texts.select("doc_id", F.posexplode(_run_hashes("words", size)).alias("at", "run")).join(
+                small(runs.where(F.least("n_words", F.lit(RUN_WORDS)) == size)), "run"
+            )
+            for size in [RUN_WORDS, *sorted(short)]
+        ),
+    )
     shared = (
         found.groupBy("doc_id", "item_id", "n_words", "least")
         .agg(F.collect_set(F.struct("at", "weight")).alias("hits"))

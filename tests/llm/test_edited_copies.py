@@ -47,3 +47,11 @@ def test_copies_with_other_beginnings_endings_and_words_are_found(spark):
     assert len(expected) > 100
     assert got.keys() == expected.keys()
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
+
+
+def test_short_items_are_found_inside_longer_texts(spark):
+    # Made-up texts.
+    docs = spark.createDataFrame([(1, "it is said that two plus two is four, mostly"), (2, "two plus three is five or so")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Two plus two"), (2, "mostly"), (3, "two two")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.start_word) for r in decontaminate.find_contamination(docs, items).collect()}
+    assert got == {(1, 1, 4), (1, 2, 9)}
