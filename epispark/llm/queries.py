@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epispark.llm import bpe, decontaminate, license_scan, ngram_join, quality_rules, repeated_passages, secret_scan, token_records, toxicity
+from epispark.llm import bpe, decontaminate, exact_dedup, lexical_search, license_scan, ngram_join, quality_rules
+from epispark.llm import repeated_passages, secret_scan, token_records, toxicity, whitening
 from epispark.session import new_run_dir
 
 #: Id that ends a document in token records.
@@ -100,3 +101,25 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality_rules.apply_quality_rules(docs, rules)
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *(c for c in judged.columns if c not in first))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the first of its exact copies."""
+    return exact_dedup.exact_copies(_table(spark, tables_dir, "documents"), new_run_dir(spark, "exact-copies"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's 32 leading components, each with variance one.
+
+    Entries are taken as steps of 1/64, which makes sums of them exact."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    steps = F.transform("vector", lambda c: F.floor(F.lit(64.0) * c.cast("double")) + 1_000_000)
+    whole = whitening.finite_vectors(vectors).withColumn("vector", steps)
+    return whitening.whiten(whole, new_run_dir(spark, "whitening"), 32).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by its words."""
+    folder = new_run_dir(spark, "lexical-search")
+    index = lexical_search.write_index(_table(spark, tables_dir, "documents"), f"{folder}/index")
+    return lexical_search.search(index, _table(spark, tables_dir, "benchmark"), f"{folder}/pairs")
