@@ -1,11 +1,12 @@
 """Flatten nested JSON snapshots into the country-by-day metrics table.
 
 A snapshot body is one JSON object keyed by country code; each value holds a
-`data` array of sparse daily points.  The body is parsed once with a map
-schema, so countries become rows (one explode) and the plan does not grow
-with the number of countries.  Every metric is read as text and cast on its
-own, so a country that never reports a metric keeps its rows (the metric is
-null) and a malformed value spoils only its own field.
+`data` array of sparse daily points.  It is parsed in two steps.  The first only
+cuts the body into the texts of its countries; these are dealt out to all tasks,
+so one large file does not keep a single task busy.  The second parses the
+points, every metric with its own type: a country that never reports a metric
+keeps its rows (the metric is null), and a value that is not a number, a quoted
+one included, spoils only its own field.
 
 Each download repeats the full history of its countries, and later downloads
 revise recent days.  `dedupe_snapshots` keeps, per (country, date), the point
@@ -18,9 +19,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epispark import schemas
-from epispark.functions.columns import iso_date, number_as
+from epispark.functions.columns import iso_date
 
 COUNTRY_CODE_PATTERN = r"^[A-Z]{3}$"
 
@@ -30,30 +32,34 @@ def is_country_code(c) -> F.Column:
     return (F.length(c) == 3) & c.rlike(COUNTRY_CODE_PATTERN)
 
 
-def body_schema(metrics: list[str] | None = None, with_place: bool = False):
-    """The map schema of a snapshot body, parsing only the raw fields of
-    the requested output metrics (all when None) plus the date, and the
-    country's continent, location and population when `with_place`."""
-    from pyspark.sql import types as T
-
+def entry_schema(metrics: list[str] | None = None, with_place: bool = False) -> T.StructType:
+    """One country's value in a body: its data points with only the raw fields
+    of the requested output metrics (all when None) and the date, and the
+    country's continent, location and population when `with_place`.  Counts
+    are written with decimals, so they are read as doubles, which hold whole
+    numbers up to 2^53 exactly."""
     wanted = None if metrics is None else set(metrics)
     fields = [T.StructField("date", T.StringType())] + [
-        T.StructField(raw, T.StringType()) for raw, out, _ in schemas.METRIC_SPEC if wanted is None or out in wanted
+        T.StructField(raw, T.StringType() if typ == schemas.STRING else T.DoubleType())
+        for raw, out, typ in schemas.METRIC_SPEC
+        if wanted is None or out in wanted
     ]
-    point = T.StructType(fields)
     place = [T.StructField(n, T.StringType()) for n in ("continent", "location", "population")] if with_place else []
-    return T.MapType(T.StringType(), T.StructType(place + [T.StructField("data", T.ArrayType(point))]))
+    return T.StructType(place + [T.StructField("data", T.ArrayType(T.StructType(fields)))])
 
 
 def explode_countries(snapshots: DataFrame, metrics: list[str] | None = None, with_place: bool = False) -> DataFrame:
     """One row per top-level key of each body: file_name, source,
     snapshot_date, country, entry (null for a null value)."""
-    return snapshots.select(
+    texts = snapshots.select(
         "file_name",
         "source",
         "snapshot_date",
-        F.explode(F.from_json("body", body_schema(metrics, with_place))).alias("country", "entry"),
-    )
+        F.explode(F.from_json("body", T.MapType(T.StringType(), T.StringType()))).alias("country", "text"),
+    ).repartition("file_name", "country")
+    # Without this option the strings "NaN" and "Infinity" would be numbers.
+    entry = F.from_json("text", entry_schema(metrics, with_place), {"allowNonNumericNumbers": "false"})
+    return texts.select("file_name", "source", "snapshot_date", "country", entry.alias("entry"))
 
 
 def discover_countries(snapshots: DataFrame) -> DataFrame:
@@ -108,7 +114,7 @@ def project_metrics(points: DataFrame, keep_version: bool = False, metrics: list
     wanted = None if metrics is None else set(metrics)
     cols = [iso_date(F.col("p.date")).alias("date"), F.col("country")]
     cols += [
-        number_as(F.col(f"p.{raw}"), typ).alias(out)
+        F.col(f"p.{raw}").try_cast(typ).alias(out)
         for raw, out, typ in schemas.METRIC_SPEC
         if wanted is None or out in wanted
     ]
@@ -129,19 +135,22 @@ def flatten_snapshots(
 VERSION_COLUMNS = ("snapshot_date", "file_name", "pos")
 
 
-def dedupe_snapshots(versions: DataFrame) -> DataFrame:
+def dedupe_snapshots(versions: DataFrame, keep_version: bool = False) -> DataFrame:
     """Keep, per (country, date), the point of the latest snapshot_date, and
     within one download the later array position.  Points with a null date
     cannot be matched to a day, so all of them pass through: each forms a
     group of its own (keyed by its version), which keeps the whole
-    resolution one aggregation over one scan of the raw files."""
-    out_cols = [c for c in versions.columns if c not in VERSION_COLUMNS]
-    value_cols = [c for c in out_cols if c not in ("date", "country")]
-    own_group = F.when(F.col("date").isNull(), F.struct(*VERSION_COLUMNS))
+    resolution one aggregation over one scan of the raw files.  With
+    `keep_version` the result can be resolved again together with others."""
+    out_cols = [c for c in versions.columns if keep_version or c not in VERSION_COLUMNS]
+    value_cols = [c for c in out_cols if c not in ("date", "country", *VERSION_COLUMNS)]
+    version = F.struct(*VERSION_COLUMNS)
+    own_group = F.when(F.col("date").isNull(), version)
+    kept = {c: F.col(f"m.version.{c}") for c in VERSION_COLUMNS} | {c: F.col(f"m.{c}") for c in value_cols}
     return (
         versions.groupBy("country", "date", own_group.alias("_own"))
-        .agg(F.max_by(F.struct(*value_cols), F.struct(*VERSION_COLUMNS)).alias("m"))
-        .select(*[F.col(c) if c in ("date", "country") else F.col(f"m.{c}").alias(c) for c in out_cols])
+        .agg(F.max_by(F.struct(version.alias("version"), *value_cols), version).alias("m"))
+        .select(*[kept.get(c, F.col(c)).alias(c) for c in out_cols])
     )
 
 
@@ -175,16 +184,14 @@ def country_summary(metrics: DataFrame) -> DataFrame:
 
 
 def load_counts(metrics: DataFrame) -> DataFrame:
-    """Rows loaded per country plus one overall row, in a single rollup."""
-    return (
-        metrics.rollup("country")
-        .agg(F.count(F.lit(1)).alias("rows"), F.grouping("country").alias("g"))
-        .select(
-            F.when(F.col("g") == 0, F.col("country")).alias("country"),
-            (F.col("g") == 1).alias("is_total"),
-            F.col("rows").cast("bigint").alias("rows"),
-        )
-    )
+    """Rows loaded per country plus one overall row, which is there even when
+    nothing was loaded."""
+    loaded = metrics.groupBy("country").agg(F.count(F.lit(1)).alias("rows"))
+    nothing = metrics.sparkSession.createDataFrame([(None, True, 0)], "country string, is_total boolean, rows long")
+    as_total = F.struct(F.lit(None).cast("string").alias("country"), F.lit(True).alias("is_total"), "rows")
+    as_country = F.struct("country", F.lit(False).alias("is_total"), "rows")
+    both = loaded.select(F.inline(F.array(as_country, as_total))).union(nothing)
+    return both.groupBy("country", "is_total").agg(F.sum("rows").alias("rows"))
 
 
 def continent_daily_metrics(snapshots: DataFrame) -> DataFrame:
@@ -205,8 +212,8 @@ def continent_daily_metrics(snapshots: DataFrame) -> DataFrame:
     versions = points.select(
         iso_date(F.col("p.date")).alias("date"),
         "country",
-        number_as(F.col("p.new_cases"), schemas.BIGINT).alias("new_cases"),
-        number_as(F.col("p.new_deaths"), schemas.BIGINT).alias("new_deaths"),
+        F.col("p.new_cases").try_cast("bigint").alias("new_cases"),
+        F.col("p.new_deaths").try_cast("bigint").alias("new_deaths"),
         "continent",
         *VERSION_COLUMNS,
     )
@@ -218,23 +225,30 @@ def continent_daily_metrics(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_revisions(snapshots: DataFrame) -> DataFrame:
+def dated_points(snapshots: DataFrame) -> DataFrame:
+    """Every download's figures per country and day.  Points without a date are
+    left out; of several points of one download for a day the later array
+    position counts."""
+    names = [out for _, out, _ in schemas.METRIC_SPEC]
+    return (
+        flatten_snapshots(snapshots)
+        .filter(F.col("date").isNotNull())
+        .groupBy("country", "date", "snapshot_date")
+        .agg(F.max_by(F.struct(*names), F.struct("file_name", "pos")).alias("m"))
+    )
+
+
+def revisions(points: DataFrame) -> DataFrame:
     """Days whose figures a country's download changed against its previous
     one: 'revised', 'added' within the days that the previous one covered, or
-    'removed'.  Points without a date are left out; of several points of one
-    download for a day the later array position counts.
+    'removed'.
 
-    Each point stands for its day twice, as the newer side of its own download
-    and as the older side of the next, and one aggregation brings the two
-    sides together.  The small table of downloads comes from a scan that
-    parses dates only."""
+    Each of the `dated_points` stands for its day twice, as the newer side of its
+    own download and as the older side of the next, and one aggregation brings
+    the two sides together.  The small table of downloads comes from the same
+    points, so callers should store these first."""
     names = [out for _, out, _ in schemas.METRIC_SPEC]
-    downloads = (
-        flatten_snapshots(snapshots, metrics=[])
-        .filter(F.col("date").isNotNull())
-        .groupBy("country", "snapshot_date")
-        .agg(F.max("date").alias("last_date"))
-    )
+    downloads = points.groupBy("country", "snapshot_date").agg(F.max("date").alias("last_date"))
     in_turn = Window.partitionBy("country").orderBy("snapshot_date")
     neighbours = downloads.select(
         "country",
@@ -243,13 +257,7 @@ def snapshot_revisions(snapshots: DataFrame) -> DataFrame:
         F.lag("last_date").over(in_turn).alias("previous_last"),
         F.lead("snapshot_date").over(in_turn).alias("next"),
     )
-    points = (
-        flatten_snapshots(snapshots)
-        .filter(F.col("date").isNotNull())
-        .groupBy("country", "date", "snapshot_date")
-        .agg(F.max_by(F.struct(*names), F.struct("file_name", "pos")).alias("m"))
-        .join(neighbours, ["country", "snapshot_date"])
-    )
+    points = points.join(neighbours, ["country", "snapshot_date"])
     as_newer = F.when(
         F.col("previous").isNotNull() & (F.col("date") <= F.col("previous_last")),
         F.struct(F.col("snapshot_date").alias("at"), F.col("previous").alias("before"), F.lit(True).alias("newer")),
@@ -286,3 +294,8 @@ def snapshot_revisions(snapshots: DataFrame) -> DataFrame:
         )
         .filter(F.col("change").isNotNull())
     )
+
+
+def snapshot_revisions(snapshots: DataFrame) -> DataFrame:
+    """`revisions` straight from landed snapshots."""
+    return revisions(dated_points(snapshots))

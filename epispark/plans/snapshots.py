@@ -96,7 +96,9 @@ def continent_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days that each download revised, filled in late or withdrew."""
-    return ops.snapshot_revisions(read_snapshot_files(spark, tables_dir))
+    path = f"{new_run_dir(spark, 'snapshot-points')}/points"
+    ops.dated_points(read_snapshot_files(spark, tables_dir)).write.parquet(path)
+    return ops.revisions(spark.read.parquet(path))
 
 
 def warehouse_case_reports(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epispark.session import new_run_dir
-from epispark.sources.tables import table_path
-from epispark.streaming import feeds, live_stats, messages, patients, snapshots
+from epispark.sources.tables import read_case_records, table_path
+from epispark.streaming import case_board, country_summary, feeds, live_stats, messages, patients, snapshots
 from epispark.streaming.common import single_file_glob
 
 
@@ -49,3 +49,18 @@ def stream_patient_latest(spark: SparkSession, tables_dir: str, root: str | None
     return patients.stream_patient_latest(
         spark, _source(tables_dir, "patient_records"), root or new_run_dir(spark, "stream_patient_latest")
     )
+
+
+def stream_case_board(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    return case_board.stream_case_board(
+        spark,
+        _source(tables_dir, "feed_messages"),
+        read_case_records(spark, tables_dir),
+        root or new_run_dir(spark, "stream_case_board"),
+    )
+
+
+def stream_country_summary(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    return country_summary.stream_country_summary(
+        spark, _source(tables_dir, "snapshot_files"), root or new_run_dir(spark, "stream_country_summary")
+    )

@@ -74,20 +74,6 @@ METRIC_SPEC: list[tuple[str, str, T.DataType]] = [
 
 METRIC_COLUMNS = [out for _, out, _ in METRIC_SPEC]
 
-# Data point as read from JSON: every field as text, so a number written as
-# 130.0, 1e3 or a stray string never spoils its neighbours; the typed cast
-# happens afterwards, field by field.
-RAW_POINT_SCHEMA = T.StructType(
-    [T.StructField("date", STRING)]
-    + [T.StructField(raw, STRING) for raw, _, _ in METRIC_SPEC]
-)
-
-# A snapshot body: an object keyed by country code whose values carry the
-# `data` array.  Reading it as a map makes countries rows, not columns.
-SNAPSHOT_BODY_SCHEMA = T.MapType(
-    STRING, T.StructType([T.StructField("data", T.ArrayType(RAW_POINT_SCHEMA))])
-)
-
 DAILY_METRICS_SCHEMA = T.StructType(
     [T.StructField("date", DATE), T.StructField("country", STRING)]
     + [T.StructField(out, typ) for _, out, typ in METRIC_SPEC]

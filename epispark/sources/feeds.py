@@ -12,6 +12,7 @@ only when no feed succeeds.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,6 +107,8 @@ def line_feeds(lines: Callable[[], DataFrame]) -> list[Feed]:
     return feeds
 
 
+MAX_FEEDS_AT_ONCE = 8
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("source", T.StringType()),
@@ -118,18 +121,19 @@ REPORT_SCHEMA = T.StructType(
 
 def ingest_sources(spark: SparkSession, feeds: list[Feed], store_root: str) -> DataFrame:
     """Land each feed under `store_root/<feed>` partitioned by source and
-    date.  Returns one report row per feed: source, ok, rows (distinct files
-    landed), error."""
-    report = []
-    for feed in feeds:
+    date, all feeds at the same time.  Returns one report row per feed: source,
+    ok, rows (distinct files landed), error."""
+
+    def land(feed: Feed) -> tuple:
+        store = f"{store_root.rstrip('/')}/{feed.name.replace(' ', '_').lower()}"
         try:
-            files = feed.files()
-            store = f"{store_root.rstrip('/')}/{feed.name.replace(' ', '_').lower()}"
-            land_partitions(files, store, ["source", "snapshot_date"], spread_by=["file_name"])
-            landed = files.select(F.count_distinct("file_name")).first()[0]
-            report.append((feed.name, True, int(landed), None))
+            landed = land_partitions(feed.files(), store, ["source", "snapshot_date"], spread_by=["file_name"])
         except Exception as exc:  # a failing feed must not stop the others
-            report.append((feed.name, False, None, f"{type(exc).__name__}: {exc}"))
+            return feed.name, False, None, f"{type(exc).__name__}: {exc}"
+        return feed.name, True, landed, None
+
+    with ThreadPoolExecutor(max_workers=max(1, min(len(feeds), MAX_FEEDS_AT_ONCE))) as pool:
+        report = list(pool.map(land, feeds))
     if not any(ok for _, ok, _, _ in report):
         raise RuntimeError("every feed failed: " + "; ".join(f"{s}: {e}" for s, _, _, e in report))
     return spark.createDataFrame(report, REPORT_SCHEMA)

@@ -113,25 +113,27 @@ def create_metrics_table(spark: SparkSession, table: str, location: str) -> None
         spark.catalog.createTable(table, path=location, source="parquet", schema=DAILY_METRICS_SCHEMA)
 
 
-def land_partitions(
-    df: DataFrame, store: str, partition_by: list[str], spread_by: list[str] | None = None, spread: bool = True
-) -> None:
+def land_partitions(df: DataFrame, store: str, partition_by: list[str], spread_by: list[str] | None = None) -> int:
     """Write df under its partition values, replacing only the partitions
-    present in df (dynamic partition overwrite); other days stay.
+    present in df (dynamic partition overwrite); other days stay.  Returns the
+    number of distinct file_names, counted while they are written: exact up to
+    a million, then within a fraction of a percent.
 
     Rows are first gathered by partition value plus `spread_by` (e.g. the
-    file name), so that a folder gets few files.  The hint leaves the number
-    of tasks to adaptive execution, which sizes them by bytes and splits a
-    day or file that is too large for one task.  `spread=False` writes df as
-    it is partitioned, for input that is already distributed by file."""
-    if spread:
-        df = df.hint("rebalance", *[F.col(c) for c in [*partition_by, *(spread_by or [])]])
+    file name), so that a folder gets few files, in as many tasks as a shuffle
+    of the session has: opening folders takes longer than writing small files,
+    so the bytes alone would ask for too few."""
+    slots = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = Observation(f"files_{uuid.uuid4().hex}")
     (
-        df.write.mode("overwrite")
+        df.repartition(slots, *partition_by, *(spread_by or []))
+        .observe(counted, F.theta_sketch_estimate(F.theta_sketch_agg("file_name", 20)).alias("files"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(store)
     )
+    return int(counted.get.get("files") or 0)
 
 
 CASE_JSON_FIELDS = [

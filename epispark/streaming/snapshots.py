@@ -1,109 +1,68 @@
 """Flatten snapshot files incrementally as they arrive.
 
-Each micro-batch keeps the snapshot files it received (by download date and
-batch), then recomputes the flattened points of every download date it
-touched from all files received for that date so far, replacing that date's
-earlier output (dynamic partition overwrite).  A download whose shards
-arrive in different batches is therefore complete once its last shard is
-in, and a replayed batch rewrites the same partitions with the same rows.
-
-The current daily metrics table is the stored points resolved with the
-same rule as the batch ETL (newest download wins per country and day), so
-the stream's result equals the batch job over the same files.  The job
+Each micro-batch parses only the files it received and adds their points to a
+versioned table, which keeps the newest download's point of every country and
+day.  A download may therefore arrive in any number of batches, in any order and
+more than once; the result equals the batch job over the same files.  The job
 keeps no streaming state: a later download may revise any past day, so a
 watermark on the data date would drop corrections.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epispark import schemas
+from epispark.functions.columns import iso_date
 from epispark.operators import snapshots as ops
-from epispark.sources.sinks import land_partitions
-from epispark.streaming.common import file_stream, read_batches, run_until_caught_up, write_batch_folder
+from epispark.sources.versions import VersionedTable
+from epispark.streaming.common import file_stream, run_until_caught_up
 
+VERSION_FIELDS = [
+    T.StructField("snapshot_date", T.DateType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("pos", T.IntegerType()),
+]
+POINT_SCHEMA = T.StructType([*schemas.DAILY_METRICS_SCHEMA.fields, *VERSION_FIELDS])
 
-@dataclass(frozen=True)
-class SnapshotStreamPaths:
-    root: str
 
-    @property
-    def received(self) -> str:
-        return f"{self.root}/received"
+def points_table(spark: SparkSession, root: str, schema: T.StructType = POINT_SCHEMA) -> VersionedTable:
+    """The newest download's points, with the version each comes from."""
+    return VersionedTable(spark, f"{root.rstrip('/')}/points", schema, lambda rows: ops.dedupe_snapshots(rows, keep_version=True))
 
-    @property
-    def points(self) -> str:
-        return f"{self.root}/points"
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/_checkpoint"
+def batch_handler(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
+    """What is done with each micro-batch of snapshot files."""
+    points = points_table(spark, root)
 
-
-POINT_VERSION_COLUMNS = schemas.DAILY_METRICS_SCHEMA.fieldNames() + ["file_name", "pos"]
-
-
-def _process_batch(spark: SparkSession, paths: SnapshotStreamPaths):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        received = read_batches(spark, paths.received, schemas.SNAPSHOT_FILES_SCHEMA)
-        earlier_names = received.filter(F.col("batch_id") < batch_id).select("file_name")
-        # A file delivered again is the same file: keep only names not
-        # received by an earlier batch (names only, bodies are never
-        # aggregated).
-        files = (
-            batch.select(*schemas.SNAPSHOT_FILES_SCHEMA.fieldNames())
-            .dropDuplicates(["file_name"])
-            .join(earlier_names, "file_name", "left_anti")
-        )
-        write_batch_folder(files, paths.received, batch_id, partition_by=["snapshot_date"])
-        current = read_batches(spark, paths.received, schemas.SNAPSHOT_FILES_SCHEMA).filter(
-            F.col("batch_id") <= batch_id
-        )
-        touched = current.filter(F.col("batch_id") == batch_id).select("snapshot_date").distinct()
-        current_files = current.join(touched, "snapshot_date", "left_semi").drop("batch_id")
-        points = ops.flatten_snapshots(current_files).select(*POINT_VERSION_COLUMNS, "snapshot_date")
-        land_partitions(points, paths.points, ["snapshot_date"], spread=False)
+        points.add(ops.flatten_snapshots(batch), batch_id)
 
     return handle
 
 
-def start_snapshot_stream(
-    spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None
-):
-    """Start the stream over the snapshot files under `source` (a folder or
-    glob of Parquet files with file_name, source, snapshot_date, body)."""
-    paths = SnapshotStreamPaths(root.rstrip("/"))
-    stream = file_stream(spark, source, schemas.SNAPSHOT_FILES_SCHEMA, max_files_per_trigger)
+def _start(spark: SparkSession, files: DataFrame, root: str):
     return (
-        stream.writeStream.foreachBatch(_process_batch(spark, paths))
-        .option("checkpointLocation", paths.checkpoint)
+        files.writeStream.foreachBatch(batch_handler(spark, root))
+        .option("checkpointLocation", f"{root.rstrip('/')}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
 
 
+def start_snapshot_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None):
+    """Start the stream over the snapshot files under `source` (a folder or
+    glob of Parquet files with file_name, source, snapshot_date, body)."""
+    return _start(spark, file_stream(spark, source, schemas.SNAPSHOT_FILES_SCHEMA, max_files_per_trigger), root)
+
+
 def current_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The daily metrics table as of the last processed batch."""
-    paths = SnapshotStreamPaths(root.rstrip("/"))
-    from pyspark.sql import types as T
-
-    schema = T.StructType(
-        [f for f in schemas.DAILY_METRICS_SCHEMA.fields]
-        + [T.StructField("file_name", T.StringType()), T.StructField("pos", T.IntegerType()),
-           T.StructField("snapshot_date", T.DateType())]
-    )
-    try:
-        points = spark.read.schema(schema).parquet(paths.points)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            points = spark.createDataFrame([], schema)
-        else:
-            raise
-    return ops.dedupe_snapshots(points)
+    return points_table(spark, root).read().select(schemas.DAILY_METRICS_SCHEMA.fieldNames())
 
 
 def stream_snapshots(
@@ -123,9 +82,6 @@ def start_snapshot_file_stream(
     out as <yyyy-MM-dd>/<file>.json (one file per row, read whole; the
     download date is the folder's date), with the same batch handling as
     the table stream."""
-    from epispark.functions.columns import iso_date
-
-    paths = SnapshotStreamPaths(root.rstrip("/"))
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -136,9 +92,4 @@ def start_snapshot_file_stream(
         iso_date(F.regexp_extract(path, r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)).alias("snapshot_date"),
         F.col("value").alias("body"),
     )
-    return (
-        files.writeStream.foreachBatch(_process_batch(spark, paths))
-        .option("checkpointLocation", paths.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _start(spark, files, root)

@@ -148,11 +148,11 @@ def test_parse_messages_rules(spark):
 def test_replayed_batch_leaves_output_unchanged(spark, scratch_dir, batches):
     """Running a foreachBatch handler twice for the same batch id gives the
     same output as running it once."""
-    from epispark.streaming.snapshots import SnapshotStreamPaths, _process_batch, current_metrics
+    from epispark.streaming.snapshots import batch_handler, current_metrics
 
     files = tables.read_snapshot_files(spark, tables_dir(SCALE))
     root = os.path.join(scratch_dir, "out")
-    handle = _process_batch(spark, SnapshotStreamPaths(root))
+    handle = batch_handler(spark, root)
     for b in range(batches):
         handle(files, b)
     first = _multiset(current_metrics(spark, root))
@@ -247,7 +247,8 @@ def test_parse_messages_matches_rules(spark, scale):
 
 
 @pytest.mark.parametrize("name", ["stream_case_feeds", "stream_feed_messages", "stream_patient_latest",
-                                  "stream_live_stats", "stream_snapshots"])
+                                  "stream_live_stats", "stream_snapshots", "stream_case_board",
+                                  "stream_country_summary"])
 def test_registered_streams_resume_without_repeating(spark, scratch_dir, name):
     """Running a stream job again on the same folder reads no file twice:
     the result is unchanged."""
