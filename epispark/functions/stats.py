@@ -31,6 +31,20 @@ def erfc(x: Column) -> Column:
     return t * poly * F.exp(-(x * x))
 
 
+def tail_probability(z: Column) -> Column:
+    """Two-sided normal tail beyond z >= 0, to about ten digits however small it
+    is: a power series up to 3, a continued fraction beyond."""
+    square = z * z
+    series = F.lit(1.0)
+    for n in range(40, 0, -1):
+        series = F.lit(1.0) + square / F.lit(2.0 * n + 1) * series
+    fraction = z
+    for n in range(60, 0, -1):
+        fraction = z + F.lit(float(n)) / fraction
+    density = F.exp(-square / F.lit(2.0)) * F.lit(math.sqrt(2 / math.pi))
+    return F.when(z < 3, F.lit(1.0) - density * z * series).otherwise(density / fraction)
+
+
 def z_value(confidence: float = 0.95) -> float:
     """Two-sided normal quantile for `confidence`, rounded to 6 decimals as in
     published tables (1.959964 for 95%)."""
@@ -45,7 +59,7 @@ def relative_risk_columns(
     alpha: float = 0.05,
     confidence: float = 0.95,
 ) -> dict[str, Column]:
-    """Rates, their ratio, Katz interval, p-value and significance flag.
+    """Rates, their ratio, Katz interval, z-score, p-value and significance flag.
 
     Rates are percentages of cases.  The ratio is null when the population
     rate is 0 or null.  Interval, p-value and flag are null when a or c is 0,
@@ -63,13 +77,15 @@ def relative_risk_columns(
     usable = ratio.isNotNull() & (ratio > 0) & (a_d != 0) & (c_d != 0) & se.isNotNull()
     log_ratio = F.log(ratio)
     z = F.lit(z_value(confidence))
-    p_value = F.when(usable, erfc(F.abs(log_ratio) / se / F.lit(math.sqrt(2.0))))
+    z_score = F.when(usable, F.abs(log_ratio) / se)
+    p_value = erfc(z_score / F.lit(math.sqrt(2.0)))
     return {
         "cohort_rate": cohort_rate,
         "population_rate": population_rate,
         "mortality_ratio": ratio,
         "confidence_interval_lower": F.when(usable, F.exp(log_ratio - z * se)),
         "confidence_interval_upper": F.when(usable, F.exp(log_ratio + z * se)),
+        "z_score": z_score,
         "p_value": p_value,
         "statistical_significance": F.when(usable, p_value < F.lit(alpha)),
     }

@@ -44,12 +44,8 @@ class VersionedTable:
         self._written: list[str] = []
 
     def _manifests(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST).parquet(f"{self.root}/manifests")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc):
-                return None
-            raise
+        path = f"{self.root}/manifests"
+        return self.spark.read.schema(MANIFEST).parquet(path) if self._exists(path) else None
 
     def live_folders(self, below: int | None = None) -> list[str]:
         """Folders of the newest version, or of the newest below a number."""
@@ -96,10 +92,14 @@ class VersionedTable:
         rows.select(self.schema.fieldNames()).write.mode("overwrite").parquet(self._path(folder))
         self._written = [f for f in self._written if f != folder] + [folder]
 
-    def _on_storage(self, folder: str):
-        """The storage that holds a folder, and its path there."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._path(folder))
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+    def _on_storage(self, path: str):
+        """The storage that holds a path, and the path as it knows it."""
+        found = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), found
+
+    def _exists(self, path: str) -> bool:
+        storage, found = self._on_storage(path)
+        return storage.exists(found)
 
     def expired_folders(self) -> list[str]:
         """Paths of data that none of the last `keep_versions` versions
@@ -114,13 +114,13 @@ class VersionedTable:
         kept = versions[-self.keep_versions :]
         named = {r.folder for r in manifests.filter(F.col("version").isin(kept)).collect()} | {str(kept[-1])}
         possible = [folder for v in versions for folder in (str(v), f"{v}-whole") if folder not in named]
-        return [folder for folder in possible if (place := self._on_storage(folder))[0].exists(place[1])]
+        return [folder for folder in possible if self._exists(self._path(folder))]
 
     def _remove_own_expired(self) -> None:
         """Remove what this object wrote itself and nobody reads any more."""
         if len(self._written) <= 2 * self.keep_versions:
             return
         for folder in set(self._expired()) & set(self._written):
-            storage, path = self._on_storage(folder)
+            storage, path = self._on_storage(self._path(folder))
             storage.delete(path, True)
             self._written.remove(folder)
