@@ -10,18 +10,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Words in a run, and the similarity from which a window counts as a copy.
 RUN_WORDS = 5
 SIMILARITY = 0.8
-#: Characters of benchmark text up to which its word runs are broadcast.
-BROADCAST_CHARS = 20_000_000
+#: Characters of benchmark text up to which its word runs, of five times that size, are broadcast.
+BROADCAST_CHARS = 4_000_000
 
 
 def _words(text: Column) -> Column:
-    return F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
+    parts = F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
+    return F.array_remove(parts, "")
 
 
 def _run_hashes(words: str, size: int = RUN_WORDS) -> Column:
@@ -49,14 +50,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     of documents or items, match nothing; an item of fewer than five words is
     one run.  Repeated items are all reported; repeated rows of a document
     count once.  Only doc_id, item_id and text are read, so other columns may
-    have any name.  Empty tables give no rows.
+    have any name.  Empty tables give no rows.  A document without doc_id is never
+    reported.
 
     The benchmark's word runs are broadcast if its text is small enough, and
     joined by a shuffle otherwise.  Shared runs are gathered by document and item;
     only documents with enough of them are cut into windows.
     """
     items = (
-        benchmark.select("item_id", F.filter(_words(F.col("text")), lambda w: w != "").alias("item_words"))
+        benchmark.select("item_id", _words(F.col("text")).alias("item_words"))
         .where(F.size("item_words") > 0)
         .select("item_id", F.size("item_words").alias("n_words"), "item_words", _runs("item_words").alias("item_runs"))
         .withColumn("least", SIMILARITY * _weight(F.col("item_runs")) - 1e-6)
@@ -88,12 +90,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.struct("at", "weight")).alias("hits"))
         .where("aggregate(hits, 0L, (total, h) -> total + h.weight) >= least")
     )
+    # A hit counts for every window that starts up to `reach` words before it, so
+    # what a window holds only changes where a hit enters or leaves.
     reach = f"greatest(n_words - {RUN_WORDS}, 0)"
-    starts = F.expr(f"array_distinct(flatten(transform(hits, h -> sequence(greatest(h.at - {reach}, 0), h.at))))")
-    inside = f"aggregate(hits, 0L, (total, h) -> total + if(h.at between start and start + {reach}, h.weight, 0))"
+    changes = f"flatten(transform(hits, h -> array(named_struct('start', greatest(h.at - {reach}, 0), 'weight', h.weight), named_struct('start', h.at + 1, 'weight', -h.weight))))"
+    pair = Window.partitionBy("doc_id", "item_id", "n_words", "least").orderBy("start")
     places = (
-        shared.select("doc_id", "item_id", "n_words", "least", "hits", F.explode(starts).alias("start"))
-        .where(f"{inside} >= least")
+        shared.select("doc_id", "item_id", "n_words", "least", F.expr(f"inline({changes})"))
+        .withColumns({"held": F.sum("weight").over(pair), "until": F.lead("start").over(pair) - 1})
+        .where("held >= least and until >= start")
+        .select("doc_id", "item_id", "n_words", F.explode(F.sequence("start", "until")).alias("start"))
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("item_id", "start", "n_words")).alias("windows"))
     )
@@ -118,5 +124,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no copy of a benchmark item, with all columns."""
+    """The documents that hold no copy of a benchmark item, with all columns.
+    Null and empty texts stay, as do rows without doc_id; repeated rows stay or
+    go together, and empty tables give no rows."""
     return docs.join(find_contamination(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

@@ -55,3 +55,21 @@ def test_short_items_are_found_inside_longer_texts(spark):
     items = spark.createDataFrame([(1, "Two plus two"), (2, "mostly"), (3, "two two")], "item_id long, text string")
     got = {(r.doc_id, r.item_id, r.start_word) for r in decontaminate.find_contamination(docs, items).collect()}
     assert got == {(1, 1, 4), (1, 2, 9)}
+
+
+def test_a_long_text_that_repeats_an_item(spark):
+    # Made-up texts: one item over and over, and one word over and over.
+    item = "one two three four five six seven eight"
+    texts = [(1, '"' + f"{item} " * 40_000), (2, "same " * 100_000), (3, "other words")]
+    items = spark.createDataFrame([(1, item), (2, "same " * 12)], "item_id long, text string")
+    found = decontaminate.find_contamination(spark.createDataFrame(texts, "doc_id long, text string"), items)
+    assert {(r.doc_id, r.item_id, r.start_word, r.similarity) for r in found.collect()} == {(1, 1, 0, 1.0), (2, 2, 0, 1.0)}
+
+
+def test_documents_that_stay(spark):
+    # Made-up texts.
+    item = "the quick brown fox jumps over the lazy dog near the river bank"
+    rows = [(1, f"so {item} today"), (1, f"so {item} today"), (2, None), (3, ""), (None, item), (4, "clean text"), (4, "clean text")]
+    docs, items = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string")
+    kept = decontaminate.drop_contaminated(docs, items).collect()
+    assert sorted(((r.doc_id or 0), r.text or "") for r in kept) == [(0, item), (2, ""), (3, ""), (4, "clean text"), (4, "clean text")]
