@@ -20,7 +20,7 @@ from epispark.session import new_run_dir
 from epispark.sources import feeds as feed_sources
 from epispark.sources import sinks
 from epispark.sources import snapshots as snap_sources
-from epispark.sources.tables import read_feed_lines, read_snapshot_files
+from epispark.sources.tables import read_feed_lines, read_snapshot_files, scan_metrics
 
 
 @dataclass
@@ -48,7 +48,7 @@ def run_snapshot_etl(
     rows = sinks.replace_table(spark, metrics, metrics_table, warehouse_dir)
     if rows == 0:
         return EtlResult(0, None, None, None)
-    written = spark.table(metrics_table)
+    written = scan_metrics(spark, metrics_table)
     sinks.replace_table(spark, ops.country_summary(written), summary_table, warehouse_dir)
     return EtlResult(rows, written, spark.table(summary_table), ops.load_counts(written))
 

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,17 +24,26 @@ from epispark.sources.sinks import land_partitions
 
 
 def read_feed_files(spark: SparkSession, glob: str, root: str = "") -> DataFrame:
-    """Read CSV feed files into (file_name, line_no, line).  Each file is
-    read whole and split into numbered lines, so line 1 is known to be the
-    header; file_name is the path relative to `root` when given."""
-    raw = spark.read.text(glob, wholetext=True)
+    """Read CSV feed files into (file_name, line_no, line); file_name is the
+    path relative to `root` when given.
+
+    Large files are read in blocks by several tasks.  A line's number is its
+    place in its block plus the lines of the blocks before it, which a first
+    scan counts.  Only a newline ends a line, so carriage returns stay."""
     path = F.col("_metadata.file_path")
     name = F.regexp_replace(path, "^" + root.rstrip("/") + "/", "") if root else path
-    # A final newline ends the last line; it does not start another one.
-    text = F.regexp_replace("value", "\n$", "")
-    exploded = raw.select(name.alias("file_name"), F.posexplode(F.split(text, "\n", -1)).alias("i", "line"))
-    counted = exploded.withColumn("line_no", (F.col("i") + 1).cast("bigint"))
-    return counted.select("file_name", "line_no", "line")
+    lines = spark.read.text(glob, lineSep="\n").select(
+        name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        # Rises by one with every line of a block, as a task reads blocks one after the other.
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    blocks = lines.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    numbered = lines.join(before, ["file_name", "block"])
+    return numbered.select("file_name", (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"), "line")
 
 
 def read_feed_csv(spark: SparkSession, glob: str, feed: str) -> tuple[DataFrame, DataFrame]:
