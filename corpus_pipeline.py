@@ -1,7 +1,9 @@
 """From raw documents to token ids: toxic texts, near copies and benchmark
 leaks are taken out, secrets are masked, and what is left is encoded.
 
-Each stage reads what its predecessor wrote, so a stage that is lost starts
+Every stage takes null and empty texts as texts without words and keeps them,
+treats repeated rows alike and returns an empty table for an empty one.  Each
+stage reads what its predecessor wrote, so a stage that is lost starts
 from files and not from the beginning.
 """
 
@@ -33,9 +35,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
-def with_masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets in their texts masked."""
-    masked = secret_scan.redact_secrets(docs, new_run_dir(spark, "secret-ledger"))
+def with_masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger: str | None = None) -> DataFrame:
+    """All documents, with secrets in their texts masked.  A `ledger` folder of
+    earlier runs spares texts that it knows another scan."""
+    masked = secret_scan.redact_secrets(docs, ledger or new_run_dir(spark, "secret-ledger"))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -59,10 +59,12 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.encode_documents(_table(spark, tables_dir, "documents"), _vocabulary(), digests=True)
 
 
-def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets in every document: counts and places of each kind."""
+def document_secrets(spark: SparkSession, tables_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document: counts and places of each kind.  Texts that
+    the `ledger` folder of earlier runs knows are not scanned again; without
+    one, a new ledger is begun."""
     found = secret_scan.scan_versions(
-        _table(spark, tables_dir, "documents"), new_run_dir(spark, "secret-ledger"), ["doc_id"]
+        _table(spark, tables_dir, "documents"), ledger or new_run_dir(spark, "secret-ledger"), ["doc_id"]
     )
     base = F.filter("secrets", lambda s: s["order"] < len(secret_scan.BASE_RULES))
 
