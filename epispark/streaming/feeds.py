@@ -1,19 +1,22 @@
 """Load CSV feed files into case rows as they arrive.
 
 The stream carries feed lines (file_name, line_no, line).  Each micro-batch
-drops the lines already loaded by an earlier batch (a ledger of file names
-and line numbers, one folder per batch), parses the rest with the batch parser
-and writes the valid rows, with ids and stamps, to the case store and the
-rejected lines to the quarantine, in folders named by the batch id.  A replayed batch overwrites its own folders and consults only
-the ledger of earlier batches, so it produces the same output again.  A
-feed file's lines may arrive in several source files and batches.
+drops the lines already loaded by an earlier batch, parses the rest with the
+batch parser and writes the valid rows, with ids and stamps, to the case store
+and the rejected lines to the quarantine, in folders named by the batch id.  A
+replayed batch overwrites its own folders and consults only what earlier batches
+noted, so it produces the same output again.  A feed file's lines may arrive in
+several source files and batches.
+
+Loaded lines are noted by the day in their file's name, so that a batch reads
+the notes of its own days only, and every batch notes the last id it gave out.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +33,15 @@ REJECT_SCHEMA = T.StructType(
         T.StructField("reason", T.StringType()),
     ]
 )
-LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())])
+LEDGER_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()), T.StructField("day", T.StringType())]
+)
+LAST_ID_SCHEMA = T.StructType([T.StructField("last_id", T.LongType())])
+
+
+def _day() -> Column:
+    """The day in a file's name, with a letter before it as it is never empty."""
+    return F.concat(F.lit("d"), F.regexp_extract("file_name", r"[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)).alias("day")
 
 
 @dataclass(frozen=True)
@@ -49,6 +60,10 @@ class FeedStreamPaths:
     def ledger(self) -> str:
         return f"{self.root}/lines"
 
+    @property
+    def last_ids(self) -> str:
+        return f"{self.root}/last_ids"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -59,10 +74,11 @@ def _process_batch(spark: SparkSession, paths: FeedStreamPaths):
         first = batch.select("loaded_at").first()
         if first is None:
             return
-        seen = read_batches(spark, paths.ledger, LEDGER_SCHEMA).filter(F.col("batch_id") < batch_id)
-        loaded_at = F.lit(first.loaded_at)
-        earlier = read_batches(spark, paths.rows, schemas.CASE_RECORDS_SCHEMA).filter(F.col("batch_id") < batch_id)
-        last_id = earlier.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        loaded_at, before = F.lit(first.loaded_at), F.col("batch_id") < batch_id
+        days = [row.day for row in batch.select(_day()).distinct().collect()]
+        seen = read_batches(spark, paths.ledger, LEDGER_SCHEMA).filter(before & F.col("day").isin(days))
+        noted = read_batches(spark, paths.last_ids, LAST_ID_SCHEMA).filter(before)
+        last_id = noted.agg(F.coalesce(F.max("last_id"), F.lit(0))).first()[0]
         fresh = batch.drop("loaded_at").join(seen.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
         parsed = ops.parse_lines(fresh).persist()
         try:
@@ -80,7 +96,10 @@ def _process_batch(spark: SparkSession, paths: FeedStreamPaths):
             )
         finally:
             parsed.unpersist()
-        write_batch_folder(fresh.select("file_name", "line_no").distinct(), paths.ledger, batch_id)
+        loaded = read_batches(spark, paths.rows, schemas.CASE_RECORDS_SCHEMA).filter(F.col("batch_id") == batch_id)
+        last = loaded.agg(F.coalesce(F.max("id"), F.lit(last_id)).alias("last_id"))
+        write_batch_folder(last, paths.last_ids, batch_id)
+        write_batch_folder(fresh.select("file_name", "line_no", _day()).distinct(), paths.ledger, batch_id, partition_by=["day"])
 
     return handle
 
