@@ -87,16 +87,19 @@ def non_negative_pu(
     base = float(np.log(prior / (1 - prior)))
     if not toxic or not unlabelled:
         return ToxicityModel(base)
-    shares = []
+    held = []
     for rows in (toxic, unlabelled):
-        held = np.zeros(BUCKETS, np.float32)
+        held.append(np.zeros(BUCKETS, np.float32))
         for row in rows:
-            held[np.unique(row)] += 1
-        shares.append(held / np.float32(len(rows)))
+            held[-1][np.unique(row)] += 1
+    # Only features of some toxic texts can be chosen; the rest of the long arrays is let go.
+    some = np.flatnonzero(held[0] >= 3)
+    shares = [counts[some] / np.float32(len(rows)) for counts, rows in zip(held, (toxic, unlabelled))]
+    del held
     lift = shares[0] / np.maximum(shares[1], 0.5 / len(unlabelled))
     error = np.sqrt(np.maximum(shares[1], 1 / len(unlabelled)) * (1 / len(toxic) + 1 / len(unlabelled)))
-    chosen = np.flatnonzero((lift >= LIFT) & (shares[0] - shares[1] >= ERRORS * error) & (shares[0] * len(toxic) >= 3))
-    chosen = chosen[np.argsort(-shares[0][chosen] * np.log(lift[chosen]), kind="stable")][:FEATURES]
+    chosen = np.flatnonzero((lift >= LIFT) & (shares[0] - shares[1] >= ERRORS * error))
+    chosen = some[chosen[np.argsort(-shares[0][chosen] * np.log(lift[chosen]), kind="stable")][:FEATURES]]
     place = np.full(BUCKETS, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
 
