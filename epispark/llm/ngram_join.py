@@ -1,8 +1,9 @@
 """Near copies by the Jaccard similarity of their word runs.
 
 Texts with equal sets of runs are one text with several copies.  MinHash bands
-gather the others into groups that may hold similar pairs.  Within a group the
-MinHash values of two texts are compared a few at a time, and the pair is
+gather the others into groups that may hold similar pairs: the texts of one band,
+or a whole component of bands that share texts where that copies fewer texts.
+Within a group the MinHash values of two texts are compared a few at a time, and the pair is
 dropped as soon as the posterior probability that its similarity reaches the
 threshold falls below a tolerance; the pairs that remain are verified exactly.
 """
@@ -88,8 +89,8 @@ def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, batch.num_rows, 1000):
             part = batch.slice(start, 1000)
             runs = [run_hashes(text.as_py()).tobytes() for text in part.column("text")]
-            columns = [part.column(name) for name in ("node", "cluster", "blocks", "copies")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(runs, pa.binary())], ["node", "cluster", "blocks", "copies", "runs"])
+            columns = [part.column(name) for name in ("node", "groups", "copies")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(runs, pa.binary())], ["node", "groups", "copies", "runs"])
 
 
 def least_matches(compared: int) -> int:
@@ -106,9 +107,12 @@ def least_matches(compared: int) -> int:
 LEAST_MATCHES = {step: least_matches(step) for step in STEPS}
 
 
-def similar_pairs(runs: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def similar_pairs(
+    runs: list[np.ndarray], left: np.ndarray, right: np.ndarray, met: int = 0
+) -> Iterator[tuple[int, np.ndarray]]:
     """Of each text in `left` its place and the places in `right`, after its own
-    where a text is on both sides, of those at least as similar as SIMILARITY."""
+    where a text is on both sides, of those at least as similar as SIMILARITY.
+    Pairs that share one of the first `met` bands are left out: they meet there."""
     values = np.array([min_hashes(r) for r in runs])
     sizes = np.array([len(r) for r in runs])
     ids, owners = np.concatenate([runs[i] for i in right]), np.repeat(right, sizes[right])
@@ -123,6 +127,9 @@ def similar_pairs(runs: list[np.ndarray], left: np.ndarray, right: np.ndarray) -
             matches += (values[rest, before:step] == values[i, before:step]).sum(axis=1)
             kept = matches >= LEAST_MATCHES[step]
             rest, matches, before = rest[kept], matches[kept], step
+        if met:
+            equal = values[rest, : met * ROWS] == values[i, : met * ROWS]
+            rest = rest[~equal.reshape(len(rest), met, ROWS).all(axis=2).any(axis=1)]
         if not len(rest):
             continue
         starts, ends = np.searchsorted(ids, runs[i]), np.searchsorted(ids, runs[i], side="right")
@@ -138,7 +145,7 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     to here, directly or through others."""
     lo, hi = int(rows["lo"].iloc[0]), int(rows["hi"].iloc[0])
     results = []
-    for _, group in rows.groupby("cluster", sort=False):
+    for (_, met), group in rows.groupby(["cluster", "met"], sort=False):
         if len(group) < 2:
             continue
         group = group.sort_values("node", kind="stable")
@@ -156,7 +163,7 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
                 i = root[i]
             return i
 
-        for i, partners in similar_pairs(runs, left, right):
+        for i, partners in similar_pairs(runs, left, right, int(met)):
             partners = partners[nodes[partners] != nodes[i]]
             links[i] += copies[partners].sum()
             links[partners] += copies[i]
@@ -168,6 +175,27 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(results) if results else pd.DataFrame({"node": [], "linked": [], "links": []}).astype("int64")
 
 
+def groups_of(bands: DataFrame, components: DataFrame) -> DataFrame:
+    """The groups in which each text is compared: node, cluster, blocks, and met,
+    the number of bands whose pairs are left to other groups.
+
+    A text is copied once for each block of its group.  A component whose texts
+    mostly share bands is one group; one that is a long chain of small bands is
+    compared band by band, whichever makes fewer copies."""
+    copied = F.col("size") * F.ceil(F.col("size") / BLOCK)
+    texts = components.groupBy("component").agg(F.count("*").alias("size")).withColumn("whole", copied)
+    placed = bands.join(components, "node")
+    # Each row of a band stands for one text, so a row counts the copies of that text.
+    by_band = placed.groupBy("component").agg(F.sum(F.ceil(F.col("size") / BLOCK)).alias("by_band"))
+    chains = texts.join(by_band, "component").where("by_band < whole").select("component")
+    whole = components.join(texts, "component").join(chains, "component", "left_anti")
+    parts = placed.join(chains, "component", "left_semi")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")
+    return whole.select("node", F.col("component").alias("cluster"), F.lit(0).alias("met"), blocks).unionByName(
+        parts.select("node", F.col("band").alias("cluster"), "met", blocks)
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Classes of documents joined by links of SIMILARITY or more.
 
@@ -182,7 +210,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Copies are counted, never paired.  A group of near copies of any size is
     compared in blocks of BLOCK texts, so a task's memory is bounded; each task
-    returns a row for each text, not for each pair.
+    returns a row for each text, not for each pair.  Common passages that chain
+    unrelated texts together cost no more than the bands they share.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
@@ -195,25 +224,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # Texts that share a band are linked to the least of them.
     distinct = known.join(copies, [known.runs_key == copies.runs_key, known.doc_id == copies.node]).select("node", "bands")
-    bands = distinct.select("node", F.explode("bands").alias("band"))
-    hubs = bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    candidates = connected_components(bands.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    candidates = candidates.withColumnRenamed("component", "cluster")
-    sizes = candidates.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    weights = copies.groupBy("node").agg(F.sum("copies").alias("copies"))
-    members = candidates.join(sizes, "cluster").join(weights, "node").withColumnRenamed("node", "doc_id")
+    bands = distinct.select("node", F.posexplode("bands").alias("met", "band"))
+    hubs = bands.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last"), F.count("*").alias("size"))
+    bands.join(hubs.where("hub < last").drop("last"), "band").write.parquet(f"{folder}/bands")
+    bands = spark.read.parquet(f"{folder}/bands")
+    components = connected_components(bands.select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    groups_of(bands, components).write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
 
+    weights = copies.groupBy("node").agg(F.sum("copies").alias("copies"))
+    members = groups.groupBy("node").agg(F.collect_list(F.struct("cluster", "met", "blocks")).alias("groups"))
+    members = members.join(weights, "node").withColumnRenamed("node", "doc_id")
+    group_type = "array<struct<cluster: long, met: int, blocks: int>>"
     runs = (
         texts.join(members.hint("shuffle_hash"), "doc_id")
         .withColumnRenamed("doc_id", "node")
-        .mapInArrow(_run_rows, "node long, cluster long, blocks int, copies long, runs binary")
+        .mapInArrow(_run_rows, f"node long, groups {group_type}, copies long, runs binary")
+        .select("node", "copies", "runs", F.inline("groups"))
     )
     # Small groups share a task by hash; a large one has a task for each pair of blocks.
-    packs = max(candidates.count() // (BLOCK // 4), 1)
+    packs = max(groups.count() // (BLOCK // 4), 1)
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.explode(F.expr("sequence(0, blocks - 1)"))
     tasks = runs.withColumn("block", block).select("*", others.alias("other")).select(
-        "node", "cluster", "copies", "runs", "block",
+        "node", "cluster", "met", "copies", "runs", "block",
         F.least("block", "other").alias("lo"),
         F.greatest("block", "other").alias("hi"),
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(packs))).otherwise(-1 - F.col("cluster")).alias("pack"),
