@@ -3,7 +3,9 @@
 Templates are fingerprinted by winnowing: of each few neighbouring word runs the
 one with the least hash.  An inverted index from fingerprint to template picks
 the places of a text that may hold one, and a banded alignment of the two word
-sequences there reports how much of the template is matched, and where.
+sequences there reports how much of the template is matched, and where.  In a
+whole licence text the band follows the copy: stretches of equal words are chained
+across insertions and cuts, and only the words between them are aligned.
 """
 
 from __future__ import annotations
@@ -28,7 +30,10 @@ NAMED = (
     "attribution-noncommercial-sharealike attribution-noncommercial-noderivatives noncommercial sharealike noderivatives noderivs "
     "by by-sa by-nd by-nc by-nc-sa by-nc-nd apache mit isc mozilla cc0"
 ).split()
-SHORT = 60
+#: Longest notice, in words, that is aligned as one piece.  Longer texts may have insertions of up to GAP words.
+SHORT, GAP = 60, 1000
+#: Words at the beginning of a whole licence text that may name it and its version.
+TITLE = 8
 
 #: Notices by SPDX licence identifier, in the wording their publishers ask for or that is usual.
 NOTICES = {
@@ -140,9 +145,9 @@ class LicenseIndex:
             for print_, place in fingerprints(codes).items():
                 self.index[print_].append((number, place))
 
-    def find(self, text: str) -> list[tuple[str, float, int, int]]:
-        """Licence, matched share of the template, and start and end in code
-        points, of the best notice at each place."""
+    def find(self, text: str) -> list[tuple[str, float, int, int, list[tuple[int, int]]]]:
+        """Licence, matched share of the template, start and end in code points,
+        and the matched spans between them, of the best notice at each place."""
         codes = np.fromiter((self.codes.get(w.lower(), 0) for w in WORD.findall(text)), np.int64)
         known = np.flatnonzero(codes)
         starts = [i for i in known.tolist() if codes[i : i + RUN_WORDS].all()]
@@ -155,27 +160,78 @@ class LicenseIndex:
             return []
         spans = [m.span() for m in WORD.finditer(text)]
         found = []
-        long_copies = defaultdict(list)
-        for (number, start), _ in places.most_common():
-            # A long copy is aligned once, at the place that most fingerprints give.
-            size = len(self.templates[number])
-            if any(abs(start - known) < size // 2 for known in long_copies[number]) or not self.may_match(number, codes, start):
-                continue
-            coverage, matched, first, last = self.align(self.templates[number], codes, start)
-            if coverage >= COVERAGE and self.decided(number, codes[first : last + 1]):
-                if size > 10 * BAND:
-                    long_copies[number].append(start)
-                found.append((matched, coverage, spans[first][0], spans[last][1], self.notices[number][0]))
-        kept: list[tuple[str, float, int, int]] = []
-        for _, coverage, start, end, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[4])):
-            if all(end <= a or start >= b for _, _, a, b in kept):
-                kept.append((name, coverage, start, end))
+        diagonals = defaultdict(list)
+        for number, start in places:
+            if len(self.templates[number]) > SHORT:
+                diagonals[number].append(start)
+            elif self.may_match(number, codes, start):
+                coverage, matched, first, last = self.align(self.templates[number], codes, start)
+                if coverage >= COVERAGE and self.decided(number, codes[first : last + 1]):
+                    found.append((number, matched, [(first, last + 1)]))
+        for number, starts in diagonals.items():
+            found += [(number, *copy) for copy in self.copies(number, codes, sorted(starts))]
+        kept: list[tuple[str, float, int, int, list[tuple[int, int]]]] = []
+        found = [(n, n / len(self.templates[number]), pieces, self.notices[number][0]) for number, n, pieces in found]
+        for _, coverage, pieces, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
+            own = [(spans[first][0], spans[end - 1][1]) for first, end in pieces]
+            if all(end <= a or start >= b for *_, taken in kept for a, b in taken for start, end in own):
+                kept.append((name, coverage, own[0][0], own[-1][1], own))
         return sorted(kept, key=lambda k: k[2])
 
     def decided(self, number: int, matched: np.ndarray) -> bool:
         """Whether the matched text of a short notice has the words that decide its licence."""
         words, own = set(matched.tolist()), self.deciding[number]
-        return len(self.templates[number]) > SHORT or (own <= words and words & self.named <= own)
+        return own <= words and words & self.named <= own
+
+    def title(self, codes: np.ndarray) -> tuple[set[int], set[int]]:
+        """The named licences and the versions in the first words of a licence text."""
+        words, version = codes.tolist(), self.codes.get("version")
+        return set(words) & self.named, {b for a, b in zip(words, words[1:]) if a == version}
+
+    def copies(self, number: int, codes: np.ndarray, diagonals: list[int]) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+        """Copies of a whole licence text: matched words, and the matched pieces of
+        the text as first word and end.  At least half of the matched words must be
+        in runs of RUN_WORDS.  Each diagonal is a place where the text may begin."""
+        template = self.templates[number]
+        words, counts = self.counts[number]
+        if np.minimum(np.bincount(codes, minlength=len(self.codes) + 1)[words], counts).sum() < COVERAGE * len(template):
+            return
+        blocks = []
+        for start in diagonals:
+            skip = max(-start, 0)
+            part = codes[start + skip : start + len(template)]
+            equal = np.concatenate(([False], template[skip : skip + len(part)] == part, [False]))
+            first, end = np.flatnonzero(equal[1:] != equal[:-1]).reshape(-1, 2).T
+            blocks += [(start + skip + a, skip + a, b - a) for a, b in zip(first.tolist(), end.tolist()) if b - a >= RUN_WORDS]
+        if not blocks:
+            return
+        for chain in chains(np.array(sorted(blocks)), COVERAGE / 2 * len(template)):
+            # Single words just before the first and after the last equal stretch.
+            (place, own, _), (last, last_own, size) = chain[0], chain[-1]
+            head = template[max(own - BAND, 0) : own][::-1], codes[max(place - 2 * BAND, 0) : place][::-1]
+            tail = template[last_own + size :][:BAND], codes[last + size :][: 2 * BAND]
+            matched = sum(self.align(words, near, 0)[1] for words, near in (head, tail) if len(words))
+            pieces, before = [], None
+            for place, own, size in chain:
+                if before:
+                    # Single words between two equal stretches.
+                    between, near = template[before[1] : own], codes[before[0] : place]
+                    if len(between):
+                        matched += max(self.align(between, near, 0)[1], self.align(between[::-1], near[::-1], 0)[1])
+                if before and place - before[0] <= BAND:
+                    pieces[-1] = (pieces[-1][0], place + size)
+                else:
+                    pieces.append((place, place + size))
+                matched, before = matched + size, (place + size, own + size)
+            if matched < COVERAGE * len(template):
+                continue
+            place, own, _ = chain[0]
+            if own < TITLE:
+                begin = max(place - own, 0)
+                (names, versions), (known, own_versions) = self.title(codes[begin : begin + TITLE]), self.title(template[:TITLE])
+                if names - known or versions - own_versions:
+                    continue
+            yield matched, pieces
 
     def may_match(self, number: int, codes: np.ndarray, start: int) -> bool:
         """Whether the text near `start` has enough of the template's words, near their places."""
@@ -214,10 +270,44 @@ class LicenseIndex:
         return count / len(template), count, first, last
 
 
+def chains(blocks: np.ndarray, least: float) -> Iterator[list[tuple[int, int, int]]]:
+    """Chains of equal stretches (place in the text, place in the template, words),
+    sorted by place, that go forward in both and have at least `least` words; each
+    stretch is in one chain.  Stretches that overlap are cut; of two chains with as
+    many words the one with smaller gaps counts."""
+    place, own, size = blocks.T
+    score, before, cut = size.astype(float), np.full(len(blocks), -1), np.zeros(len(blocks), np.int64)
+    lowest = np.searchsorted(place, place - GAP - size.max())
+    for i, low in enumerate(lowest.tolist()):
+        ends, own_ends = place[low:i] + size[low:i], own[low:i] + size[low:i]
+        overlap = np.maximum(np.maximum(ends - place[i], own_ends - own[i]), 0)
+        gap = place[i] - ends
+        forward = (place[low:i] < place[i]) & (own[low:i] < own[i]) & (overlap < size[i]) & (gap <= GAP)
+        if forward.any():
+            total = np.where(forward, score[low:i] + size[i] - overlap - np.maximum(gap, 0) / (2 * GAP), -1.0)
+            best = int(total.argmax())
+            if total[best] > score[i]:
+                score[i], before[i], cut[i] = total[best], low + best, overlap[best]
+    used = np.zeros(len(blocks), bool)
+    for last in np.argsort(-score, kind="stable").tolist():
+        if score[last] < least:
+            break
+        chain, i = [], last
+        while i >= 0 and not used[i]:
+            used[i] = True
+            chain.append((int(place[i] + cut[i]), int(own[i] + cut[i]), int(size[i] - cut[i])))
+            i = before[i]
+        if chain:
+            yield chain[::-1]
+
+
 def scan_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES) -> DataFrame:
     """Licence notices in every whole text: doc_id, license, coverage (matched
-    share of the template), start and end (code points, end exclusive), one row
-    for each notice; where templates overlap the one with more matched words.
+    share of the template), start and end (code points, end exclusive), and spans,
+    the matched parts between them; one row for each notice; where templates
+    overlap the one with more matched words.  A whole licence text is found with
+    up to GAP other words in any place, unless its title names another licence
+    or version.
 
     Null or empty texts hold none.  Repeated rows are all scanned; only doc_id
     and text are read; an empty table gives no rows.  There is no shuffle, and a
@@ -230,11 +320,14 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATE
             rows = [(i, *hit) for i, text in enumerate(batch.column(1)) for hit in index.find(text.as_py() or "")]
             if rows:
                 places, *found = zip(*rows)
-                types = [pa.string(), pa.float64(), pa.int64(), pa.int64()]
+                span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+                types = [pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.list_(span)]
+                found[-1] = [[{"start": a, "end": b} for a, b in pieces] for pieces in found[-1]]
                 arrays = [batch.column(0).take(pa.array(places)), *(pa.array(c, t) for c, t in zip(found, types))]
-                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "license", "coverage", "start", "end"])
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "license", "coverage", "start", "end", "spans"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        scan, f"doc_id {key}, license string, coverage double, start long, end long"
+        scan,
+        f"doc_id {key}, license string, coverage double, start long, end long, spans array<struct<start: long, end: long>>",
     )
