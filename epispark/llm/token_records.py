@@ -36,6 +36,8 @@ from epispark.llm.bpe import ASCII_WORDS, read_vocabulary, splits_as_expected
 CACHE_PIECES = 700_000
 #: Texts encoded together.
 BATCH = 256
+#: Bytes after which a record file ends; a longer record has a file of its own.
+FILE_BYTES = 32 << 20
 #: Bytes of a frame around its payload, and of the payload before the ids.
 HEAD, TAIL, KEY = 12, 5, 9
 NO_DOC_ID = 16
@@ -130,16 +132,30 @@ def piece_encoder(vocabulary_json: str) -> PieceEncoder:
     return PieceEncoder(vocabulary_json)
 
 
-def _frames(batches: Iterator[pa.RecordBatch], vocabulary_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
+def _files(
+    batches: Iterator[pa.RecordBatch], vocabulary_json: str, end_id: int, file_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The contents of each record file, without its last line feed, which the writer adds."""
     encoder = piece_encoder(vocabulary_json)
     wide = encoder.wide or end_id > 0xFFFF
+    frames, size = [], 0
     for batch in batches:
         for start in range(0, batch.num_rows, BATCH):
             part = batch.slice(start, BATCH)
             encoded = encoder.encode_batch([text or "" for text in part.column(1).to_pylist()])
-            # The writer ends each line with the line feed that ends the frame.
-            frames = [frame(key, np.append(ids, end_id), wide)[:-1] for key, ids in zip(part.column(0).to_pylist(), encoded)]
-            yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
+            for key, ids in zip(part.column(0).to_pylist(), encoded):
+                record = frame(key, np.append(ids, end_id), wide)
+                if frames and size + len(record) > file_bytes:
+                    yield _file(frames)
+                    frames, size = [], 0
+                frames.append(record)
+                size += len(record)
+    if frames:
+        yield _file(frames)
+
+
+def _file(frames: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([b"".join(frames)[:-1]], pa.binary())], ["file"])
 
 
 def _index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,7 +174,7 @@ def _index_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_token_records(
-    docs: DataFrame, vocabulary_path: str, folder: str, end_id: int, records_per_file: int = 20_000
+    docs: DataFrame, vocabulary_path: str, folder: str, end_id: int, file_bytes: int = FILE_BYTES
 ) -> DataFrame:
     """Encode every whole text, append `end_id`, and write records to
     `folder`/records and their index to `folder`/index.  Returns the index.
@@ -172,17 +188,18 @@ def write_token_records(
     come first; repeated rows are all written, those of one doc_id next to each
     other.  Only doc_id and text are read, so other columns may have any name.
     An empty table gives an empty index.  Texts are dealt out by ranges of
-    doc_id; a task holds a few hundred of them, or one record file on reading.
+    doc_id; a task holds a few hundred of them and one record file, which ends
+    before it passes `file_bytes` unless it has a single record.
     """
     spark, vocabulary = docs.sparkSession, read_vocabulary(vocabulary_path)
     (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
-        .mapInArrow(lambda batches: _frames(batches, vocabulary, end_id), "frame binary")
-        .select(F.col("frame").cast("string"))
+        .mapInArrow(lambda batches: _files(batches, vocabulary, end_id, file_bytes), "file binary")
+        .select(F.col("file").cast("string"))
         .write.option("lineSep", "\n")
-        .option("maxRecordsPerFile", records_per_file)
+        .option("maxRecordsPerFile", 1)
         .text(f"{folder}/records")
     )
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{folder}/records")
