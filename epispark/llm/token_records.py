@@ -19,6 +19,7 @@ shuffles the rows and reads each frame at its offset with `read_frame`.
 from __future__ import annotations
 
 import functools
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -93,19 +94,18 @@ class PieceEncoder:
         self.library.no_padding()
         self.library.no_truncation()
         self.wide = self.library.get_vocab_size() > 0xFFFF
-        self._special = [token.content for token in self.library.get_added_tokens_decoder().values()]
-        self._plain = splits_as_expected(self.library)
+        # Printable ASCII without a special token.
+        special = "|".join(re.escape(token.content) for token in self.library.get_added_tokens_decoder().values())
+        plain = f"(?!.*(?:{special}))[ -~]*" if special else "[ -~]*"
+        self._is_plain = re.compile(plain if splits_as_expected(self.library) else "(?!)").fullmatch
         self._pieces: dict[str, bytes] = {}
 
-    def _is_plain(self, piece: str) -> bool:
-        return self._plain and piece.isascii() and piece.isprintable() and not any(s in piece for s in self._special)
-
     def _encode_missing(self, pieces: list[str]) -> Iterator[tuple[str, list[int]]]:
         """Ids of each piece.  Plain ASCII needs only the library's merging;
         anything else goes through all of its steps."""
-        tokenize, rest = self.library.model.tokenize, []
+        tokenize, is_plain, rest = self.library.model.tokenize, self._is_plain, []
         for piece in pieces:
-            if self._is_plain(piece):
+            if is_plain(piece):
                 yield piece, [token.id for word in ASCII_WORDS.findall(piece.lower()) for token in tokenize(word)]
             else:
                 rest.append(piece)
@@ -119,8 +119,7 @@ class PieceEncoder:
             self._pieces = {}
         known = self._pieces
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        missing = [piece for piece in set().union(*split) if piece not in known]
-        for piece, ids in self._encode_missing(missing):
+        for piece, ids in self._encode_missing(list(set().union(*split).difference(known))):
             known[piece] = struct.pack(f"<{len(ids)}I", *ids)
         for pieces in split:
             yield np.frombuffer(b"".join([known[piece] for piece in pieces]), "<u4")
