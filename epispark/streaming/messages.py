stream_case_board: parse each live message once

Symptom: stream_case_board spent nearly all its time on parsing messages, about half a millisecond of CPU on each.
Evidence: in the plan, the filters on type, country, date and case count each held a JSON parse of their own: four parses of a payload and about eight of every object in it. That stage took 52 of the job's 55 task seconds.
Fix: the payload is parsed inside explode, below which filters cannot move, and fields are read from the parsed value instead of from text written out again. Rows are the same; tests cover the plan and odd counts.
Effect: at 1 GB of input CPU 1422 -> 564 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 101 -> 26 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5637 -> 1881 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 286 -> 75 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1282 -> 603 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 93 -> 25 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -42,31 +42,27 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     # both as the one member of an object and as the one element of an array.
     member = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
     element = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    value = F.try_variant_get(F.when(element.isNotNull(), member), "$.v", "variant")
-    elements = (
-        messages.filter(payload.startswith("{") | payload.startswith("["))
-        .select("received_at", "connection_id", "payload", value.alias("value"))
-        .filter(F.col("value").isNotNull())
-        .select(
-            "received_at",
-            "connection_id",
-            F.explode(
-                F.when(payload.startswith("["), F.col("value").cast("array<variant>")).otherwise(F.array("value"))
-            ).alias("element"),
-        )
-        .filter(F.schema_of_variant("element").startswith("OBJECT"))
+    value = F.when(element.isNotNull(), member)
+    fields = f"struct<{', '.join(f'{name}: variant' for name in schemas.MESSAGE_SCHEMA.fieldNames())}>"
+    # What is not an object becomes null.  The payload is parsed inside `explode`,
+    # because filters on a column computed before it would parse it again.
+    objects = F.when(payload.startswith("["), F.try_variant_get(value, "$.v", f"array<{fields}>")).otherwise(
+        F.array(F.try_variant_get(value, "$.v", fields))
     )
-    parsed = elements.select(
-        "received_at",
-        "connection_id",
-        "element",
-        F.from_json(F.col("element").cast("string"), schemas.MESSAGE_SCHEMA).alias("m"),
+    parsed = (
+        messages.filter(payload.startswith("{") | payload.startswith("["))
+        .select("received_at", "connection_id", F.explode(objects).alias("m"))
+        .filter(F.col("m").isNotNull())
     )
 
     def text(name: str) -> F.Column:
         """A text field; numbers, objects and the like are not text."""
-        kind = F.schema_of_variant(F.try_variant_get("element", f"$.{name}", "variant"))
-        return F.when(kind == "STRING", F.col(f"m.{name}"))
+        return F.when(F.schema_of_variant(f"m.{name}") == "STRING", F.col(f"m.{name}").cast("string"))
+
+    def count(name: str) -> F.Column:
+        """A whole number; text is none, even if it holds digits."""
+        number = F.when(F.schema_of_variant(f"m.{name}") != "STRING", F.col(f"m.{name}").cast("string"))
+        return number.try_cast("bigint").alias(name)
 
     return parsed.select(
         "received_at",
@@ -76,10 +72,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         text("state_province").alias("state_province"),
         text("data_source").alias("data_source"),
         iso_date(text("date")).alias("date"),
-        F.col("m.confirmed_cases").alias("confirmed_cases"),
-        F.col("m.deaths").alias("deaths"),
-        F.col("m.new_cases").alias("new_cases"),
-        F.col("m.recovered").alias("recovered"),
+        count("confirmed_cases"),
+        count("deaths"),
+        count("new_cases"),
+        count("recovered"),
     )
 
 

@@ -77,3 +77,16 @@ def test_messages_by_type_and_validity(spark):
     assert [(r.country, r.state_province, r.data_source, r.deaths) for r in got] == [
         ("Chad", None, None, 3), (None, None, None, 4), (None, None, None, 5),
     ]
+
+
+def test_counts_of_messages_are_whole_numbers(spark):
+    # Made-up messages: a count in many spellings, then rows without a payload or an object, and one that comes twice.
+    spellings = {
+        "7": 7, "-7": -7, "12.0": 12, "12.5": None, "1e2": None, '"5"': None, "true": None, "null": None, "{}": None,
+        "9223372036854775807": 2**63 - 1, "9223372036854775808": None,
+    }
+    payloads = [f'{{"deaths":{spelling}}}' for spelling in spellings] + [None, "", "[]", "[null,[]]"] + ['[{},{"type":"a"}]'] * 2
+    rows = [(None, str(i), p) for i, p in enumerate(payloads)]
+    got = parse_messages(spark.createDataFrame(rows, schemas.FEED_MESSAGES_SCHEMA).coalesce(1)).collect()
+    assert [r.deaths for r in got] == [*spellings.values()] + [None] * 4
+    assert [r.type for r in got][len(spellings):] == [None, "a"] * 2

@@ -75,6 +75,16 @@ def test_latest_row_per_series_is_partially_aggregated(spark):
     assert "Window" not in plan
 
 
+def test_filters_on_messages_do_not_parse_them_again(spark):
+    from epispark.sources.tables import read_feed_messages
+    from epispark.streaming.messages import parse_messages
+
+    rows = parse_messages(read_feed_messages(spark, tables_dir("sf0.001")))
+    plan = _optimized(rows.filter("type = 'case_update' AND country IS NOT NULL AND date IS NOT NULL"))
+    parsing = [line for line in plan.splitlines() if "parseJson" in line or "from_json" in line]
+    assert len(parsing) == 1 and "Generate explode" in parsing[0]
+
+
 def _hot_store(spark, copies: int):
     """A made-up case store: one observation inserted `copies` times (ids
     1..copies) plus a few ordinary rows."""
