op5_bpe: encode every distinct word once

Symptom: op5_bpe spent 738 of its 755 CPU seconds per input GB in Python, most of it on encoding texts between two spaces that were new to the cache.
Evidence: 12,000 documents had 654,000 distinct such texts but only 394,000 distinct words; capitals and punctuation made known words new, and each was cut, merged and decoded again.
Fix: words have a bounded cache of their own, new words are cut and merged together as arrays, and texts are decoded from their ids, so that entries hold ids only. Ids and decoded texts are the same; tests compare them with the tokenizers library.
Effect: at 0.6 GB of input CPU 813 -> 818 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 70 -> 72 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9427 -> 5532 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 253 -> 163 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 424 -> 211 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 39 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,8 +3,9 @@
 Two neighbouring symbols that stand side by side in no vocabulary token can
 never end up in one token, so a word can be cut between them before any merge
 is tried.  Each fragment is encoded on its own and the ids are concatenated:
-the result is the one merging the whole word would give, from shorter inputs
-that repeat far more often and are kept in a bounded cache.
+the result is the one merging the whole word would give, from shorter inputs.
+Words repeat far more often than the texts between two spaces, which differ in
+capitals and punctuation; the ids of both are kept in bounded caches.
 
 The normalizer and the splitting into words come from the vocabulary file (a
 `tokenizers` JSON file with an end-of-word suffix); merging is done here.
@@ -25,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Entries of a worker's cache of encoded pieces; when it is full it starts afresh.
-CACHE_PIECES = 300_000
+#: Entries of a worker's caches of encoded pieces and words; a full one starts afresh.
+CACHE_PIECES, CACHE_WORDS = 300_000, 200_000
 
 #: Texts encoded together.
 BATCH = 256
@@ -67,10 +68,8 @@ class ForcedBoundaryBpe:
         self._plain = splits_as_expected(library)
         self._normalize, self._split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        self._special_ids = {token: np.array([i], "<u4").tobytes() for token, i in self.special.items()}
         self._special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.joined_pairs = {
-            token[i : i + 2] for token in (t.removesuffix(self.suffix) for t in self.ids) for i in range(len(token) - 1)
-        }
         self.tokens = np.full(max([*self.ids.values(), *self.special.values()]) + 1, "", object)
         for token, i in [*self.ids.items(), *self.special.items()]:
             self.tokens[i] = token
@@ -84,12 +83,11 @@ class ForcedBoundaryBpe:
         for code in range(len(self.inner)):
             self.inner[code] = self.ids.get(chr(code), 0)
             self.final[code] = self.ids.get(chr(code) + self.suffix, 0)
-        self._pieces: dict[str, tuple[bytes, str]] = {"": (b"", "")}
-
-    def fragments(self, word: str) -> list[str]:
-        """The word cut wherever two neighbours are joined in no token."""
-        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined_pairs]
-        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])] if cuts else [word]
+        inside = (token.removesuffix(self.suffix) for token in self.ids)
+        neighbours = {token[i : i + 2] for token in inside for i in range(len(token) - 1)}
+        self.joined = np.array([ord(a) * len(self.inner) + ord(b) for a, b in neighbours], np.int64)
+        self._pieces: dict[str, bytes] = {}
+        self._known_words: dict[str, bytes] = {}
 
     def _words(self, piece: str) -> list[str]:
         if self._plain and piece.isascii() and piece.isprintable():
@@ -101,19 +99,26 @@ class ForcedBoundaryBpe:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.pair_ranks[at], self.never)
 
-    def _merge_short(self, fragments: list[str], ends_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of many short fragments, one after the other, and the number of
-        ids of each.  All fragments take a merge at once: in each row the pair
-        of lowest rank, the leftmost of equals."""
-        lengths = np.fromiter(map(len, fragments), np.int64, len(fragments))
-        codes = np.frombuffer("".join(fragments).encode("utf-32-le"), "<u4")
+    def _merge_short(self, codes: np.ndarray, lengths: np.ndarray, ends_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of short fragments, one after the other, and the number of ids of
+        each.  `codes` are the characters of all fragments."""
+        starts = np.concatenate([[0], np.cumsum(lengths)])
+        blocks = [slice(i, min(i + ROWS, len(lengths))) for i in range(0, len(lengths), ROWS)]
+        merged = [self._merge_block(codes[starts[b.start] : starts[b.stop]], lengths[b], ends_word[b]) for b in blocks]
+        none = np.zeros(0, np.int64)
+        return np.concatenate([none, *(ids for ids, _ in merged)]), np.concatenate([none, *(counts for _, counts in merged)])
+
+    def _merge_block(self, codes: np.ndarray, lengths: np.ndarray, ends_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for one block.  All fragments take a merge at once: in each
+        row the pair of lowest rank, the leftmost of equals."""
         ids, last = self.inner[codes], np.cumsum(lengths) - 1
         ids[last[ends_word]] = self.final[codes[last[ends_word]]]
         width = int(lengths.max()) + 1
-        rows = np.full((len(fragments), width), -1, np.int64)
+        rows = np.full((len(lengths), width), -1, np.int64)
         rows[np.arange(width) < lengths[:, None]] = ids
         done, live, columns = rows.copy(), np.arange(len(rows)), np.arange(width - 1)
-        ranks = self._rank(rows[:, :-1], rows[:, 1:])
+        ranks, paired = np.full((len(rows), width - 1), self.never), rows[:, 1:] >= 0
+        ranks[paired] = self._rank(rows[:, :-1][paired], rows[:, 1:][paired])
         while len(live):
             at = ranks.argmin(axis=1)
             best = ranks[np.arange(len(live)), at]
@@ -154,60 +159,69 @@ class ForcedBoundaryBpe:
                     heapq.heappush(heap, (r, a, parts[a], parts[b]))
         return [self.ids[part] for part in parts if part]
 
-    def _encode_pieces(self, pieces: list[str]) -> list[tuple[bytes, str]]:
-        short: list[str] = []
-        short_ends: list[bool] = []
-        plans: list[list] = []  # of each piece: a number of short fragments, or ready ids
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of every word, from its fragments: a word is cut wherever two
+        neighbours are joined in no token."""
+        if not words:
+            return []
+        text = "".join(words)
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+        word_ends = np.zeros(len(codes), bool)
+        word_ends[np.cumsum([len(word) for word in words]) - 1] = True
+        cuts = word_ends.copy()
+        cuts[:-1] |= ~np.isin(codes[:-1] * len(self.inner) + codes[1:], self.joined)
+        ends, ends_word = np.flatnonzero(cuts) + 1, word_ends[cuts]
+        lengths = np.diff(ends, prepend=0)
+        short = lengths <= SHORT
+        long = [
+            self._merge_long(text[end - length : end], last)
+            for end, length, last in zip(*(x[~short].tolist() for x in (ends, lengths, ends_word)))
+        ]
+        counts = np.zeros(len(ends), np.int64)
+        merged, counts[short] = self._merge_short(codes[np.repeat(short, lengths)], lengths[short], ends_word[short])
+        counts[~short] = [len(ids) for ids in long]
+        ids, from_short = np.zeros(counts.sum(), "<u4"), np.repeat(short, counts)
+        ids[from_short] = merged
+        ids[~from_short] = [i for own in long for i in own]
+        joined = ids.tobytes()
+        bounds = (4 * np.cumsum(counts)[ends_word]).tolist()
+        return [joined[a:b] for a, b in zip([0, *bounds], bounds)]
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of every piece, from its words and special tokens."""
+        if len(self._known_words) >= CACHE_WORDS:
+            self._known_words = {}
+        known = self._known_words
+        split: list[list] = []  # of each piece: its words, and the ids of special tokens
         for piece in pieces:
-            plan: list = []
+            steps: list = []
             for part in self._special_pattern.split(piece) if self._special_pattern else [piece]:
-                if part in self.special:
-                    plan.append([self.special[part]])
-                    continue
-                for word in self._words(part) if part else ():
-                    cut = self.fragments(word)
-                    for k, fragment in enumerate(cut, 1):
-                        if len(fragment) > SHORT:
-                            plan.append(self._merge_long(fragment, k == len(cut)))
-                        else:
-                            plan.append(1)
-                            short.append(fragment)
-                            short_ends.append(k == len(cut))
-            plans.append(plan)
-        ids, ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
-        if short:
-            parts = [
-                self._merge_short(short[i : i + ROWS], np.array(short_ends[i : i + ROWS])) for i in range(0, len(short), ROWS)
-            ]
-            ids = np.concatenate([part for part, _ in parts])
-            ends = np.concatenate([[0], np.cumsum(np.concatenate([counts for _, counts in parts]))])
-        found, at, ends = [], 0, ends.tolist()
-        for plan in plans:
-            if all(step == 1 for step in plan):
-                own = ids[ends[at] : ends[at + len(plan)]]
-                at += len(plan)
-            else:
-                own = []
-                for step in plan:
-                    own += ids[ends[at] : ends[at + 1]].tolist() if step == 1 else step
-                    at += step == 1
-                own = np.array(own, np.int64)
-            found.append((own.astype("<u4").tobytes(), " ".join(self.tokens[own])))
-        return found
-
-    def encode_batch(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
-        """Of each text its ids as little-endian unsigned 32-bit integers, and
-        the decoded text.  A space or line feed always ends a word, so the
-        pieces between them are encoded once each and looked up afterwards."""
+                if part in self._special_ids:
+                    steps.append(self._special_ids[part])
+                elif part:
+                    steps += self._words(part)
+            split.append(steps)
+        missing = [word for word in set().union(*split) if isinstance(word, str) and word not in known]
+        missing.sort(key=len)  # fragments of like length are merged together with less padding
+        known.update(zip(missing, self._encode_words(missing)))
+        return [b"".join([known.get(step, step) for step in steps]) for steps in split]
+
+    def encode_batch(self, texts: list[str]) -> Iterator[bytes]:
+        """Of each text its ids as little-endian unsigned 32-bit integers.  A
+        space or line feed always ends a word, so the pieces between them are
+        encoded once each and looked up afterwards."""
         if len(self._pieces) >= CACHE_PIECES:
-            self._pieces = {"": (b"", "")}
+            self._pieces = {}
         known = self._pieces
         split = [text.replace("\n", " ").split(" ") for text in texts]
         missing = [piece for piece in set().union(*split) if piece not in known]
         known.update(zip(missing, self._encode_pieces(missing)))
         for pieces in split:
-            found = [known[piece] for piece in pieces]
-            yield b"".join([ids for ids, _ in found]), " ".join([text for _, text in found if text])
+            yield b"".join([known[piece] for piece in pieces])
+
+    def decode(self, ids: bytes) -> str:
+        """The text of ids as `encode_batch` returns them."""
+        return " ".join(self.tokens[np.frombuffer(ids, "<u4")].tolist())
 
 
 @functools.lru_cache(maxsize=2)
@@ -228,7 +242,7 @@ def _mapped(batches: Iterator[pa.RecordBatch], vocabulary_json: str, digests: bo
         for start in range(0, batch.num_rows, BATCH):
             part = batch.slice(start, BATCH)
             keys, texts = part.column(0), part.column(1)
-            encoded = list(bpe.encode_batch([text or "" for text in texts.to_pylist()]))
+            encoded = [(ids, bpe.decode(ids)) for ids in bpe.encode_batch([text or "" for text in texts.to_pylist()])]
             counts = pa.array([len(ids) // 4 for ids, _ in encoded], pa.int64())
             if digests:
                 columns = [
